@@ -139,7 +139,7 @@ def load_dimension(sources: BankSources, wh: Warehouse, name: str) -> tuple[Data
 
 def _run(spark: SparkSession, source_dir: str, warehouse: str | None, name: str,
          job: str) -> DataFrame:
-    wh = Warehouse(spark, warehouse or default_root(spark, job))
+    wh = Warehouse(spark, warehouse or default_root(spark, job, source_dir))
     stored, _ = load_dimension(open_sources(spark, source_dir), wh, name)
     return stored
 

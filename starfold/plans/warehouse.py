@@ -10,7 +10,6 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starfold.functions.dates import CALENDAR_START, CALENDAR_YEARS, as_date
@@ -116,7 +115,7 @@ def warehouse_full_load(spark: SparkSession, source_dir: str, warehouse: str | N
     Returns one row per stored table with its row count and the source rows (fact rows for the
     fact) set aside by limits or unresolved keys.
     """
-    wh = Warehouse(spark, warehouse or default_root(spark, "warehouse_full_load"))
+    wh = Warehouse(spark, warehouse or default_root(spark, "warehouse_full_load", source_dir))
     result = full_load(open_sources(spark, source_dir), wh, None, as_date(calendar_start),
                        calendar_years)
     return spark.createDataFrame(result.summary, LOAD_SUMMARY)
@@ -125,7 +124,7 @@ def warehouse_full_load(spark: SparkSession, source_dir: str, warehouse: str | N
 def account_month_fact_load(spark: SparkSession, source_dir: str,
                             warehouse: str | None = None) -> DataFrame:
     """Build and store the dimensions and the monthly account fact; return the stored fact."""
-    wh = Warehouse(spark, warehouse or default_root(spark, "account_month_fact_load"))
+    wh = Warehouse(spark, warehouse or default_root(spark, "account_month_fact_load", source_dir))
     return full_load(open_sources(spark, source_dir), wh, with_calendar=False).fact
 
 
@@ -138,5 +137,4 @@ def calendar_table(spark: SparkSession, start=CALENDAR_START,
 def fact_with_account_ids(wh: Warehouse) -> DataFrame:
     """The stored fact with the ``AccountID`` behind each ``AccountKey``."""
     account = wh.read(dimension_path("account")).select("AccountKey", "AccountID")
-    return read_fact(wh).join(account, "AccountKey", "left").withColumn(
-        "AccountID", F.col("AccountID"))
+    return read_fact(wh).join(account, "AccountKey", "left")

@@ -10,19 +10,27 @@ it touched.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 WAREHOUSE_CONF = "starfold.warehouse.root"
 
 
-def default_root(spark: SparkSession, job: str) -> str:
+def default_root(spark: SparkSession, job: str, source_dir: str | None = None) -> str:
     """Warehouse root for a job run without an explicit one.
 
     Uses the ``starfold.warehouse.root`` setting when present, else Spark's own warehouse folder.
+    Each job and source folder gets its own root, so state kept for restarts is never picked up
+    by a run over other data.
     """
     base = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/starfold/{job}"
+    root = f"{base.rstrip('/')}/starfold/{job}"
+    if source_dir is not None:
+        tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+        root = f"{root}/{tag}"
+    return root
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
