@@ -18,6 +18,14 @@ from pyspark.sql.types import StructType
 WAREHOUSE_CONF = "starfold.warehouse.root"
 
 
+def warehouse_base(spark: SparkSession) -> str:
+    """Shared folder under which jobs keep tables when no root is given."""
+    base = spark.conf.get(WAREHOUSE_CONF, None)
+    if base:
+        return base.rstrip("/")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/starfold"
+
+
 def default_root(spark: SparkSession, job: str, source_dir: str | None = None) -> str:
     """Warehouse root for a job run without an explicit one.
 
@@ -25,8 +33,7 @@ def default_root(spark: SparkSession, job: str, source_dir: str | None = None) -
     Each job and source folder gets its own root, so state kept for restarts is never picked up
     by a run over other data.
     """
-    base = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
-    root = f"{base.rstrip('/')}/starfold/{job}"
+    root = f"{warehouse_base(spark)}/{job}"
     if source_dir is not None:
         tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
         root = f"{root}/{tag}"
@@ -37,11 +44,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the cluster's checkpoint folder and cut its lineage.
 
     The folder is the one the session names in ``spark.checkpoint.dir``; it must be shared
-    storage on a cluster so that the data outlives any executor.
+    storage on a cluster so that the data outlives any executor. Without that setting, a folder
+    under the warehouse location is used, which is shared storage as well.
     """
-    sc = df.sparkSession.sparkContext
+    spark = df.sparkSession
+    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or f"{warehouse_base(spark)}/_checkpoints")
     return df.checkpoint(eager=True)
 
 
@@ -80,6 +90,9 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self.path(name))
+
     # Versioned tables --------------------------------------------------------------------
 
     def _versions(self, name: str) -> list[int]:
