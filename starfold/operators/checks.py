@@ -98,6 +98,20 @@ def orphan_values(child: DataFrame, column: str, parent_ids: DataFrame,
     return counts.join(parents, "value", "left_anti")
 
 
+def assert_unique_columns(df: DataFrame, columns: list[str], what: str) -> None:
+    """Raise when any of ``columns`` (each a single-column key) is NULL or repeats.
+
+    One job: the row count is compared with each column's non-NULL and distinct counts.
+    """
+    stats = df.agg(F.count(F.lit(1)).alias("_rows"),
+                   *[F.count(c).alias(f"_filled_{i}") for i, c in enumerate(columns)],
+                   *[F.countDistinct(c).alias(f"_distinct_{i}") for i, c in enumerate(columns)]
+                   ).first()
+    for i, c in enumerate(columns):
+        if not stats["_rows"] == stats[f"_filled_{i}"] == stats[f"_distinct_{i}"]:
+            raise ValueError(f"{what}: key {c} is NULL or repeated")
+
+
 def assert_unique(df: DataFrame, keys: list[str], what: str) -> None:
     """Raise when a key is NULL or held twice."""
     bad = duplicate_keys(df.select(*keys), keys).limit(5).collect()
@@ -105,6 +119,22 @@ def assert_unique(df: DataFrame, keys: list[str], what: str) -> None:
         raise ValueError(f"{what}: duplicate or NULL keys, e.g. {[r.asDict() for r in bad]}")
 
 
+def assert_all_references(child: DataFrame, references: list[tuple[str, DataFrame, str]],
+                          what: str) -> None:
+    """Raise when a non-NULL child value has no parent row, for several references at once.
+
+    ``references`` holds ``(child_column, parent, parent_column)``; all anti-joins run in one job.
+    """
+    orphans = None
+    for column, parent, parent_column in references:
+        part = orphan_values(child, column, parent, parent_column).select(
+            F.lit(column).alias("column"), F.col("value").cast("string").alias("value"))
+        orphans = part if orphans is None else orphans.unionByName(part)
+    bad = orphans.limit(5).collect() if orphans is not None else []
+    if bad:
+        raise ValueError(f"{what}: keys without a parent row, e.g. {[tuple(r) for r in bad]}")
+
+
 def assert_references(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
                       what: str) -> None:
     """Raise when a non-NULL child value has no parent row."""

@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starfold.functions.dates import CALENDAR_START, CALENDAR_YEARS, as_date
 from starfold.operators.calendar import build_calendar
-from starfold.operators.checks import assert_references, assert_unique
+from starfold.operators.checks import assert_all_references, assert_unique_columns
 from starfold.operators.ledger import ledger_known_at
 from starfold.plans.dimensions import load_dimension
 from starfold.plans.facts import FACT_TABLE, account_keys, build_fact, fact_rows_only
@@ -66,14 +66,13 @@ def store_fact(wh: Warehouse, fact: DataFrame, rejects: DataFrame) -> tuple[Data
 def check_star(dims: dict[str, DataFrame], fact: DataFrame, calendar: DataFrame | None) -> None:
     """Every stored key is unique and not NULL, and every fact key finds its dimension row."""
     for name, (key, business, _) in DIMENSION_KEYS.items():
-        assert_unique(dims[name], [key], f"dimension {name}")
-        assert_unique(dims[name], [business], f"dimension {name} business key")
-    assert_unique(fact, ["AccountDetailsKey"], "fact")
-    for name, (key, _, _) in DIMENSION_KEYS.items():
-        assert_references(fact, key, dims[name], key, f"fact {key}")
+        assert_unique_columns(dims[name], [key, business], f"dimension {name}")
+    assert_unique_columns(fact, ["AccountDetailsKey"], "fact")
+    references = [(key, dims[name], key) for name, (key, _, _) in DIMENSION_KEYS.items()]
     if calendar is not None:
-        assert_unique(calendar, ["DateKey"], "dimension date")
-        assert_references(fact, "DateKey", calendar, "DateKey", "fact DateKey")
+        assert_unique_columns(calendar, ["DateKey"], "dimension date")
+        references.append(("DateKey", calendar, "DateKey"))
+    assert_all_references(fact, references, "fact")
 
 
 def full_load(sources: BankSources, wh: Warehouse, cutoff: dt.date | None = None,

@@ -14,12 +14,14 @@ def _sql(name):
 
 
 @pytest.mark.parametrize("name", ["customer", "currency", "employee", "account"])
-def test_dimension_matches_oracle(spark, sf001, scratch, name):
+def test_dimension_matches_oracle(spark, sf01, scratch, name):
     job = getattr(dimensions, f"{name}_dimension_load")
-    df = job(spark, sf001, warehouse=scratch)
-    assert_same(df, sf001, _sql(f"{name}_dimension_load"))
+    df = job(spark, sf01, warehouse=scratch)
+    assert_same(df, sf01, _sql(f"{name}_dimension_load"))
 
 
-def test_fact_matches_correlated_oracle(spark, sf001, scratch):
-    df = warehouse.account_month_fact_load(spark, sf001, warehouse=scratch)
-    assert_same(df, sf001, _sql("account_month_fact_load"))
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_fact_matches_correlated_oracle(spark, data_dir, scratch, folder):
+    source = f"{data_dir}/{folder}"
+    df = warehouse.account_month_fact_load(spark, source, warehouse=scratch)
+    assert_same(df, source, _sql("account_month_fact_load"))
