@@ -30,6 +30,10 @@ QUERIES = {
     "inactive_holder_balances": star_reports.inactive_holder_balances,
     "source_foreign_key_check": star_reports.source_foreign_key_check,
     "fact_control_totals": star_reports.fact_control_totals,
+    "currency_month_totals": star_reports.currency_month_totals,
+    "dormant_accounts": ledger_reports.dormant_accounts,
+    "holder_age_band_balances": star_reports.holder_age_band_balances,
+    "primary_key_check": ledger_reports.primary_key_check,
 }
 
 
@@ -39,10 +43,12 @@ def _sql(name):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_sql(spark, sf01, scratch, name):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_query_matches_sql(spark, data_dir, scratch, name, folder):
     fn = QUERIES[name]
+    source = f"{data_dir}/{folder}"
     kwargs = {"warehouse": scratch} if "warehouse" in fn.__code__.co_varnames else {}
-    assert_same(fn(spark, sf01, **kwargs), sf01, _sql(name))
+    assert_same(fn(spark, source, **kwargs), source, _sql(name))
 
 
 def test_approx_distinct_is_exact_for_small_months(spark, sf01):
