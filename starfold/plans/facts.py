@@ -66,15 +66,15 @@ def number_fact_rows(ranked: DataFrame, after: int) -> DataFrame:
                                (F.col("_offset") + F.col("_rank")).cast("bigint"))
 
 
-def build_fact(ledger: DataFrame, accounts: DataFrame, locations: DataFrame,
-               location_types: DataFrame, keys: DataFrame,
+def build_fact(ledger: DataFrame, locations: DataFrame, location_types: DataFrame,
+               keys: DataFrame,
                calendar_start: dt.date = CALENDAR_START, calendar_years: int = CALENDAR_YEARS,
                through: dt.date | None = None, pairs: DataFrame | None = None,
                key_after: int = 0) -> tuple[DataFrame, DataFrame]:
     """(fact rows, rejected rows) for the ledger rows given.
 
-    ``ledger`` is the raw ledger (copies allowed). Only accounts present in ``accounts`` count.
-    ``keys`` is ``account_keys(...)``. With ``through``, rows dated later are ignored; with
+    ``ledger`` is the raw ledger (copies allowed). ``keys`` is ``account_keys(...)`` over the
+    source accounts; ledger rows of accounts missing from it are ignored. With ``through``, rows dated later are ignored; with
     ``pairs`` (AccountID, DateKey), only those account-months are built.
     """
     first_day, last_day = whole_month_bounds(calendar_start, calendar_years)

@@ -157,7 +157,7 @@ def rebuild_touched(sources: BankSources, wh: Warehouse, mark: dt.date, workday:
     dims = stored_dimensions(wh)
     keys = account_keys(snapshot, dims["customer"], dims["currency"], dims["employee"],
                         dims["account"], as_of=workday)
-    return build_fact(ledger, snapshot, sources.locations, sources.location_types, keys,
+    return build_fact(ledger, sources.locations, sources.location_types, keys,
                       calendar_start, calendar_years, through=workday, pairs=pairs,
                       key_after=key_after)
 
@@ -329,7 +329,7 @@ def incremental_full_consistency(spark: SparkSession, source_dir: str,
     dims = stored_dimensions(wh)
     keys = account_keys(sources.accounts, dims["customer"], dims["currency"], dims["employee"],
                         dims["account"], as_of=last)
-    b, _ = build_fact(ledger_known_at(sources.ledger_entries, last), sources.accounts,
+    b, _ = build_fact(ledger_known_at(sources.ledger_entries, last),
                       sources.locations, sources.location_types, keys, through=last)
     return compare_facts(a, b)
 

@@ -93,7 +93,7 @@ def full_load(sources: BankSources, wh: Warehouse, cutoff: dt.date | None = None
                               dimension_path("date"))
     keys = account_keys(sources.accounts, dims["customer"], dims["currency"],
                         dims["employee"], dims["account"])
-    fact, rejects = build_fact(ledger_known_at(sources.ledger_entries, cutoff), sources.accounts,
+    fact, rejects = build_fact(ledger_known_at(sources.ledger_entries, cutoff),
                                sources.locations, sources.location_types, keys,
                                calendar_start, calendar_years)
     check_star(dims, fact, calendar)

@@ -44,7 +44,7 @@ def test_monthly_fact_scenario(spark):
     emp = spark.createDataFrame([(30, 1)], "EmployeeID long, EmployeeKey int")
     acc = spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "AccountID long, AccountKey int")
     keys = account_keys(accounts, cust, cur, emp, acc)
-    fact, rejects = build_fact(ledger, accounts, locations, types, keys)
+    fact, rejects = build_fact(ledger, locations, types, keys)
     got = sorted((r["AccountDetailsKey"], r["AccountKey"], str(r["DateKey"]), r["CurrentBalance"],
                   r["InflowTransactionsQuantity"], r["InflowAmount"],
                   r["OutflowTransactionsQuantity"], r["OutflowAmount"],
