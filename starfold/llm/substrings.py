@@ -27,6 +27,8 @@ from starfold.sources.store import checkpoint
 
 WINDOW = 50
 RUN = 8
+#: Number of windows that stands for all of a document.
+ALL = 1 << 30
 SPANS = "array<struct<at: int, n: int, low: long>>"
 _SPANS = pa.list_(pa.struct([("at", pa.int32()), ("n", pa.int32()), ("low", pa.int64())]))
 
@@ -66,20 +68,21 @@ def _packed(window: int, run: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                rows, firsts, keys, strings = [], [], [], []
+                rows, firsts, sizes, keys, strings = [], [], [], [], []
                 for i, (text, shared) in enumerate(zip(part.column("text").to_pylist(), part.column("shared"))):
                     words = text.split()
                     first, n, key = super_kmers(words, window, run)
                     for k in np.flatnonzero(np.isin(key, shared.values.to_numpy())):
                         rows.append(i)
                         firsts.append(int(first[k]))
+                        sizes.append(int(n[k]))
                         keys.append(int(key[k]))
                         strings.append(b" ".join(words[first[k]:first[k] + n[k] + window - 1]))
                 row = pa.array(rows, pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(row), part.column("print").take(row), pa.array(firsts, pa.int32()), pa.array(keys, pa.int64()),
+                    [part.column("doc_id").take(row), part.column("print").take(row), pa.array(firsts, pa.int32()), pa.array(sizes, pa.int32()), pa.array(keys, pa.int64()),
                      pa.array([xxh3_128_digest(s) for s in strings], pa.binary()), pa.array(strings, pa.binary())],
-                    ["doc_id", "print", "first", "minimiser", "name", "packed"])
+                    ["doc_id", "print", "first", "n", "minimiser", "name", "packed"])
     return of
 
 
@@ -136,7 +139,7 @@ def _strip(window: int, carried: list[str]):
             for text, repeats in zip(batch.column("text").to_pylist(), batch.column("repeats").to_pylist()):
                 words = (text or b"").split()
                 n_words.append(len(words))
-                if repeats:
+                if repeats and len(words) >= window:
                     keep = np.ones(len(words), bool)
                     for r in repeats:
                         keep[r["at"]:r["at"] + r["n"] + window - 1] = False
@@ -153,32 +156,43 @@ def _find_repeats(texts: DataFrame, window: int = WINDOW, run: int = RUN, most_i
     """Windows to remove, as ``repeats`` (first window and number of windows) by ``doc_id`` and ``print``."""
     n = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = ["doc_id", "print"]
-    held = checkpoint(texts.where("doc_id is not null and text is not null")
-                      .mapInArrow(_minimisers(window, run), "doc_id long, print long, minimiser long"))
+    texts = texts.where("doc_id is not null and text is not null")
+    # A copy of an earlier text repeats it from end to end, so it needs no search of its own.
+    whole = texts.select(*key, F.xxhash64(F.lit(1), "text").alias("check"))
+    first = whole.groupBy("print", "check").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    copies = checkpoint(whole.join(first, ["print", "check"]).where("doc_id > low").select(*key))
+
+    held = checkpoint(texts.mapInArrow(_minimisers(window, run), "doc_id long, print long, minimiser long")
+                      .join(copies, key, "left_anti"))
     shared = (held.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .where("low < high").select("minimiser"))
     marked = held.join(shared, "minimiser").groupBy(*key).agg(F.collect_set("minimiser").alias("shared"))
     travelling = checkpoint(texts.join(marked, key).mapInArrow(
-        _packed(window, run), "doc_id long, print long, first int, minimiser long, name binary, packed binary"))
-    merged = travelling.groupBy("minimiser", "name", "packed").agg(F.min("doc_id").alias("low"))
-    crowded = checkpoint(travelling.select("minimiser", "name").distinct().groupBy("minimiser").count()
-                         .where(F.col("count") > most_in_bucket).select("minimiser"))
-    lows = (merged.join(crowded, "minimiser", "left_anti").repartition(n, "minimiser").sortWithinPartitions("minimiser")
-            .select("minimiser", "name", "packed", "low").mapInArrow(_count(window), f"name binary, spans {SPANS}"))
-    if not crowded.isEmpty():
-        single = checkpoint(merged.join(crowded, "minimiser", "left_semi").select("name", "packed", "low")
+        _packed(window, run), "doc_id long, print long, first int, n int, minimiser long, name binary, packed binary"))
+
+    # A minimiser with a single super-k-mer has nothing to count: its windows are all in the same documents.
+    several = checkpoint(travelling.select("minimiser", "name").distinct().groupBy("minimiser").agg(F.count("*").alias("names"))
+                         .where("names > 1"))
+    one_span = F.array(F.struct(F.lit(0).alias("at"), "n", "low")).alias("spans")
+    alone = (travelling.join(several, "minimiser", "left_anti").groupBy("name")
+             .agg(F.min("doc_id").alias("low"), F.max("n").alias("n")).select("name", one_span))
+    strings = (travelling.join(several, "minimiser").groupBy("minimiser", "names", "name", "packed").agg(F.min("doc_id").alias("low")))
+    lows = alone.union(strings.where(F.col("names") <= most_in_bucket).repartition(n, "minimiser").sortWithinPartitions("minimiser")
+                       .select("minimiser", "name", "packed", "low").mapInArrow(_count(window), f"name binary, spans {SPANS}"))
+    if not several.where(F.col("names") > most_in_bucket).isEmpty():
+        single = checkpoint(strings.where(F.col("names") > most_in_bucket).select("name", "packed", "low")
                             .mapInArrow(_singly(window), "name binary, low long, at int, window binary"))
-        first = single.groupBy("window").agg(F.min("low").alias("first"), F.max("low").alias("last")).where("first < last")
-        again = single.join(first, "window").select("name", "at", F.col("first").alias("low"))
-        spans = again.groupBy("name").agg(F.collect_list(F.struct("at", F.lit(1).alias("n"), "low")).alias("spans"))
-        own = single.groupBy("name").agg(F.min("low").alias("low"), (F.max("at") + 1).alias("n")).select(
-            "name", F.array(F.struct(F.lit(0).alias("at"), "n", "low")).alias("own"))
-        lows = lows.union(own.join(spans, "name", "left").select(
-            "name", F.concat("own", F.coalesce("spans", F.array().cast(SPANS))).cast(SPANS)))
-    return (travelling.select(*key, "first", "name").join(lows, "name")
-               .select(*key, F.transform(F.filter("spans", lambda s: s["low"] < F.col("doc_id")),
-                                         lambda s: F.struct((s["at"] + F.col("first")).alias("at"), s["n"].alias("n"))).alias("found"))
-               .where(F.size("found") > 0).groupBy(*key).agg(F.flatten(F.collect_list("found")).alias("repeats")))
+        again = (single.join(single.groupBy("window").agg(F.min("low").alias("first"), F.max("low").alias("last")).where("first < last"), "window")
+                 .groupBy("name").agg(F.collect_list(F.struct("at", F.lit(1).alias("n"), F.col("first").alias("low"))).alias("again")))
+        own = single.groupBy("name").agg(F.min("low").alias("low"), (F.max("at") + 1).alias("n")).select("name", one_span)
+        lows = lows.union(own.join(again, "name", "left").select(
+            "name", F.concat("spans", F.coalesce("again", F.array().cast(SPANS))).cast(SPANS)))
+    passages = (travelling.select(*key, "first", "name").join(lows, "name")
+                .select(*key, F.transform(F.filter("spans", lambda s: s["low"] < F.col("doc_id")),
+                                          lambda s: F.struct((s["at"] + F.col("first")).alias("at"), s["n"].alias("n"))).alias("found"))
+                .where(F.size("found") > 0).groupBy(*key).agg(F.flatten(F.collect_list("found")).alias("repeats")))
+    everything = F.array(F.struct(F.lit(0).alias("at"), F.lit(ALL).alias("n"))).alias("repeats")
+    return passages.union(copies.distinct().select(*key, everything))
 
 
 def _texts(docs: DataFrame, *more) -> DataFrame:

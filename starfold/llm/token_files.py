@@ -48,19 +48,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     (docs.select("doc_id", "text").repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(_encode(tokenizer, end_id), COLUMNS)
      .write.option("orc.create.index", "true").option("orc.bloom.filter.columns", "doc_id")
-     .option("orc.row.index.stride", "1000").option("compression", "zstd").orc(path))
+     .option("orc.row.index.stride", "1000").option("compression", "lz4").orc(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents in ``path``: ``doc_id``, ``start`` (ids of all documents before), ``n_tokens``, ``ids``.
 
-    Conditions on ``doc_id`` reach the files, where indexes and Bloom filters skip what can't match.
+    The counts of earlier files are broadcast, one row for each file. Conditions on ``doc_id`` reach the files, where indexes and Bloom filters skip what can't match.
     """
     rows = spark.read.schema(COLUMNS).orc(path)
     parts = (rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))
              .select("part", F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)),
                                         F.lit(0)).alias("ahead")))
-    return rows.join(parts, "part").select("doc_id", (F.col("ahead") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(parts), "part").select("doc_id", (F.col("ahead") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 def with_checksums(documents: DataFrame) -> DataFrame:

@@ -57,7 +57,6 @@ class TokenEncoder:
         self._special = [t["content"] for t in spec["added_tokens"]]
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
-        self._short: dict[str, list[int]] = {}
         self._most = most_words
 
     def _library(self, texts: list[str]) -> list[bytes]:
@@ -68,15 +67,13 @@ class TokenEncoder:
         """The ids of a plain word: the model alone is much faster than the whole library call."""
         if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
             return array("I", [t.id for t in self._model.tokenize(_letters(word))]).tobytes()
-        ids = []
+        found, ids = self._recent, b""
         for piece in _CUT.findall(word):
-            known = self._short.get(piece)
+            known = found.get(piece)
             if known is None:
-                known = [t.id for t in self._model.tokenize(_letters(piece))]
-                if len(piece) < 3:
-                    self._short[piece] = known
+                known = found[piece] = array("I", [t.id for t in self._model.tokenize(_letters(piece))]).tobytes()
             ids += known
-        return array("I", ids).tobytes()
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -87,7 +84,7 @@ class TokenEncoder:
         missing = {w for ws, ids in zip(words, kept) if ws and None in ids for w, i in zip(ws, ids) if i is None}
         found = {w: self._older[w] for w in missing if w in self._older}
         missing -= found.keys()
-        found.update((w, self._word(w)) for w in missing if _PLAIN.fullmatch(w))
+        found.update([(w, self._word(w)) for w in missing if _PLAIN.fullmatch(w)])
         odd = list(missing - found.keys())
         found.update(zip(odd, self._library(odd)))
         if len(self._recent) + len(found) > self._most:  # words not met since the last time are forgotten
