@@ -32,8 +32,16 @@ FLOW_COUNTS = ["InflowTransactionsQuantity", "OutflowTransactionsQuantity",
 FLOW_SUMS = ["InflowAmount", "OutflowAmount", "OutflowAmountATM"]
 
 
-def distinct_ledger(ledger: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per ledger ``id``: copies of a row are exact, so any one of them stands for all."""
+def distinct_ledger(ledger: DataFrame, columns: list[str] | None = None,
+                    where: Column | None = None) -> DataFrame:
+    """One row per ledger ``id``: copies of a row are exact, so any one of them stands for all.
+
+    ``where`` selects rows before copies are dropped. Copies pass or fail it together, so the
+    result is the same as filtering afterwards, but the filter reaches the scan and fewer rows are
+    shuffled.
+    """
+    if where is not None:
+        ledger = ledger.filter(where)
     cols = columns or ledger.columns
     if "id" not in cols:
         cols = ["id"] + list(cols)
@@ -121,9 +129,10 @@ def account_month_measures(ledger: DataFrame, locations: DataFrame, location_typ
 def balances_as_of(ledger: DataFrame, as_of: dt.date) -> DataFrame:
     """Per account with a row dated on or before ``as_of``: exact balance, row count, last date.
 
-    ``ledger`` must already hold one row per id.
+    ``ledger`` may hold copies.
     """
-    return (ledger.filter(F.col("transaction_date") <= F.lit(as_of))
+    return (distinct_ledger(ledger, ["id", "account_id", "transaction_date", "amount"],
+                            F.col("transaction_date") <= F.lit(as_of))
             .groupBy("account_id")
             .agg(F.sum("amount").cast("decimal(38,6)").alias("balance"),
                  F.count(F.lit(1)).alias("entry_count"),

@@ -90,7 +90,7 @@ def apply_scd(dim: DataFrame, source: DataFrame, workday: dt.date, now: dt.datet
     adds a version from ``workday``; an account with no open version is added. New keys follow the
     highest existing key: new versions by AccountID, then new accounts by AccountID.
     """
-    stamp = F.lit(now).cast("timestamp_ntz")
+    stamp = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")  # as text: no time zone applies
     flagged = change_flags(dim, source, workday)
     changed = F.col("number_change") | F.col("overdraft_change")
     existing = flagged.select(

@@ -51,7 +51,7 @@ def approx_balance_quantiles(spark: SparkSession, source_dir: str,
                              as_of="2020-12-31") -> DataFrame:
     """Approximate quartiles and the 99th percentile of account balances per currency."""
     sources = open_sources(spark, source_dir)
-    bal = balances_as_of(distinct_ledger(sources.ledger_entries), as_date(as_of)).filter(
+    bal = balances_as_of(sources.ledger_entries, as_date(as_of)).filter(
         F.col("balance").isNotNull())
     rows = sources.accounts.select(F.col("id").alias("account_id"), "currency_id").join(
         bal, "account_id")
@@ -78,40 +78,34 @@ def approx_heavy_accounts(spark: SparkSession, source_dir: str, share: float = 0
         "month", "account_id", "est_rows", F.col("month_rows").cast("bigint"))
 
 
-def monthly_outflow_series(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per known account and month start, the absolute outflow (0 for months without any)."""
-    out = ledger.filter(F.col("amount") < 0).groupBy(
-        F.col("account_id"), month_start(F.col("transaction_date")).alias("month")).agg(
-        F.abs(F.sum("amount")).alias("outflow"))
-    return out.join(accounts.select(F.col("id").alias("account_id")), "account_id", "left_semi")
-
-
 def account_outflow_forecast(spark: SparkSession, source_dir: str, history_months: int = 12,
                              decay: float = 0.5) -> DataFrame:
     """Next-month outflow forecast per account, for branch and ATM liquidity planning.
 
     The forecast is an exponentially weighted mean of the account's monthly outflows over the
-    ``history_months`` months up to the ledger's last month, months without outflows counting as
-    0; weights halve (``decay``) with each month of age. One aggregate per account.
+    ``history_months`` months up to the last one with rows that had happened when recorded, months without
+    outflows counting as 0; weights halve (``decay``) with each month of age. Every account gets a
+    forecast; rows dated ahead do not move the window.
     """
     sources = open_sources(spark, source_dir)
-    ledger = distinct_ledger(sources.ledger_entries, ["id", "account_id", "transaction_date",
-                                                      "amount"])
-    series = monthly_outflow_series(ledger, sources.accounts)
-    last = ledger.agg(F.max(month_start(F.col("transaction_date")))).first()[0]
-    if last is None:
-        return series.select("account_id").limit(0)
-    age = F.months_between(F.lit(last), F.col("month")).cast("int")
-    recent = series.filter((age >= 0) & (age < history_months)).withColumn("_age", age)
-    weight = F.pow(F.lit(decay), F.col("_age"))
+    happened = F.col("transaction_date") <= utc_date(F.col("recorded_at"))
+    last = sources.ledger_entries.filter(happened).agg(
+        F.max(month_start(F.col("transaction_date")))).first()[0]
+    month = month_start(F.col("transaction_date"))
+    age = F.months_between(F.lit(last).cast("date"), month).cast("int")
+    recent = distinct_ledger(sources.ledger_entries, ["id", "account_id", "transaction_date", "amount"],
+                             (F.col("amount") < 0) & (month <= F.lit(last).cast("date"))
+                             & (month > F.add_months(F.lit(last).cast("date"), -history_months)))
+    monthly = recent.groupBy("account_id", age.alias("_age")).agg(F.abs(F.sum("amount")).alias("outflow"))
     norm = sum(decay ** i for i in range(history_months))
-    return recent.groupBy("account_id").agg(
-        (F.sum(F.col("outflow").cast("double") * weight) / F.lit(norm)).alias("forecast_outflow"),
-        F.count(F.lit(1)).alias("months_with_outflow"),
-        F.max(F.when(F.col("_age") == 0, F.col("outflow"))).cast(EXACT).alias("last_outflow"),
-    ).select("account_id", F.add_months(F.lit(last), 1).alias("forecast_month"),
-             F.round("forecast_outflow", 2).alias("forecast_outflow"), "months_with_outflow",
-             F.coalesce("last_outflow", F.lit(0).cast(EXACT)).alias("last_outflow"))
+    weighted = monthly.groupBy("account_id").agg(
+        (F.sum(F.col("outflow").cast("double") * F.pow(F.lit(decay), F.col("_age"))) / F.lit(norm)).alias("_mean"),
+        F.count(F.lit(1)).alias("_months"), F.max(F.when(F.col("_age") == 0, F.col("outflow"))).alias("_last"))
+    return sources.accounts.select(F.col("id").alias("account_id")).join(weighted, "account_id", "left").select(
+        "account_id", F.add_months(F.lit(last).cast("date"), 1).alias("forecast_month"),
+        F.round(F.coalesce("_mean", F.lit(0.0)), 2).alias("forecast_outflow"),
+        F.coalesce("_months", F.lit(0)).alias("months_with_outflow"),
+        F.coalesce("_last", F.lit(0)).cast(EXACT).alias("last_outflow"))
 
 
 def ledger_amount_anomaly_score(spark: SparkSession, source_dir: str,
@@ -119,16 +113,16 @@ def ledger_amount_anomaly_score(spark: SparkSession, source_dir: str,
     """Score every distinct ledger row by how unusual it is for its account.
 
     Three signals: the amount's robust z-score against the account's median and median absolute
-    deviation, how rarely the account uses the row's location, and how late the row was
-    recorded. ``score`` is the largest of the three (each scaled so 3 means unusual), and rows
-    above ``flag_above`` are flagged. Account statistics come from grouped aggregates joined back
+    deviation, on a logarithmic scale with its sign; how rarely the account uses the row's
+    location, as the power of ten of its rows per row there; and how late the row was recorded, in
+    months. ``score`` is the largest of the three (above 3 is unusual for each), and rows above ``flag_above`` are flagged. Account statistics come from grouped aggregates joined back
     on the account; adaptive skew-join splitting spreads a hot account's rows.
     """
     sources = open_sources(spark, source_dir)
     rows = flag_atm_outflows(
         distinct_ledger(sources.ledger_entries),
         atm_locations(sources.locations, sources.location_types))
-    amt = F.col("amount").cast("double")
+    amt = F.signum(F.col("amount").cast("double")) * F.log1p(F.abs(F.col("amount").cast("double")))
     med = rows.groupBy("account_id").agg(
         F.percentile_approx(amt, 0.5, 1000).alias("_median"),
         F.count(F.lit(1)).alias("_rows"))
@@ -142,9 +136,8 @@ def ledger_amount_anomaly_score(spark: SparkSession, source_dir: str,
         places, (F.col("account_id") == F.col("_p_account"))
         & F.col("location_id").eqNullSafe(F.col("_p_location")), "left")
     delay = F.datediff(utc_date(F.col("recorded_at")), F.col("transaction_date"))
-    amount_z = F.abs(amt - F.col("_median")) / F.greatest(F.col("_mad") * 1.4826, F.lit(0.01))
-    rarity = F.when(F.col("_rows") >= 10, 3.0 * (1 - F.col("_at") / F.col("_rows"))
-                    ).otherwise(F.lit(0.0))
+    amount_z = F.abs(amt - F.col("_median")) / F.greatest(F.col("_mad") * 1.4826, F.lit(0.5))
+    rarity = F.log10(F.col("_rows") / F.col("_at"))
     late = F.greatest(F.lit(0.0), delay.cast("double") / 30.0)
     out = scored.select(
         "id", "account_id", "transaction_date", "amount", "location_id", "is_atm",

@@ -100,8 +100,9 @@ def replay_extracts(sources: BankSources, wh: Warehouse, now: dt.datetime | None
     return dim
 
 
-def _wh(spark: SparkSession, warehouse: str | None, job: str, source_dir: str) -> Warehouse:
-    return Warehouse(spark, warehouse or default_root(spark, job, source_dir))
+def _wh(spark: SparkSession, warehouse: str | None, job: str, source_dir: str,
+        **parameters) -> Warehouse:
+    return Warehouse(spark, warehouse or default_root(spark, job, source_dir, **parameters))
 
 
 def account_versioning_enable(spark: SparkSession, source_dir: str,
@@ -126,7 +127,7 @@ def account_scd_apply(spark: SparkSession, source_dir: str, warehouse: str | Non
 def account_extract_replay(spark: SparkSession, source_dir: str, warehouse: str | None = None,
                            now=None) -> DataFrame:
     """The account dimension after applying every extract in date order (resumable)."""
-    wh = _wh(spark, warehouse, "account_extract_replay", source_dir)
+    wh = _wh(spark, warehouse, "account_extract_replay", source_dir, now=now)
     return replay_extracts(open_sources(spark, source_dir), wh,
                            as_timestamp(now) if now is not None else None)
 

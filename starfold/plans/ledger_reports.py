@@ -34,8 +34,8 @@ REPORT_END = dt.date(2020, 12, 31)
 EXACT = "decimal(38,6)"
 
 
-def _ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    return distinct_ledger(open_sources(spark, source_dir).ledger_entries)
+def _ledger(spark: SparkSession, source_dir: str, where: Column | None = None) -> DataFrame:
+    return distinct_ledger(open_sources(spark, source_dir).ledger_entries, where=where)
 
 
 def utc_date(ts: Column) -> Column:
@@ -45,7 +45,7 @@ def utc_date(ts: Column) -> Column:
 
 def account_balance_as_of(spark: SparkSession, source_dir: str, as_of="2020-12-31") -> DataFrame:
     """Balance, row count and last date of every account from its rows dated up to ``as_of``."""
-    return balances_as_of(_ledger(spark, source_dir), as_date(as_of))
+    return balances_as_of(open_sources(spark, source_dir).ledger_entries, as_date(as_of))
 
 
 def account_daily_balance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,8 +97,8 @@ def dormant_accounts(spark: SparkSession, source_dir: str, as_of="2020-12-31",
     open_ids = account_snapshot(sources.accounts, sources.account_extracts, as_of).select(
         F.col("id").alias("account_id")).distinct()
     since = F.add_months(F.lit(as_of), -months)
-    stats = (distinct_ledger(sources.ledger_entries)
-             .filter(F.col("transaction_date") <= F.lit(as_of))
+    stats = (distinct_ledger(sources.ledger_entries,
+                             where=F.col("transaction_date") <= F.lit(as_of))
              .groupBy("account_id")
              .agg(F.max("transaction_date").alias("last_date"),
                   F.sum("amount").cast(EXACT).alias("balance")))
@@ -112,8 +112,8 @@ def late_arrival_report(spark: SparkSession, source_dir: str, mark="2020-06-30",
     """Rows dated on or before the mark but recorded after it: what a refresh never sees."""
     m, t = as_date(mark), as_date(through)
     rec = F.col("recorded_at")
-    late = _ledger(spark, source_dir).filter(
-        (F.col("transaction_date") <= F.lit(m)) & (rec >= F.lit(utc_day_start(day_after(m))))
+    late = _ledger(
+        spark, source_dir, (F.col("transaction_date") <= F.lit(m)) & (rec >= F.lit(utc_day_start(day_after(m))))
         & (rec < F.lit(utc_day_start(day_after(t)))))
     return late.groupBy(month_start(F.col("transaction_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("late_rows"),
@@ -256,8 +256,8 @@ def quarter_end_balances(spark: SparkSession, source_dir: str) -> DataFrame:
 def pre_calendar_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per account, its rows dated outside the calendar (2000-2029)."""
     d = F.col("transaction_date")
-    outside = _ledger(spark, source_dir).filter(
-        (d < F.lit(CALENDAR_START)) | (d > F.lit(calendar_end(CALENDAR_START, CALENDAR_YEARS))))
+    outside = _ledger(
+        spark, source_dir, (d < F.lit(CALENDAR_START)) | (d > F.lit(calendar_end(CALENDAR_START, CALENDAR_YEARS))))
     return outside.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("entries"), F.sum("amount").cast(EXACT).alias("amount_sum"),
         F.min(d).alias("first_date"), F.max(d).alias("last_date"))
@@ -295,7 +295,7 @@ def top_outflow_accounts_month(spark: SparkSession, source_dir: str, k: int = 10
     The rank filter is planned as a window group limit, so each task sends at most ``k`` rows
     per month to the final ranking.
     """
-    per_account = _ledger(spark, source_dir).filter(F.col("amount") < 0).groupBy(
+    per_account = _ledger(spark, source_dir, F.col("amount") < 0).groupBy(
         month_start(F.col("transaction_date")).alias("month"), "account_id").agg(
         F.abs(F.sum("amount")).cast(EXACT).alias("outflow"))
     w = Window.partitionBy("month").orderBy(F.col("outflow").desc(), F.col("account_id"))
@@ -316,7 +316,7 @@ def unknown_account_entries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekend_activity_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each month's outflows, by count and amount, that fall on Saturday or Sunday."""
-    out = _ledger(spark, source_dir).filter(F.col("amount") < 0)
+    out = _ledger(spark, source_dir, F.col("amount") < 0)
     wk = is_weekend(F.col("transaction_date"))
     agg = out.groupBy(month_start(F.col("transaction_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("outflows"), F.count(F.when(wk, 1)).alias("weekend_outflows"),
@@ -332,8 +332,8 @@ def weekly_outflows_us_week(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outflows per year and US week (Sunday-start weeks, week 1 holds 1 January)."""
     d = F.col("transaction_date")
     end = calendar_end(CALENDAR_START, CALENDAR_YEARS)
-    out = _ledger(spark, source_dir).filter(
-        (F.col("amount") < 0) & (d >= F.lit(CALENDAR_START)) & (d <= F.lit(end)))
+    out = _ledger(
+        spark, source_dir, (F.col("amount") < 0) & (d >= F.lit(CALENDAR_START)) & (d <= F.lit(end)))
     return out.groupBy(F.year(d).alias("Year"), us_week(d).cast("tinyint").alias("WeekOfYear")) \
         .agg(F.count(F.lit(1)).alias("outflows"),
              F.sum("amount").cast(EXACT).alias("outflow_amount"),
@@ -348,4 +348,4 @@ def sampled_ledger_audit(spark: SparkSession, source_dir: str, fraction: float =
     of a repeated row is kept.
     """
     u = F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(2 ** 53)) / F.lit(float(2 ** 53))
-    return _ledger(spark, source_dir).filter(u < F.lit(fraction))
+    return _ledger(spark, source_dir, u < F.lit(fraction))

@@ -15,10 +15,11 @@ ledger has been summarised. A refresh for a workday W:
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from starfold.functions.dates import (
     CALENDAR_START,
@@ -34,7 +35,7 @@ from starfold.operators.ledger import (
     distinct_ledger,
     ledger_known_at,
 )
-from starfold.operators.scd import account_snapshot, enable_versioning
+from starfold.operators.scd import account_snapshot, enable_versioning, latest_extract_date
 from starfold.plans.facts import FACT_TABLE, account_keys, build_fact, fact_rows_only
 from starfold.plans.history import ACCOUNT_DIM, ACCOUNT_VERSIONED, apply_extract, store_applied
 from starfold.plans.warehouse import dimension_path, full_load, read_fact
@@ -59,6 +60,12 @@ ADVANCE_SCHEMA = StructType([StructField("FactName", StringType()),
                              StructField("previous_mark", DateType()),
                              StructField("LastAggregation", DateType())])
 
+APPLIED_TABLE = "integration/applied_workdays"
+APPLIED_SCHEMA = StructType(
+    [StructField(c, DateType()) for c in ("workday", "extract_date", "mark_before")]
+    + [StructField(c, LongType()) for c in ("versions_added", "months_rebuilt", "rows_deleted",
+                                            "rows_inserted", "rows_rejected")])
+
 DEFAULT_CUTOFF = dt.date(2020, 6, 30)
 DEFAULT_WORKDAY = dt.date(2020, 8, 31)
 
@@ -132,8 +139,8 @@ def touched_pairs(ledger: DataFrame, snapshot: DataFrame, mark: dt.date, workday
     """
     lo = max(mark, first_day - dt.timedelta(days=1))
     hi = min(workday, last_day)
-    rows = distinct_ledger(ledger, ["id", "account_id", "transaction_date"]).filter(
-        (F.col("transaction_date") > F.lit(lo)) & (F.col("transaction_date") <= F.lit(hi)))
+    dated = (F.col("transaction_date") > F.lit(lo)) & (F.col("transaction_date") <= F.lit(hi))
+    rows = distinct_ledger(ledger, ["id", "account_id", "transaction_date"], dated)
     counts = rows.groupBy(F.col("account_id").alias("AccountID"),
                           F.last_day("transaction_date").alias("DateKey")).agg(
         F.count(F.lit(1)).alias("entries"))
@@ -141,6 +148,16 @@ def touched_pairs(ledger: DataFrame, snapshot: DataFrame, mark: dt.date, workday
     return counts.join(ids, "AccountID", "left_semi")
 
 
+def history_of(ledger: DataFrame, pairs: DataFrame, workday: dt.date) -> DataFrame:
+    """Ledger rows dated up to ``workday`` of the accounts in ``pairs``, copies included.
+
+    Only touched accounts are rebuilt, so a daily run handles their history, not everyone's.
+    """
+    ids = pairs.select(F.col("AccountID").alias("account_id")).distinct()
+    return ledger.filter(F.col("transaction_date") <= F.lit(workday)).join(ids, "account_id",
+                                                                           "left_semi")
+
+
 def stored_dimensions(wh: Warehouse) -> dict[str, DataFrame]:
     return {name: wh.read(dimension_path(name), versioned(schema))
             for name, schema in DIM_SCHEMAS.items()}
@@ -153,18 +170,28 @@ def rebuild_touched(sources: BankSources, wh: Warehouse, mark: dt.date, workday:
     first_day, last_day = whole_month_bounds(calendar_start, calendar_years)
     ledger = ledger_known_at(sources.ledger_entries, workday)
     snapshot = account_snapshot(sources.accounts, sources.account_extracts, workday)
-    pairs = touched_pairs(ledger, snapshot, mark, workday, first_day, last_day)
+    pairs = checkpoint(touched_pairs(ledger, snapshot, mark, workday, first_day, last_day))
     dims = stored_dimensions(wh)
     keys = account_keys(snapshot, dims["customer"], dims["currency"], dims["employee"],
                         dims["account"], as_of=workday)
-    return build_fact(ledger, sources.locations, sources.location_types, keys,
+    return build_fact(history_of(ledger, pairs, workday), sources.locations, sources.location_types, keys,
                       calendar_start, calendar_years, through=workday, pairs=pairs,
                       key_after=key_after)
 
 
+class RefreshRun(NamedTuple):
+    """What one fact refresh found and changed."""
+
+    mark_before: dt.date
+    months_rebuilt: int
+    rows_deleted: int
+    rows_inserted: int
+    rows_rejected: int
+
+
 def refresh_fact(sources: BankSources, wh: Warehouse, workday: dt.date,
-                 by_business_key: bool = False) -> dt.date:
-    """Refresh the stored fact for ``workday`` and advance the mark; returns the old mark.
+                 by_business_key: bool = False) -> RefreshRun:
+    """Refresh the stored fact for ``workday`` and advance the mark.
 
     Existing rows are replaced when a rebuilt row has the same five keys, or, with
     ``by_business_key``, the same AccountID and DateKey.
@@ -184,26 +211,45 @@ def refresh_fact(sources: BankSources, wh: Warehouse, workday: dt.date,
     else:
         survivors = in_months.join(rebuilt.select(*FACT_KEYS), FACT_KEYS, "left_anti")
     staged = checkpoint(fact_rows_only(survivors).unionByName(fact_rows_only(rebuilt)))
-    wh.publish(rejects, "rejects/account_details_refresh")
+    inserted = rebuilt.count()
+    rejected = wh.publish(rejects, "rejects/account_details_refresh").count()
+    deleted = in_months.count() + inserted - staged.count()
     wh.replace_partitions(staged, FACT_TABLE, "DateKey")
     write_mark(wh, workday)
-    return mark
+    return RefreshRun(mark, inserted + rejected, deleted, inserted, rejected)
 
 
 def daily_refresh(sources: BankSources, wh: Warehouse, workday: dt.date, now: dt.datetime,
-                  by_business_key: bool = False) -> dt.date:
-    """Apply the day's account extract, then refresh the fact; returns the old mark."""
+                  by_business_key: bool = False) -> None:
+    """Apply the day's account extract, refresh the fact and record the workday as applied."""
     dim = wh.read(ACCOUNT_DIM, ACCOUNT_VERSIONED)
     nxt, set_aside = apply_extract(sources, dim, workday, now)
-    store_applied(wh, nxt, set_aside)
-    return refresh_fact(sources, wh, workday, by_business_key)
+    added = store_applied(wh, nxt, set_aside).count() - dim.count()
+    run = refresh_fact(sources, wh, workday, by_business_key)
+    extract = latest_extract_date(sources.account_extracts, workday)
+    record_workday(wh, (workday, extract, run.mark_before, added, *run[1:]))
+
+
+def applied_workdays(wh: Warehouse) -> list[tuple]:
+    """The record of applied workdays: one row for each, so it is small enough to collect."""
+    if not wh.has(APPLIED_TABLE):
+        return []
+    return sorted((tuple(r) for r in wh.read(APPLIED_TABLE, APPLIED_SCHEMA).collect()),
+                  key=lambda r: r[0])
+
+
+def record_workday(wh: Warehouse, row: tuple) -> None:
+    """Record a workday after its fact and mark are stored; a workday run again keeps its record."""
+    rows = applied_workdays(wh)
+    if row[0] not in {r[0] for r in rows}:
+        wh.publish(wh.spark.createDataFrame([*rows, row], APPLIED_SCHEMA), APPLIED_TABLE)
 
 
 # Jobs -------------------------------------------------------------------------------------------
 
-def _setup(spark: SparkSession, source_dir: str, warehouse: str | None, job: str):
+def _setup(spark: SparkSession, source_dir: str, warehouse: str | None, job: str, **parameters):
     return open_sources(spark, source_dir), Warehouse(
-        spark, warehouse or default_root(spark, job, source_dir))
+        spark, warehouse or default_root(spark, job, source_dir, **parameters))
 
 
 def _now(now, day: dt.date) -> dt.datetime:
@@ -224,7 +270,7 @@ def fact_watermark_advance(spark: SparkSession, source_dir: str, warehouse: str
     sources, wh = _setup(spark, source_dir, warehouse, "fact_watermark_advance")
     workday = as_date(workday)
     start_state(sources, wh, as_date(cutoff))
-    previous = refresh_fact(sources, wh, workday)
+    previous = refresh_fact(sources, wh, workday).mark_before
     marks = wh.read(MARK_TABLE, LAST_AGGREGATION)
     return marks.select(
         "FactName",
@@ -251,7 +297,8 @@ def daily_warehouse_refresh(spark: SparkSession, source_dir: str, warehouse: str
     Starts from a full load at ``cutoff`` when the warehouse has no state yet; otherwise runs on
     the stored state, so running a workday again changes nothing.
     """
-    sources, wh = _setup(spark, source_dir, warehouse, "daily_warehouse_refresh")
+    sources, wh = _setup(spark, source_dir, warehouse, "daily_warehouse_refresh",
+                         cutoff=cutoff, now=now)
     workday = as_date(workday)
     if not has_state(wh):
         start_state(sources, wh, as_date(cutoff))
@@ -284,22 +331,36 @@ DEFAULT_CATCH_UP = month_ends(dt.date(2020, 7, 1), dt.date(2020, 12, 31))
 
 def catch_up(sources: BankSources, wh: Warehouse, cutoff: dt.date, workdays: list[dt.date],
              now: dt.datetime) -> None:
-    """Run the daily refresh for each workday after the stored mark, in order."""
+    """Run the daily refresh for each workday that is not recorded as applied, in order.
+
+    The mark can't tell which days were applied: a row dated ahead moves it past days to come.
+    """
     if not has_state(wh):
         start_state(sources, wh, cutoff)
-    for day in sorted(workdays):
-        if day <= read_mark(wh):
-            continue
+    done = {row[0] for row in applied_workdays(wh)}
+    for day in sorted(set(workdays) - done):
         daily_refresh(sources, wh, day, now)
 
 
 def refresh_catch_up(spark: SparkSession, source_dir: str, warehouse: str | None = None,
                      cutoff=DEFAULT_CUTOFF, workdays=None, now=None) -> DataFrame:
     """Bring a stale warehouse up to date, one missed workday at a time (resumable)."""
-    sources, wh = _setup(spark, source_dir, warehouse, "refresh_catch_up")
+    _, wh = _caught_up(spark, source_dir, warehouse, cutoff, workdays, now)
+    return read_fact(wh)
+
+
+def _caught_up(spark, source_dir, warehouse, cutoff, workdays, now, job="refresh_catch_up"):
     days = [as_date(d) for d in (workdays or DEFAULT_CATCH_UP)]
+    sources, wh = _setup(spark, source_dir, warehouse, job, cutoff=cutoff, workdays=days, now=now)
     catch_up(sources, wh, as_date(cutoff), days, _now(now, max(days)))
-    return read_fact(wh)
+    return sources, wh
+
+
+def applied_workday_log(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                        cutoff=DEFAULT_CUTOFF, workdays=None, now=None) -> DataFrame:
+    """Catch up as ``refresh_catch_up`` does; return what each workday's run found and changed."""
+    _, wh = _caught_up(spark, source_dir, warehouse, cutoff, workdays, now, "applied_workday_log")
+    return wh.read(APPLIED_TABLE, APPLIED_SCHEMA)
 
 
 def fact_mark_rewind_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None,
@@ -320,14 +381,14 @@ def incremental_full_consistency(spark: SparkSession, source_dir: str,
                                  warehouse: str | None = None, cutoff=DEFAULT_CUTOFF,
                                  workdays=None, now=None) -> DataFrame:
     """Account-months where the incrementally refreshed fact and a full load at W disagree."""
-    sources, wh = _setup(spark, source_dir, warehouse, "incremental_full_consistency")
-    days = [as_date(d) for d in (workdays or DEFAULT_CATCH_UP)]
-    last = max(days)
-    catch_up(sources, wh, as_date(cutoff), days, _now(now, last))
+    sources, wh = _caught_up(spark, source_dir, warehouse, cutoff, workdays, now,
+                             "incremental_full_consistency")
+    last = max(as_date(d) for d in (workdays or DEFAULT_CATCH_UP))
     owners = wh.read(ACCOUNT_DIM, ACCOUNT_VERSIONED).select("AccountKey", "AccountID")
     a = read_fact(wh).join(owners, "AccountKey", "left")
     dims = stored_dimensions(wh)
-    keys = account_keys(sources.accounts, dims["customer"], dims["currency"], dims["employee"],
+    snapshot = account_snapshot(sources.accounts, sources.account_extracts, last)
+    keys = account_keys(snapshot, dims["customer"], dims["currency"], dims["employee"],
                         dims["account"], as_of=last)
     b, _ = build_fact(ledger_known_at(sources.ledger_entries, last),
                       sources.locations, sources.location_types, keys, through=last)
@@ -369,8 +430,9 @@ def account_month_recompute(spark: SparkSession, source_dir: str, mark="2020-06-
     first_day, last_day = whole_month_bounds(CALENDAR_START, CALENDAR_YEARS)
     ledger = ledger_known_at(sources.ledger_entries, workday)
     snapshot = account_snapshot(sources.accounts, sources.account_extracts, workday)
-    pairs = touched_pairs(ledger, snapshot, as_date(mark), workday, first_day, last_day)
-    rows = distinct_ledger(ledger, ["id", "account_id", "transaction_date", "amount",
+    pairs = checkpoint(touched_pairs(ledger, snapshot, as_date(mark), workday, first_day,
+                                     last_day))
+    rows = distinct_ledger(history_of(ledger, pairs, workday), ["id", "account_id", "transaction_date", "amount",
                                     "location_id"])
     measures = account_month_measures(rows, sources.locations, sources.location_types,
                                       first_day, last_day, through=workday)

@@ -272,7 +272,7 @@ def whole_years(born: Column, day: dt.date) -> Column:
 
 def _account_balances(sources, as_of: dt.date) -> DataFrame:
     """Accounts rows with their exact balance at ``as_of`` (NULL-balance accounts dropped)."""
-    bal = balances_as_of(distinct_ledger(sources.ledger_entries), as_of).filter(
+    bal = balances_as_of(sources.ledger_entries, as_of).filter(
         F.col("balance").isNotNull()).select(F.col("account_id").alias("id"), "balance")
     return sources.accounts.join(bal, "id")
 

@@ -16,18 +16,17 @@ from starfold.functions.dates import CALENDAR_START, CALENDAR_YEARS, as_date
 from starfold.operators.calendar import build_calendar
 from starfold.operators.checks import assert_all_references, assert_unique_columns
 from starfold.operators.ledger import ledger_known_at
-from starfold.plans.dimensions import load_dimension
+from starfold.plans.dimensions import DIMENSIONS
 from starfold.plans.facts import FACT_TABLE, account_keys, build_fact, fact_rows_only
 from starfold.sources.bank import BankSources, open_sources
 from starfold.sources.schemas import (
     DIM_ACCOUNT,
     DIM_CURRENCY,
     DIM_CUSTOMER,
-    DIM_DATE,
     DIM_EMPLOYEE,
     FACT_ACCOUNT_DETAILS,
 )
-from starfold.sources.store import Warehouse, default_root
+from starfold.sources.store import Warehouse, checkpoint, default_root
 
 DIMENSION_KEYS = {
     "customer": ("CustomerKey", "CustomerID", DIM_CUSTOMER),
@@ -78,25 +77,29 @@ def check_star(dims: dict[str, DataFrame], fact: DataFrame, calendar: DataFrame
 def full_load(sources: BankSources, wh: Warehouse, cutoff: dt.date | None = None,
               calendar_start: dt.date = CALENDAR_START, calendar_years: int = CALENDAR_YEARS,
               with_calendar: bool = True) -> LoadResult:
-    """Load dimensions, calendar and fact into ``wh``.
+    """Load dimensions, calendar and fact into ``wh``; a failed check leaves ``wh`` as it was.
 
     With ``cutoff``, only ledger rows recorded by the end of that day (UTC) are loaded, which is
     the state of the warehouse after a load on that day.
     """
     dims, summary = {}, []
-    for name in ["customer", "currency", "employee", "account"]:
-        dims[name], rejected = load_dimension(sources, wh, name)
-        summary.append((name, None, rejected))
-    calendar = None
-    if with_calendar:
-        calendar = wh.publish(build_calendar(sources.spark, calendar_start, calendar_years),
-                              dimension_path("date"))
+    set_aside = {}
+    for name, (schema, build) in DIMENSIONS.items():
+        dim, set_aside[name] = build(sources)
+        dims[name] = checkpoint(dim.select(*schema.fieldNames()))
+    calendar = (checkpoint(build_calendar(sources.spark, calendar_start, calendar_years))
+                if with_calendar else None)
     keys = account_keys(sources.accounts, dims["customer"], dims["currency"],
                         dims["employee"], dims["account"])
     fact, rejects = build_fact(ledger_known_at(sources.ledger_entries, cutoff),
                                sources.locations, sources.location_types, keys,
                                calendar_start, calendar_years)
-    check_star(dims, fact, calendar)
+    check_star(dims, fact, calendar)  # before anything is stored
+    for name in dims:
+        summary.append((name, None, wh.publish(set_aside[name], f"rejects/{name}").count()))
+        dims[name] = wh.publish(dims[name], dimension_path(name))
+    if calendar is not None:
+        calendar = wh.publish(calendar, dimension_path("date"))
     stored_fact, fact_rejected = store_fact(wh, fact, rejects)
     counts = {name: dims[name].count() for name in dims}
     rows = [(name, counts[name], rejected) for name, _, rejected in summary]
@@ -125,15 +128,3 @@ def account_month_fact_load(spark: SparkSession, source_dir: str,
     """Build and store the dimensions and the monthly account fact; return the stored fact."""
     wh = Warehouse(spark, warehouse or default_root(spark, "account_month_fact_load", source_dir))
     return full_load(open_sources(spark, source_dir), wh, with_calendar=False).fact
-
-
-def calendar_table(spark: SparkSession, start=CALENDAR_START,
-                   years: int = CALENDAR_YEARS) -> DataFrame:
-    """The calendar dimension (not stored)."""
-    return build_calendar(spark, as_date(start), years).select(*DIM_DATE.fieldNames())
-
-
-def fact_with_account_ids(wh: Warehouse) -> DataFrame:
-    """The stored fact with the ``AccountID`` behind each ``AccountKey``."""
-    account = wh.read(dimension_path("account")).select("AccountKey", "AccountID")
-    return read_fact(wh).join(account, "AccountKey", "left")

@@ -26,16 +26,32 @@ def warehouse_base(spark: SparkSession) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/starfold"
 
 
-def default_root(spark: SparkSession, job: str, source_dir: str | None = None) -> str:
+def source_identity(spark: SparkSession, source_dir: str) -> list[str]:
+    """Name, size, file count and time of change of each table in a source folder."""
+    files = _Files(spark)
+    fs, folder = files._fs(source_dir), files._path(source_dir)
+    found = []
+    for status in fs.listStatus(folder) if fs.exists(folder) else []:
+        held = fs.getContentSummary(status.getPath())
+        found.append(f"{status.getPath().getName()} {held.getLength()} {held.getFileCount()} "
+                     f"{status.getModificationTime()}")
+    return sorted(found)
+
+
+def default_root(spark: SparkSession, job: str, source_dir: str | None = None,
+                 **parameters) -> str:
     """Warehouse root for a job run without an explicit one.
 
     Uses the ``starfold.warehouse.root`` setting when present, else Spark's own warehouse folder.
-    Each job and source folder gets its own root, so state kept for restarts is never picked up
-    by a run over other data.
+    Each job, source folder, state of its tables and set of ``parameters`` gets its own root: a
+    stopped run is resumed, and state is never picked up by a run over other data or with other
+    parameters.
     """
     root = f"{warehouse_base(spark)}/{job}"
     if source_dir is not None:
-        tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+        run = [source_dir.rstrip("/"), *source_identity(spark, source_dir),
+               *(f"{k}={v}" for k, v in sorted(parameters.items()))]
+        tag = hashlib.sha1("\n".join(run).encode()).hexdigest()[:12]
         root = f"{root}/{tag}"
     return root
 
@@ -133,22 +149,28 @@ class Warehouse:
     # Partitioned tables -------------------------------------------------------------------
 
     def overwrite_partitioned(self, df: DataFrame, name: str, partition_col: str) -> None:
-        """Replace the whole table, laid out by ``partition_col``.
+        """Store a new version of the whole table, laid out by ``partition_col``.
 
+        Readers keep the last version until this one is complete.
         Rows are rebalanced on the partition column so each folder gets a few well-sized files;
         adaptive execution splits months that are too large for one task.
         """
-        (df.hint("rebalance", partition_col).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static")
-         .partitionBy(partition_col).parquet(self.path(name)))
+        target = f"{self.path(name)}/version={max(self._versions(name), default=0) + 1:08d}"
+        (df.hint("rebalance", partition_col).write.mode("errorifexists")
+         .partitionBy(partition_col).parquet(target))
 
     def replace_partitions(self, df: DataFrame, name: str, partition_col: str) -> None:
         """Replace only the partitions present in ``df``; others stay as they are."""
         (df.hint("rebalance", partition_col).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(self.path(name)))
+         .partitionBy(partition_col).parquet(self._current(name)))
+
+    def _current(self, name: str) -> str:
+        committed = self._committed(name)
+        if not committed:
+            raise FileNotFoundError(f"table {name} has no complete version under {self.root}")
+        return f"{self.path(name)}/version={committed[-1]:08d}"
 
     def read_partitioned(self, name: str, schema: StructType) -> DataFrame:
-        if not self._files.exists(self.path(name)):
-            raise FileNotFoundError(f"table {name} does not exist under {self.root}")
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
+        return self.spark.read.schema(schema).parquet(self._current(name)).select(
+            *schema.fieldNames())
