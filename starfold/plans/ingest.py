@@ -4,7 +4,7 @@ Each ingest enforces the declared schema before writing anything, sets invalid r
 quarantine table with a reason, and stores the rest in a layout that makes reruns safe:
 the ledger is appended by month with an anti-join against what is already stored, the account
 extracts replace only the extract dates being ingested, and master-table snapshots replace only
-their own day.
+their own day. A rerun that finds no valid rows any more replaces the old rows as well.
 """
 
 from __future__ import annotations
@@ -13,21 +13,23 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from starfold.functions.dates import as_date, known_by, month_start
 from starfold.sources.bank import read_source
 from starfold.sources.schemas import SOURCE_SCHEMAS
-from starfold.sources.store import Warehouse, default_root
+from starfold.sources.store import Warehouse, checkpoint, default_root, source_identity
 
 CLEAN_LEDGER = "landing/ledger"
 LEDGER_QUARANTINE = "quarantine/ledger"
 LEDGER_PROGRESS = "integration/ledger_ingest"
 EXTRACTS = "landing/account_extracts"
+EXTRACT_VERSIONS = "integration/account_extract_versions"
 EXTRACT_QUARANTINE = "quarantine/account_extracts"
 
 PROGRESS_SCHEMA = StructType([StructField("source", StringType()),
-                              StructField("through", DateType())])
+                              StructField("through", DateType()),
+                              StructField("state", StringType())])
 SNAPSHOT_SUMMARY = StructType([StructField("table_name", StringType()),
                                StructField("rows_read", LongType()),
                                StructField("rows_stored", LongType()),
@@ -53,40 +55,52 @@ def ingest_ledger(spark: SparkSession, ledger: DataFrame, known_ids: DataFrame,
     """
     cols = SOURCE_SCHEMAS["ledger_entries"].fieldNames()
     rows = ledger if through is None else ledger.filter(known_by(F.col("recorded_at"), through))
-    rows = rows.dropDuplicates(["id"]).withColumn("month", month_start(F.col("transaction_date")))
-    ids = known_ids.select(F.col("id").alias("account_id")).distinct()
-    known = rows.join(ids, "account_id", "left_semi")
-    unknown = rows.join(ids, "account_id", "left_anti").withColumn(
-        "reason", F.lit("unknown_account"))
+    ids = known_ids.select(F.col("id").alias("account_id"), F.lit(True).alias("known")).distinct()
+    rows = checkpoint(rows.dropDuplicates(["id"]).join(ids, "account_id", "left").withColumn(
+        "month", month_start(F.col("transaction_date"))))
+    known = rows.filter("known")
+    unknown = rows.filter("known is null").withColumn("reason", F.lit("unknown_account"))
     if wh.exists(CLEAN_LEDGER):
-        stored = spark.read.parquet(wh.path(CLEAN_LEDGER)).select("id", "month")
-        # Months are bounded by the calendar, so the touched-month set can be broadcast; it
-        # prunes the stored table to the partitions this batch can collide with.
-        months = rows.select("month").distinct()
-        stored = stored.join(F.broadcast(months), "month", "left_semi")
-        known = known.join(stored, ["id", "month"], "left_anti")
+        # One value for each month touched: they prune the stored table to what can collide.
+        months = [r[0] for r in known.select("month").distinct().collect()]
+        stored = spark.read.parquet(wh.path(CLEAN_LEDGER)).filter(F.col("month").isin(months))
+        known = known.join(stored.select("id"), "id", "left_anti")
     if wh.exists(LEDGER_QUARANTINE):
         held = spark.read.parquet(wh.path(LEDGER_QUARANTINE)).select("id")
         unknown = unknown.join(held, "id", "left_anti")
     unknown.select(*cols, "reason").write.mode("append").parquet(wh.path(LEDGER_QUARANTINE))
     (known.select(*cols, "month").hint("rebalance", "month").write.mode("append")
      .partitionBy("month").parquet(wh.path(CLEAN_LEDGER)))
-    if through is not None:
-        wh.publish(spark.createDataFrame([("ledger_entries", through)], PROGRESS_SCHEMA),
-                   LEDGER_PROGRESS)
-    return spark.read.parquet(wh.path(CLEAN_LEDGER)).select(*cols)
+    return clean_ledger(spark, wh)
+
+
+def clean_ledger(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The stored ledger: one row for each id of a known account."""
+    schema = SOURCE_SCHEMAS["ledger_entries"]
+    return spark.read.schema(schema).parquet(wh.path(CLEAN_LEDGER)).select(*schema.fieldNames())
 
 
 def ledger_file_ingest(spark: SparkSession, source_dir: str, warehouse: str | None = None,
                        through=None) -> DataFrame:
-    """Ingest the raw ledger files: one row per id, unknown accounts quarantined, by month."""
+    """Ingest the raw ledger files: one row per id, unknown accounts quarantined, by month.
+
+    After a run, the state of the source files is recorded with ``through``. While neither has
+    changed, running again returns the stored ledger without reading the files.
+    """
     wh = _wh(spark, warehouse, "ledger_file_ingest", source_dir)
     ledger = read_source(spark, _path(source_dir, "ledger_entries"), "ledger_entries")
     accounts = read_source(spark, _path(source_dir, "accounts"), "accounts")
     extracts = read_source(spark, _path(source_dir, "account_extracts"), "account_extracts")
+    through = as_date(through) if through is not None else None
+    read = ("ledger_entries.", "accounts.", "account_extracts.")
+    state = "\n".join(t for t in source_identity(spark, source_dir) if t.startswith(read))
+    done = ("ledger_entries", through, state)
+    if wh.has(LEDGER_PROGRESS) and tuple(wh.read(LEDGER_PROGRESS, PROGRESS_SCHEMA).first()) == done:
+        return clean_ledger(spark, wh)
     known_ids = accounts.select("id").unionByName(extracts.select("id"))
-    return ingest_ledger(spark, ledger, known_ids, wh,
-                         as_date(through) if through is not None else None)
+    stored = ingest_ledger(spark, ledger, known_ids, wh, through)
+    wh.publish(spark.createDataFrame([done], PROGRESS_SCHEMA), LEDGER_PROGRESS)
+    return stored
 
 
 def extract_problems() -> F.Column:
@@ -104,21 +118,38 @@ def extract_problems() -> F.Column:
 
 def account_extract_ingest(spark: SparkSession, source_dir: str,
                            warehouse: str | None = None) -> DataFrame:
-    """Ingest account extracts: copies once, invalid rows quarantined, stored by extract date."""
+    """Ingest account extracts: copies once, invalid rows quarantined, stored by extract date.
+
+    Each run stores a version of its own, and then records it as the current one of every extract
+    date it read. So a date whose rows are all invalid now loses its old rows, other dates keep
+    theirs, and a run that stops halfway changes nothing.
+    """
     wh = _wh(spark, warehouse, "account_extract_ingest", source_dir)
-    cols = ["extract_date", "id", "account_number", "allowed_overdraft", "customer_id",
-            "currency_id", "employee_id"]
     rows = read_source(spark, _path(source_dir, "account_extracts"), "account_extracts") \
         .dropDuplicates().withColumn("reason", extract_problems())
-    good = rows.filter(F.col("reason").isNull()).select(*cols)
-    bad = rows.filter(F.col("reason").isNotNull())
-    wh.publish(bad, EXTRACT_QUARANTINE)
-    (good.hint("rebalance", "extract_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("extract_date")
-     .parquet(wh.path(EXTRACTS)))
-    stored = spark.read.schema(StructType(
-        [f for f in SOURCE_SCHEMAS["account_extracts"].fields])).parquet(wh.path(EXTRACTS))
-    return stored.select(*cols)
+    good = rows.filter(F.col("reason").isNull()).drop("reason")
+    wh.publish(rows.filter(F.col("reason").isNotNull()), EXTRACT_QUARANTINE)
+    version = wh.overwrite_partitioned(good, EXTRACTS, "extract_date")
+    dates = rows.select("extract_date").distinct().withColumn("version", F.lit(version))
+    if wh.has(EXTRACT_VERSIONS):
+        dates = wh.read(EXTRACT_VERSIONS).join(dates, "extract_date", "left_anti").unionByName(dates)
+    wh.publish(dates, EXTRACT_VERSIONS)
+    return stored_extracts(spark, wh)
+
+
+def stored_extracts(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The valid rows of each extract date's latest ingest."""
+    declared = SOURCE_SCHEMAS["account_extracts"]
+    schema = StructType([*declared.fields, StructField("version", IntegerType())])
+    rows = spark.read.schema(schema).parquet(wh.path(EXTRACTS))
+    # One row for each extract date, so the table of versions is small.
+    return rows.join(F.broadcast(wh.read(EXTRACT_VERSIONS)), ["extract_date", "version"]).select(
+        "extract_date", *[c for c in declared.fieldNames() if c != "extract_date"])
+
+
+def snapshot_path(table: str, day: dt.date) -> str:
+    """Name of a master table's snapshot of one day; its latest version holds."""
+    return f"snapshots/{table}/snapshot_date={day}"
 
 
 def source_snapshot_ingest(spark: SparkSession, source_dir: str, warehouse: str | None = None,
@@ -136,15 +167,8 @@ def source_snapshot_ingest(spark: SparkSession, source_dir: str, warehouse: str
         bad_rows = df.filter(F.col("id").isNull()).unionByName(
             df.join(repeated.filter(F.col("id").isNotNull()), "id", "left_semi"))
         good = df.filter(F.col("id").isNotNull()).join(repeated, "id", "left_anti")
-        dated = F.lit(day).alias("snapshot_date")
-        (good.select("*", dated).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date")
-         .parquet(wh.path(f"snapshots/{table}")))
-        (bad_rows.select("*", dated).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date")
-         .parquet(wh.path(f"quarantine/{table}")))
+        stored = wh.publish(good, snapshot_path(table, day)).count()
+        wh.publish(bad_rows, f"quarantine/{table}/snapshot_date={day}")
         read = df.count()
-        stored = spark.read.parquet(wh.path(f"snapshots/{table}")).filter(
-            F.col("snapshot_date") == F.lit(day)).count()
         summary.append((table, read, stored, read - stored))
     return spark.createDataFrame(summary, SNAPSHOT_SUMMARY)

@@ -148,16 +148,17 @@ class Warehouse:
 
     # Partitioned tables -------------------------------------------------------------------
 
-    def overwrite_partitioned(self, df: DataFrame, name: str, partition_col: str) -> None:
-        """Store a new version of the whole table, laid out by ``partition_col``.
+    def overwrite_partitioned(self, df: DataFrame, name: str, partition_col: str) -> int:
+        """Store a new version of the whole table, laid out by ``partition_col``; return its number.
 
         Readers keep the last version until this one is complete.
         Rows are rebalanced on the partition column so each folder gets a few well-sized files;
         adaptive execution splits months that are too large for one task.
         """
-        target = f"{self.path(name)}/version={max(self._versions(name), default=0) + 1:08d}"
+        version = max(self._versions(name), default=0) + 1
         (df.hint("rebalance", partition_col).write.mode("errorifexists")
-         .partitionBy(partition_col).parquet(target))
+         .partitionBy(partition_col).parquet(f"{self.path(name)}/version={version:08d}"))
+        return version
 
     def replace_partitions(self, df: DataFrame, name: str, partition_col: str) -> None:
         """Replace only the partitions present in ``df``; others stay as they are."""

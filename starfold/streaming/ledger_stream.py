@@ -1,42 +1,45 @@
 """Streaming ledger jobs on Structured Streaming.
 
-The ledger arrives as Parquet files in a landing folder, in ``recorded_at`` order. Every job
-keeps its progress and state in a checkpoint folder and writes each micro-batch idempotently
-(outputs are partitioned by batch id and replaced with dynamic partition overwrite), so a job
-stopped at any point and restarted on the same checkpoint ends with the same tables.
-
-Re-delivered copies of a ledger row share its ``id`` and ``recorded_at``; a watermark on
-``recorded_at`` bounds the de-duplication state to the copies that can still arrive.
+The ledger arrives as Parquet files in a landing folder. One job, :func:`stream_ingest`, drops
+re-delivered copies, however late they come, and stores each row once. The other jobs read what it
+stored as a stream of their own (:func:`stored_rows`), so none of them has to remember ids.
+
+Every job keeps its progress in a checkpoint folder. What it finds in a micro-batch is stored under
+the number of the batch, and a batch that is run again replaces its own part. So a job that was
+stopped at any point and started again on the same checkpoint ends with the same tables. No result
+depends on the order or the size of the batches: rows are never dropped for being late.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    DecimalType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
 from starfold.functions.compare import is_atm_name
 from starfold.functions.dates import month_start
-from starfold.plans.ingest import ingest_ledger
+from starfold.plans.ingest import CLEAN_LEDGER, LEDGER_QUARANTINE, clean_ledger, ingest_ledger
 from starfold.sources.schemas import SOURCE_SCHEMAS
 from starfold.sources.store import Warehouse
 
 LEDGER_SCHEMA = SOURCE_SCHEMAS["ledger_entries"]
-EXACT = DecimalType(38, 6)
-DEDUP_DELAY = "3 days"
+EXACT = "decimal(38,6)"
+
+BALANCE_UPDATES = "stream/balance_updates"
+BALANCES = "stream/balances"
+BALANCE_COLUMNS = "account_id long, balance decimal(38,6), entries long, last_recorded timestamp"
+FLOWS = "stream/flows"
+FLOW_SUMS = ("on_time", "inflows", "inflow_amount", "outflows", "outflow_amount", "late_rows")
+FLOW_COLUMNS = ("account_id long, on_time long, inflows long, inflow_amount decimal(38,6), outflows long, "
+                "outflow_amount decimal(38,6), late_rows long, month date")
+LATE_ROWS = "stream/late_rows"
+CLOSED_MONTHS = "stream/closed_months"
+CLOCK = "stream/clock"
+WITHDRAWALS = "stream/atm_withdrawals"
+WITHDRAWAL_COLUMNS = ("id long, account_id long, transaction_date date, withdrawn decimal(18,6), "
+                      "recorded_at timestamp, month date")
+ALERTS = "stream/atm_alerts"
+ALERT_COLUMNS = ("account_id long, transaction_date date, withdrawn decimal(38,6), withdrawals long, "
+                 "first_alert_at timestamp, first_time boolean")
 
 
 def read_ledger_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -45,21 +48,32 @@ def read_ledger_stream(spark: SparkSession, landing: str, files_per_batch: int =
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
 
-def without_copies(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop re-delivered copies of an id; state is kept for ``delay`` of ``recorded_at``."""
-    return stream.withWatermark("recorded_at", delay).dropDuplicatesWithinWatermark(["id"])
+def stored_rows(spark: SparkSession, wh: Warehouse, files_per_batch: int = 1000) -> DataFrame:
+    """All rows that the ingest has stored, as a stream without copies, unknown accounts included."""
+    clean, held = (read_ledger_stream(spark, wh.path(t), files_per_batch).select(*LEDGER_SCHEMA.fieldNames())
+                   for t in (CLEAN_LEDGER, LEDGER_QUARANTINE))
+    return clean.unionByName(held)
+
+
+def _run(stream: DataFrame, batch, checkpoint_dir: str, mode: str = "append") -> None:
+    """Handle everything that has arrived since the last run, then stop."""
+    (stream.writeStream.outputMode(mode).foreachBatch(batch).option("checkpointLocation", checkpoint_dir)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def _run(writer, checkpoint_dir: str) -> None:
-    query = (writer.option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+def _store_part(df: DataFrame, wh: Warehouse, name: str, batch_id: int, *by: str) -> None:
+    df.write.mode("overwrite").partitionBy(*by).parquet(f"{wh.path(name)}/batch_id={batch_id}")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace this batch's slice of an output table (a retried batch overwrites itself)."""
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+def _parts(spark: SparkSession, wh: Warehouse, name: str, columns: str) -> DataFrame:
+    return spark.read.schema(f"{columns}, batch_id long").parquet(wh.path(name))
+
+
+def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the highest ``batch_id`` per key."""
+    others = [c for c in updates.columns if c not in keys]
+    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("newest"))
+    return newest.select(*keys, "newest.*")
 
 
 # Ingest -----------------------------------------------------------------------------------------
@@ -72,221 +86,163 @@ def stream_ingest(stream: DataFrame, known_ids: DataFrame, wh: Warehouse,
     batch, or a batch replayed after a restart, add nothing.
     """
     spark = stream.sparkSession
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        ingest_ledger(spark, df, known_ids, wh)
-
-    _run(stream.writeStream.foreachBatch(batch), checkpoint_dir)
-    return spark.read.parquet(wh.path("landing/ledger")).select(*LEDGER_SCHEMA.fieldNames())
+    _run(stream, lambda df, _: ingest_ledger(spark, df, known_ids, wh), checkpoint_dir)
+    return clean_ledger(spark, wh)
 
 
 # Running balance --------------------------------------------------------------------------------
 
-def stream_running_balance(stream: DataFrame, wh: Warehouse, checkpoint_dir: str) -> DataFrame:
-    """Keep every account's balance, distinct row count and last ``recorded_at`` current.
+def stream_running_balance(stream: DataFrame, wh: Warehouse, checkpoint_dir: str,
+                           batches_per_summary: int = 50) -> DataFrame:
+    """Keep every account's balance, row count and last ``recorded_at`` current.
 
-    A stateful aggregation in update mode: after each batch, the accounts it changed are written
-    to the update log, and the current view takes each account's latest update.
+    ``stream`` has each ledger row once. The state is one row per account. After each batch, the
+    accounts that it changed are stored; every ``batches_per_summary`` batches these updates are
+    summed up in a table of all accounts, so readers need only the updates since.
     """
     spark = stream.sparkSession
-    totals = without_copies(stream).groupBy("account_id").agg(
+    totals = stream.groupBy("account_id").agg(
         F.sum("amount").cast(EXACT).alias("balance"), F.count(F.lit(1)).alias("entries"),
         F.max("recorded_at").alias("last_recorded"))
-    path = wh.path("stream/running_balance_updates")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        _write_batch(df, path, batch_id)
+        _store_part(df, wh, BALANCE_UPDATES, batch_id)
+        if (batch_id + 1) % batches_per_summary == 0:
+            wh.publish(_latest_balances(spark, wh), BALANCES)
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(batch), checkpoint_dir)
-    return latest_per_key(spark.read.parquet(path), ["account_id"]).select(
-        "account_id", "balance", "entries", "last_recorded")
+    _run(totals, batch, checkpoint_dir, "update")
+    return running_balances(spark, wh)
 
 
-def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the highest ``batch_id`` per key."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return updates.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+def _latest_balances(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    updates = _parts(spark, wh, BALANCE_UPDATES, BALANCE_COLUMNS)
+    if wh.has(BALANCES):
+        summary = wh.read(BALANCES)
+        through = summary.agg(F.max("batch_id")).first()[0]
+        updates = summary.unionByName(updates.filter(F.col("batch_id") > F.lit(-1 if through is None else through)))
+    return latest_per_key(updates, ["account_id"])
+
+
+def running_balances(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The balance of every account after the last batch."""
+    return _latest_balances(spark, wh).drop("batch_id")
 
 
 # Monthly flows with a grace period ---------------------------------------------------------------
 
-FLOW_STATE = StructType([
-    StructField("inflows", LongType()), StructField("inflow_amount", EXACT),
-    StructField("outflows", LongType()), StructField("outflow_amount", EXACT),
-])
-FLOW_OUT = StructType([
-    StructField("kind", StringType()), StructField("account_id", LongType()),
-    StructField("month", DateType()), StructField("inflows", LongType()),
-    StructField("inflow_amount", EXACT), StructField("outflows", LongType()),
-    StructField("outflow_amount", EXACT), StructField("id", LongType()),
-    StructField("transaction_date", DateType()), StructField("amount", DecimalType(18, 6)),
-    StructField("location_id", LongType()), StructField("recorded_at", TimestampType()),
-])
-
-
-def _flow_frame(frame: pd.DataFrame) -> pd.DataFrame:
-    return frame.reindex(columns=FLOW_OUT.fieldNames())
-
-
-def _flow_rows(key, pdfs, state):
-    """Per (account, month): add on-time rows; emit late rows; emit the month once closed."""
-    account_id, month = key
-    if state.hasTimedOut:
-        inflows, inflow_amount, outflows, outflow_amount = state.get
-        state.remove()
-        yield _flow_frame(pd.DataFrame([{
-            "kind": "closed", "account_id": account_id, "month": month, "inflows": inflows,
-            "inflow_amount": inflow_amount, "outflows": outflows,
-            "outflow_amount": outflow_amount}]))
-        return
-    if state.exists:
-        inflows, inflow_amount, outflows, outflow_amount = state.get
-    else:
-        inflows, inflow_amount, outflows, outflow_amount = 0, Decimal(0), 0, Decimal(0)
-    touched = False
-    close_ms = None
-    for pdf in pdfs:
-        late = pdf[pdf["_late"]]
-        if len(late):
-            out = late[["id", "transaction_date", "amount", "location_id", "recorded_at"]].copy()
-            out.insert(0, "kind", "late")
-            out.insert(1, "account_id", account_id)
-            out.insert(2, "month", month)
-            yield _flow_frame(out)
-        on_time = pdf[~pdf["_late"]]
-        if len(on_time):
-            touched = True
-            close_ms = int(on_time["_close_ms"].iloc[0])
-            for a in on_time["amount"]:
-                if a is None or pd.isna(a):
-                    continue
-                if a > 0:
-                    inflows, inflow_amount = inflows + 1, inflow_amount + a
-                elif a < 0:
-                    outflows, outflow_amount = outflows + 1, outflow_amount + a
-    if touched:
-        state.update((inflows, inflow_amount, outflows, outflow_amount))
-        state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-        yield _flow_frame(pd.DataFrame([{
-            "kind": "open", "account_id": account_id, "month": month, "inflows": inflows,
-            "inflow_amount": inflow_amount, "outflows": outflows,
-            "outflow_amount": outflow_amount}]))
+def _closing_day(month: Column, grace_days: int) -> Column:
+    return F.date_add(F.add_months(month, 1), grace_days)
 
 
 def stream_monthly_flows(stream: DataFrame, wh: Warehouse, checkpoint_dir: str,
                          grace_days: int = 10) -> DataFrame:
     """Monthly inflow and outflow totals per account, closed ``grace_days`` after month end.
 
-    A row is on time when recorded before the first day of the next month plus the grace period
-    (00:00 UTC); later rows go to the late output and never change a closed month. A month is
-    emitted once, when the ``recorded_at`` watermark passes its closing time.
+    ``stream`` has each ledger row once. A row is on time when recorded before the first day of the
+    next month plus the grace period (00:00 UTC); later rows go to the late output and never change
+    a closed month. Each batch stores its sums by month. Once the newest ``recorded_at`` passes a
+    month's closing day, the sums of the month are added up and emitted as closed. If a row that was
+    recorded in time reaches the stream after that, its account's month is emitted again, corrected.
     """
     spark = stream.sparkSession
-    month = month_start(F.col("transaction_date"))
-    close_day = F.date_add(F.add_months(month, 1), grace_days)
-    # Milliseconds since the epoch at 00:00 UTC of the closing day.
-    close_ms = F.unix_date(close_day).cast("bigint") * F.lit(86_400_000)
-    rows = without_copies(stream).select(
-        "id", "account_id", "transaction_date", "amount", "location_id", "recorded_at",
-        month.alias("month"), close_ms.alias("_close_ms"))
-    rows = rows.withColumn("_late", F.unix_millis("recorded_at") >= F.col("_close_ms"))
-    flows = rows.groupBy("account_id", "month").applyInPandasWithState(
-        _flow_rows, FLOW_OUT, FLOW_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    out_path = wh.path("stream/monthly_flow_events")
+    a = F.col("amount")
+    total = lambda which: F.coalesce(F.sum(F.when(which, a)), F.lit(0)).cast(EXACT)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        _write_batch(df, out_path, batch_id)
-
-    _run(flows.writeStream.outputMode("append").foreachBatch(batch), checkpoint_dir)
-    return monthly_flow_result(spark.read.parquet(out_path))
+        month = month_start(F.col("transaction_date"))
+        closes_ms = F.unix_date(_closing_day(month, grace_days)).cast("long") * 86_400_000
+        rows = df.withColumns({"month": month, "late": F.unix_millis("recorded_at") >= closes_ms}).persist()
+        _store_part(rows.filter("late").drop("late"), wh, LATE_ROWS, batch_id)
+        on_time = ~F.col("late")
+        _store_part(rows.groupBy("account_id", "month").agg(
+            F.count(F.when(on_time, 1)).alias("on_time"),
+            F.count(F.when(on_time & (a > 0), 1)).alias("inflows"), total(on_time & (a > 0)).alias("inflow_amount"),
+            F.count(F.when(on_time & (a < 0), 1)).alias("outflows"), total(on_time & (a < 0)).alias("outflow_amount"),
+            F.count(F.when(F.col("late"), 1)).alias("late_rows")), wh, FLOWS, batch_id, "month")
+        newest = rows.agg(F.max(F.unix_millis("recorded_at"))).first()[0]
+        rows.unpersist()
+        _close_months(spark, wh, batch_id, newest and newest // 86_400_000, grace_days)
+
+    _run(stream, batch, checkpoint_dir)
+    return monthly_flows(_parts(spark, wh, FLOWS, FLOW_COLUMNS))
+
+
+def _close_months(spark: SparkSession, wh: Warehouse, batch_id: int, newest: int | None, grace_days: int) -> None:
+    """Emit the months whose closing day this batch passed, and corrections of months closed before.
+
+    Days are counted from 1970-01-01. The clock, the newest day seen, is handed from batch to batch.
+    """
+    before = None
+    if wh.exists(f"{CLOCK}/batch_id={batch_id - 1}"):
+        before = spark.read.schema("day int").parquet(f"{wh.path(CLOCK)}/batch_id={batch_id - 1}").first()[0]
+    now = max((d for d in (before, newest) if d is not None), default=None)
+    _store_part(spark.createDataFrame([(now,)], "day int"), wh, CLOCK, batch_id)
+    if now is None:
+        return
+    sums = _parts(spark, wh, FLOWS, FLOW_COLUMNS).filter(F.col("batch_id") <= batch_id)
+    closes = F.unix_date(_closing_day(F.col("month"), grace_days))
+    due = sums.filter(closes <= now)
+    if before is not None:
+        changed = sums.filter((F.col("batch_id") == batch_id) & (F.col("on_time") > 0) & (closes <= before))
+        # One value for each month changed after it closed: they prune the stored sums.
+        months = [r[0] for r in changed.select("month").distinct().collect()]
+        due = due.filter(closes > before).unionByName(
+            sums.filter(F.col("month").isin(months)).join(changed.select("account_id", "month"), ["account_id", "month"], "left_semi"))
+    _store_part(monthly_flows(due), wh, CLOSED_MONTHS, batch_id)
 
 
-def monthly_flow_result(events: DataFrame) -> DataFrame:
-    """Closed months, plus the latest totals of months still open when the stream ended."""
-    totals = events.filter(F.col("kind").isin("closed", "open"))
-    w = Window.partitionBy("account_id", "month").orderBy(
-        F.col("batch_id").desc(), F.when(F.col("kind") == "closed", 0).otherwise(1))
-    current = totals.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-    late = events.filter(F.col("kind") == "late").groupBy("account_id", "month").agg(
-        F.countDistinct("id").alias("late_rows"))
-    return current.join(late, ["account_id", "month"], "left").select(
-        "account_id", "month", "inflows", F.col("inflow_amount").cast(EXACT), "outflows",
-        F.col("outflow_amount").cast(EXACT),
-        F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"))
+def monthly_flows(sums: DataFrame) -> DataFrame:
+    """Totals per account and month with a row on time, from the sums of batches."""
+    flows = sums.groupBy("account_id", "month").agg(*[F.sum(c).alias(c) for c in FLOW_SUMS]).filter("on_time > 0")
+    return flows.select("account_id", "month", "inflows", F.col("inflow_amount").cast(EXACT), "outflows",
+                        F.col("outflow_amount").cast(EXACT), "late_rows")
 
 
 # ATM withdrawal alerts --------------------------------------------------------------------------
 
-ALERT_STATE = StructType([
-    StructField("withdrawn", EXACT), StructField("withdrawals", LongType()),
-    StructField("alerted", BooleanType()), StructField("first_alert_at", TimestampType()),
-])
-ALERT_OUT = StructType([
-    StructField("kind", StringType()), StructField("account_id", LongType()),
-    StructField("transaction_date", DateType()), StructField("withdrawn", EXACT),
-    StructField("withdrawals", LongType()), StructField("first_alert_at", TimestampType()),
-])
-
-
-def _alert_rows(limit: Decimal):
-    def update(key, pdfs, state):
-        account_id, day = key
-        if state.exists:
-            withdrawn, withdrawals, alerted, first_alert_at = state.get
-        else:
-            withdrawn, withdrawals, alerted, first_alert_at = Decimal(0), 0, False, None
-        batch = pd.concat(list(pdfs), ignore_index=True).sort_values(["recorded_at", "id"])
-        for amount, recorded_at in zip(batch["amount"], batch["recorded_at"]):
-            withdrawn += abs(amount)
-            withdrawals += 1
-            if not alerted and withdrawn > limit:
-                alerted, first_alert_at = True, recorded_at
-                yield pd.DataFrame([{"kind": "alert", "account_id": account_id,
-                                     "transaction_date": day, "withdrawn": withdrawn,
-                                     "withdrawals": withdrawals,
-                                     "first_alert_at": first_alert_at}])
-        state.update((withdrawn, withdrawals, alerted, first_alert_at))
-        yield pd.DataFrame([{"kind": "total", "account_id": account_id, "transaction_date": day,
-                             "withdrawn": withdrawn, "withdrawals": withdrawals,
-                             "first_alert_at": first_alert_at}])
-    return update
+def days_over_limit(withdrawals: DataFrame, limit: float, batch_id: int) -> DataFrame:
+    """Accounts and days that withdrew more than ``limit``, and when the running sum first did.
+
+    Rows count in ``recorded_at`` then ``id`` order. ``first_time`` tells whether the day was within the
+    limit before this batch.
+    """
+    day = ["account_id", "transaction_date"]
+    limit = F.lit(str(limit)).cast(EXACT)
+    running = F.sum("withdrawn").over(Window.partitionBy(*day).orderBy("recorded_at", "id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    before = F.coalesce(F.sum(F.when(F.col("batch_id") < batch_id, F.col("withdrawn"))), F.lit(0))
+    return withdrawals.withColumn("running", running).groupBy(*day).agg(
+        F.sum("withdrawn").cast(EXACT).alias("withdrawn"), F.count(F.lit(1)).alias("withdrawals"),
+        F.min(F.when(F.col("running") > limit, F.col("recorded_at"))).alias("first_alert_at"),
+        (before <= limit).alias("first_time")).filter(F.col("withdrawn") > limit)
 
 
 def stream_atm_alerts(stream: DataFrame, locations: DataFrame, location_types: DataFrame,
                       wh: Warehouse, checkpoint_dir: str, limit: float = 2000) -> DataFrame:
     """Alert once per account and day when ATM withdrawals exceed ``limit`` in absolute value.
 
-    Rows are withdrawals (amount < 0) at locations whose type name means ATM; within a batch they
-    are applied in ``recorded_at`` then ``id`` order, continuing the running sum kept in state.
+    ``stream`` has each ledger row once. Withdrawals are rows with amount < 0 at locations whose type
+    name means ATM. They are stored by month, and each batch looks again at the days it touches. The
+    first time that a day is over the limit is the alert; later batches only update its totals.
     """
     spark = stream.sparkSession
     atm_types = location_types.filter(is_atm_name(F.col("name"))).select(
         F.col("id").alias("location_type_id"))
     atm_ids = locations.join(atm_types, "location_type_id", "left_semi").select(
         F.col("id").alias("location_id"))
-    rows = without_copies(stream).filter(F.col("amount") < 0).join(
-        atm_ids, "location_id", "left_semi").select(
-        "id", "account_id", "transaction_date", "amount", "recorded_at")
-    events = rows.groupBy("account_id", "transaction_date").applyInPandasWithState(
-        _alert_rows(Decimal(str(limit))), ALERT_OUT, ALERT_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    out_path = wh.path("stream/atm_alert_events")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        _write_batch(df, out_path, batch_id)
-
-    _run(events.writeStream.outputMode("append").foreachBatch(batch), checkpoint_dir)
-    return atm_alert_result(spark.read.parquet(out_path))
-
-
-def atm_alert_result(events: DataFrame) -> DataFrame:
-    """Alerts raised, with the day's final ATM withdrawal totals."""
-    alerts = events.filter(F.col("kind") == "alert").select(
-        "account_id", "transaction_date", "first_alert_at")
-    totals = latest_per_key(events.filter(F.col("kind") == "total"),
-                            ["account_id", "transaction_date"]).select(
-        "account_id", "transaction_date", "withdrawn", "withdrawals")
-    return alerts.join(totals, ["account_id", "transaction_date"]).select(
-        "account_id", "transaction_date", F.col("withdrawn").cast(EXACT), "withdrawals",
-        "first_alert_at")
-
+        new = df.filter(F.col("amount") < 0).join(atm_ids, "location_id", "left_semi").select(
+            "id", "account_id", "transaction_date", F.abs("amount").cast("decimal(18,6)").alias("withdrawn"),
+            "recorded_at", month_start(F.col("transaction_date")).alias("month"))
+        _store_part(new, wh, WITHDRAWALS, batch_id, "month")
+        stored = _parts(spark, wh, WITHDRAWALS, WITHDRAWAL_COLUMNS).filter(F.col("batch_id") <= batch_id)
+        touched = stored.filter(F.col("batch_id") == batch_id).select("account_id", "transaction_date", "month").distinct()
+        # One value for each month touched: they prune the stored withdrawals.
+        months = [r[0] for r in touched.select("month").distinct().collect()]
+        days = stored.filter(F.col("month").isin(months)).join(touched, ["account_id", "transaction_date"], "left_semi")
+        _store_part(days_over_limit(days, limit, batch_id), wh, ALERTS, batch_id)
+
+    _run(stream, batch, checkpoint_dir)
+    return latest_per_key(_parts(spark, wh, ALERTS, ALERT_COLUMNS), ["account_id", "transaction_date"]).select(
+        "account_id", "transaction_date", "withdrawn", "withdrawals", "first_alert_at")

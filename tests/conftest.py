@@ -48,3 +48,12 @@ def sf01(data_dir):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture()
+def bank(spark, scratch):
+    """Folder of the small bank's tables."""
+    from tests.small_bank import write_bank
+
+    write_bank(spark, scratch)
+    return scratch

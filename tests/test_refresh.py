@@ -4,57 +4,11 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import types as T
 
 from starfold.plans import analytics, history, refresh, star_reports, warehouse
 from starfold.sources.bank import open_sources
-from starfold.sources.schemas import SOURCE_SCHEMAS
 from starfold.sources.store import Warehouse
-
-DAY = dt.date.fromisoformat
-DEFAULTS = {T.StringType: "M", T.DateType: DAY("1980-01-01"), T.DecimalType: D(1), T.LongType: 1, T.BooleanType: True,
-            T.TimestampType: dt.datetime(2019, 1, 1, 12)}
-
-LEDGER = [  # id, account, date, amount, location, date of record
-    (1, 1, "1999-12-31", "100", 2, "2019-01-01"), (2, 1, "2019-01-01", "1000", 2, "2019-01-01"),
-    (3, 1, "2019-01-15", "-200", 1, "2019-01-15"), (4, 1, "2019-01-15", "-50", None, "2019-01-15"),
-    (5, 1, "2019-01-31", "30", 1, "2019-01-31"), (6, 1, "2019-03-10", "-20.005", 3, "2019-03-10"),
-    (6, 1, "2019-03-10", "-20.005", 3, "2019-03-10"), (7, 2, "2019-01-20", None, 2, "2019-01-20"),
-    (8, 2, "2019-02-05", "0", 2, "2019-02-05"), (9, 99, "2019-01-10", "5", 2, "2019-01-10"),
-    (10, 1, "2019-03-25", "10", 2, "2019-04-02"), (11, 1, "2019-04-05", "300", 2, "2019-04-05"),
-    (12, 1, "2019-04-20", "-100", 1, "2019-04-20"),
-]
-
-
-def write(spark, folder, table, rows):
-    schema = SOURCE_SCHEMAS[table]
-    full = [tuple(r.get(f.name, DEFAULTS[type(f.dataType)]) for f in schema) for r in rows]
-    spark.createDataFrame(full, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
-
-
-def write_ledger(spark, folder, rows):
-    write(spark, folder, "ledger_entries", [
-        {"id": i, "account_id": a, "transaction_date": DAY(d), "amount": m and D(m), "location_id": at,
-         "recorded_at": dt.datetime.fromisoformat(f"{seen}T12:00")} for i, a, d, m, at, seen in rows])
-
-
-def account(i, number, overdraft, **more):
-    return {"id": i, "account_number": number, "allowed_overdraft": overdraft and D(overdraft)} | more
-
-
-@pytest.fixture()
-def bank(spark, scratch):
-    one = [{"id": 1}]
-    for table in ("account_holders", "staff", "cities", "currencies"):
-        write(spark, scratch, table, one)
-    write(spark, scratch, "location_types", [{"id": 1, "name": "ATM"}, {"id": 2, "name": "Branch"}, {"id": 3, "name": "atm "}])
-    write(spark, scratch, "locations", [{"id": i, "location_type_id": i} for i in (1, 2, 3)])
-    write(spark, scratch, "accounts", [account(1, "A-1", "1000"), account(2, "A-2", None), account(3, "A-3", "500")])
-    day = {"extract_date": DAY("2019-04-30")}
-    write(spark, scratch, "account_extracts", [
-        account(1, "410123456789014", "286000", **day), account(2, "a-2", "0", **day), account(4, "A-4", "50", **day)])
-    write_ledger(spark, scratch, LEDGER)
-    return scratch
+from tests.small_bank import DAY, LEDGER, account, write, write_ledger
 
 
 def months(fact):
@@ -135,3 +89,38 @@ def test_every_account_has_a_forecast(spark, bank):
     got = {r.account_id: r for r in analytics.account_outflow_forecast(spark, bank).collect()}
     assert set(got) == {1, 2, 3} and got[1].last_outflow == 100 and str(got[1].forecast_month) == "2019-05-01"
     assert got[1].forecast_outflow == round((100 + 20.005 / 2 + 250 / 8) / (2 - 2 ** -11), 2) and got[3].forecast_outflow == 0
+
+
+APRIL = ("2019-04-30", D("1070.00"), 1, 1)
+
+
+def test_a_refresh_by_account_leaves_one_row_a_month(spark, bank):
+    sources, wh = open_sources(spark, bank), Warehouse(spark, f"{bank}/wh")
+    refresh.start_state(sources, wh, DAY("2019-03-31"))
+    refresh.refresh_fact(sources, wh, DAY("2019-04-10"))
+    refresh.daily_refresh(sources, wh, DAY("2019-04-30"), dt.datetime(2019, 5, 1), by_business_key=True)
+    assert months(warehouse.read_fact(wh)) == sorted([*FIRST, (4, *APRIL)])
+
+
+def test_a_rewound_mark_picks_up_late_rows(spark, bank):
+    got = months(refresh.fact_mark_rewind_refresh(spark, bank, None, "2019-03-31", "2019-04-30", "2019-02-28"))
+    assert got == sorted([*FIRST, (4, "2019-03-31", D("870.00"), 1, 1), (4, *APRIL)])
+
+
+def test_marks_are_seeded_and_advanced(spark, bank):
+    row = lambda df: tuple(map(str, df.first()[1:]))
+    assert row(refresh.fact_watermark_seed(spark, bank)) == ("2019-04-30",)
+    assert row(refresh.fact_watermark_seed(spark, bank, seed="2019-02-01")) == ("2019-02-01",)
+    assert row(refresh.fact_watermark_advance(spark, bank, None, "2019-03-31", "2019-04-10")) == ("2019-03-31", "2019-04-10")
+
+
+def test_touched_months_are_found_and_computed_anew(spark, bank):
+    days = ("2019-03-31", "2019-04-30")
+    assert [tuple(r) for r in refresh.touched_account_months(spark, bank, *days).collect()] == [(1, DAY("2019-04-30"), 2)]
+    (row,) = refresh.account_month_recompute(spark, bank, *days).collect()
+    assert (row.AccountID, row.CurrentBalance, row.InflowAmount, row.OutflowAmount, row.OutflowAmountATM) == (1, D("1070.00"), 300, -100, -100)
+
+
+def test_the_comparison_with_a_full_load_finds_late_rows_and_double_months(spark, bank):
+    got = refresh.incremental_full_consistency(spark, bank, None, "2019-03-31", ["2019-04-10", "2019-04-30"])
+    assert sorted((r.AccountID, str(r.DateKey), r.rows_a, r.rows_b) for r in got.collect()) == [(1, "2019-03-31", 1, 1), (1, "2019-04-30", 2, 1)]
