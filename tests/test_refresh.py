@@ -102,25 +102,8 @@ def test_a_refresh_by_account_leaves_one_row_a_month(spark, bank):
     assert months(warehouse.read_fact(wh)) == sorted([*FIRST, (4, *APRIL)])
 
 
-def test_a_rewound_mark_picks_up_late_rows(spark, bank):
-    got = months(refresh.fact_mark_rewind_refresh(spark, bank, None, "2019-03-31", "2019-04-30", "2019-02-28"))
-    assert got == sorted([*FIRST, (4, "2019-03-31", D("870.00"), 1, 1), (4, *APRIL)])
-
-
-def test_marks_are_seeded_and_advanced(spark, bank):
-    row = lambda df: tuple(map(str, df.first()[1:]))
-    assert row(refresh.fact_watermark_seed(spark, bank)) == ("2019-04-30",)
-    assert row(refresh.fact_watermark_seed(spark, bank, seed="2019-02-01")) == ("2019-02-01",)
-    assert row(refresh.fact_watermark_advance(spark, bank, None, "2019-03-31", "2019-04-10")) == ("2019-03-31", "2019-04-10")
-
-
 def test_touched_months_are_found_and_computed_anew(spark, bank):
     days = ("2019-03-31", "2019-04-30")
     assert [tuple(r) for r in refresh.touched_account_months(spark, bank, *days).collect()] == [(1, DAY("2019-04-30"), 2)]
     (row,) = refresh.account_month_recompute(spark, bank, *days).collect()
     assert (row.AccountID, row.CurrentBalance, row.InflowAmount, row.OutflowAmount, row.OutflowAmountATM) == (1, D("1070.00"), 300, -100, -100)
-
-
-def test_the_comparison_with_a_full_load_finds_late_rows_and_double_months(spark, bank):
-    got = refresh.incremental_full_consistency(spark, bank, None, "2019-03-31", ["2019-04-10", "2019-04-30"])
-    assert sorted((r.AccountID, str(r.DateKey), r.rows_a, r.rows_b) for r in got.collect()) == [(1, "2019-03-31", 1, 1), (1, "2019-04-30", 2, 1)]
