@@ -1,4 +1,4 @@
-"""Slowly changing account dimension: Type 1 account number, Type 2 overdraft.
+"""Slowly changing dimensions, above all the account's: Type 1 account number, Type 2 overdraft.
 
 A day's source snapshot is compared with the dimension in one join on ``AccountID``. The same
 join yields the Type 1 overwrite, the expiry of changed versions and the new versions; accounts
@@ -10,11 +10,12 @@ half-applied.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfold.functions.compare import amount_differs, text_differs
+from starfold.functions.compare import amount_differs, text_differs, value_differs
 from starfold.functions.dates import BEGINNING, OPEN_END
 from starfold.operators.checks import max_length, split_by_limits
 from starfold.operators.keys import assign_surrogate_keys, max_key
@@ -115,3 +116,41 @@ def apply_scd(dim: DataFrame, source: DataFrame, workday: dt.date, now: dt.datet
         F.lit(workday).alias("ValidFrom"), F.lit(OPEN_END).alias("ValidTo"),
         stamp.alias("ModifiedDate"))
     return existing.unionByName(additions)
+
+
+def apply_changes(dim: DataFrame, source: DataFrame, key: str, business: str, overwrite: list[str],
+                  version: list[str], day: dt.date, now: dt.datetime) -> DataFrame:
+    """The versioned dimension ``dim`` after applying a snapshot dated ``day``, stamped ``now``.
+
+    ``source`` has one row per ``business`` id with the columns ``overwrite`` (changed in place in
+    the open version) and ``version`` (a change closes the open version and adds another). Ids
+    without an open version are added; ids missing from ``source`` stay as they are. New keys follow
+    the highest: new versions in order of id, then new ids.
+    """
+    stamp = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")  # as text: no time zone applies
+    is_open = F.col("ValidTo") == F.lit(OPEN_END)
+    values = overwrite + version
+
+    def differs(column: str) -> Column:
+        return value_differs(F.col(column), F.col(f"_new.{column}"), dim.schema[column].dataType)
+
+    def any_differs(columns: list[str]) -> Column:
+        found = is_open & F.col("_new").isNotNull()
+        return found & reduce(Column.__or__, map(differs, columns))
+
+    joined = (dim.join(source.select(business, F.struct(*values).alias("_new")), business, "left")
+              .withColumns({"_overwritten": any_differs(overwrite), "_replaced": any_differs(version)}))
+    changes = {c: F.when(F.col("_overwritten") & differs(c), F.col(f"_new.{c}")).otherwise(F.col(c))
+               for c in overwrite}
+    changes["ValidTo"] = F.when(F.col("_replaced"), F.lit(day)).otherwise(F.col("ValidTo"))
+    changes["ModifiedDate"] = F.when(F.col("_overwritten") | F.col("_replaced"), stamp).otherwise(
+        F.col("ModifiedDate"))
+    existing = joined.select(*[changes.get(c, F.col(c)).alias(c) for c in dim.columns])
+
+    versions = joined.filter("_replaced").select(F.lit(0).alias("_batch"), business, "_new.*")
+    added = source.join(dim.filter(is_open).select(business), business, "left_anti").select(
+        F.lit(1).alias("_batch"), business, *values)
+    additions = assign_surrogate_keys(versions.unionByName(added), key, ["_batch", business],
+                                      after=max_key(dim, key), key_type="int")
+    return existing.unionByName(additions.drop("_batch").withColumns({
+        "ValidFrom": F.lit(day), "ValidTo": F.lit(OPEN_END), "ModifiedDate": stamp}))

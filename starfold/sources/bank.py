@@ -76,6 +76,10 @@ class BankSources:
     def account_holders(self) -> DataFrame:
         return self.table("account_holders")
 
+    @property
+    def account_holder_extracts(self) -> DataFrame:
+        return self.table("account_holder_extracts")
+
     @property
     def staff(self) -> DataFrame:
         return self.table("staff")

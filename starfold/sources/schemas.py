@@ -50,6 +50,12 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
         ("date_of_birth", DateType()), ("phone_number", StringType()),
         ("is_active", BooleanType()), ("city_id", LongType()),
     ),
+    "account_holder_extracts": _schema(
+        ("extract_date", DateType()), ("id", LongType()), ("first_name", StringType()),
+        ("last_name", StringType()), ("gender", StringType()),
+        ("national_id_number", StringType()), ("date_of_birth", DateType()),
+        ("phone_number", StringType()), ("is_active", BooleanType()), ("city_id", LongType()),
+    ),
     "staff": _schema(
         ("id", LongType()), ("first_name", StringType()), ("last_name", StringType()),
         ("national_id_number", StringType()), ("job_title", StringType()),
