@@ -43,11 +43,11 @@ def describe(text: bytes | None) -> list[float]:
     counts = Counter(words)
     lines = text.split(b"\n")
     ends = sum(1 for w in words if w[-1] < 65 and w[-1:] not in b".,;:?!)'\"" and not w[-1:].isdigit())
-    bare = sum(1 for w in counts if w.upper() == w.lower() and max(w) < 128)
+    bare = sum(k for w, k in counts.items() if w.upper() == w.lower() and max(w) < 128)
     return [float(np.log1p(n)) / 5, lengths.mean() / 10, min(lengths.std(), 20) / 5, len(counts) / n ** 0.9,
             sum(map(bytes.__eq__, words, words[1:])) / n, max(counts.values()) / n,
             codes[65:91].sum() / max(letters, 1), codes[48:58].sum() / len(text), marks / n,
-            len(_DOUBLED.findall(text)) / n, (marks - common) / n, sum(counts[w] for w in counts if w.upper() == w.lower() and max(w) < 128) / n if bare else 0.0,
+            len(_DOUBLED.findall(text)) / n, (marks - common) / n, bare / n,
             ends / n, len(lines) / n, 1 - len(set(lines)) / len(lines), stops / n]
 
 
