@@ -1,10 +1,13 @@
-"""Near-duplicate vectors by the order of their nearest pivots.
+"""Near-duplicate vectors by their nearest pivots.
 
-Some vectors serve as pivots, the reference points. Each vector is described by its nearest pivots
-in order, and stands in the inverted list of each of them. Two near vectors have most of their
+Random directions serve as pivots, the reference points. Each vector is described by its nearest
+pivots, and stands in the inverted list of each of them. Two near vectors have most of their
 nearest pivots in common, so only pairs that share enough pivots are compared by their cosine. A pair
 that meets in several lists is judged in that of the first pivot it shares.
 
+How likely two vectors share pivots depends on their cosine alone, not on the other vectors: pivots
+taken from the table would crowd inside large groups, whose members would then each have their own.
+
 The number of pivots grows with the square root of the number of vectors, and so does the length of
 an average list: both the search for the nearest pivots and the comparison stay far below all pairs.
 """
@@ -12,6 +15,7 @@ an average list: both the search for the nearest pivots and the comparison stay
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from math import isqrt
 
 import numpy as np
@@ -25,6 +29,8 @@ from starfold.sources.store import checkpoint
 
 NEAREST = 10
 SHARED = 2
+#: Of the pairs just at the threshold, this share may miss each other.
+MISSED = 0.001
 
 
 def _units(lists: pa.Array, width: int) -> np.ndarray:
@@ -33,15 +39,47 @@ def _units(lists: pa.Array, width: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _describe(pivots: np.ndarray, nearest: int):
+@lru_cache(maxsize=4)
+def directions(width: int, n: int) -> np.ndarray:
+    """``n`` random unit vectors, the same in every process."""
+    x = np.random.default_rng(9).normal(size=(n, width))
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def nearest_pivots(units: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
+    """The numbers of the ``nearest`` pivots of each row, in no order."""
+    nearest = min(nearest, len(pivots))
+    return np.argpartition(-units @ pivots.T, nearest - 1, axis=1)[:, :nearest]
+
+
+def most_pivots(width: int, n: int, nearest: int, shared: int, threshold: float, trials: int = 5000) -> int:
+    """``n``, halved until random pairs whose cosine is ``threshold`` share enough pivots.
+
+    In few dimensions many pivots would lie between two near vectors.
+    """
+    rng = np.random.default_rng(10)
+    a, b = rng.normal(size=(2, trials, width))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-300)
+    b = threshold * a + max(0.0, 1 - threshold ** 2) ** 0.5 * b
+    while n > nearest:
+        missed = 0
+        for i in range(0, trials, 1000):
+            x, y = (nearest_pivots(v[i:i + 1000], directions(width, n), nearest) for v in (a, b))
+            missed += ((x[:, :, None] == y[:, None]).sum(axis=(1, 2)) < shared).sum()
+        if missed <= MISSED * trials:
+            break
+        n = max(nearest, n // 2)
+    return n
+
+
+def _describe(width: int, n: int, nearest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nearest_ = min(nearest, len(pivots))
         for batch in batches:
             for rows in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                far = -_units(rows.column("embedding"), pivots.shape[1]) @ pivots.T
-                some = np.argpartition(far, nearest_ - 1, axis=1)[:, :nearest_]
-                order = np.take_along_axis(some, np.argsort(np.take_along_axis(far, some, 1), axis=1, kind="stable"), 1)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(order) + 1, dtype=np.int32) * nearest_), pa.array(order.astype(np.int32).ravel()))
+                found = nearest_pivots(_units(rows.column("embedding"), width), directions(width, n), nearest)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]), pa.array(found.astype(np.int32).ravel()))
                 yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("rep", "weight", "embedding")), lists],
                                                  ["rep", "weight", "embedding", "pivots"])
     return run
@@ -90,7 +128,8 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.95, nearest: int = NE
     most others link with nothing. Equal vectors are merged first, so copies cost nothing.
 
     A pair is found if its vectors share ``shared`` of their ``nearest`` pivots. ``pivots`` sets the
-    number of reference points, by default four times the square root of the number of vectors.
+    number of reference points, by default four times the square root of the number of vectors, or
+    fewer where more than one in a thousand pairs at the threshold would be missed.
     """
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     fit = vectors.select("vec_id", "embedding").where(
@@ -101,14 +140,10 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.95, nearest: int = NE
     width = widths.width
     fit = fit.where(F.size("embedding") == width)
     classes = checkpoint(fit.groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("weight")))
-    n = pivots or 4 * isqrt(classes.count()) + 1
-    chosen = classes.orderBy(F.xxhash64(F.lit(9), "rep")).limit(n).select(F.col("embedding").cast("array<double>")).collect()
-    points = np.array([r.embedding for r in chosen])
-    points = points / np.abs(points).max(axis=1, keepdims=True)
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    n = pivots or most_pivots(width, 4 * isqrt(classes.count()) + 1, nearest, shared, threshold)
     kind = classes.schema["embedding"].dataType.simpleString()
     lists = checkpoint(classes.select("rep", "weight", "embedding").mapInArrow(
-        _describe(points, nearest), f"rep long, weight long, embedding {kind}, pivots array<int>"))
+        _describe(width, n, nearest), f"rep long, weight long, embedding {kind}, pivots array<int>"))
     posted = lists.select(F.explode("pivots").alias("pivot"), F.lit(True).alias("home"), "rep", "weight", "embedding", "pivots")
     found = checkpoint(into_cells(posted, "pivot", "rep", rows_per_cell).mapInArrow(_verify(width, shared, threshold), "a long, n long, b long"))
     degree = found.groupBy(F.col("a").alias("rep")).agg(F.sum("n").alias("n"))

@@ -235,6 +235,24 @@ def test_vectors_match_all_pairs(spark):
     assert vectors.vector_groups(df.where("vec_id >= 9000 and vec_id <> 9005")).count() == 5
 
 
+def test_links_inside_a_large_group_of_unequal_vectors_are_found(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(2400, 48))
+    x[:1200] = x[0] / np.linalg.norm(x[0]) + rng.normal(size=(1200, 48)) * 0.2 / 48 ** 0.5
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    want = (x @ x.T >= 0.95).sum(axis=1) - 1
+    got = {r.vec_id: r.n_links for r in vectors.vector_groups(rows).collect()}
+    assert want.sum() > 1_000_000 and sum(got.values()) >= 0.999 * want.sum()
+    assert all(got[i] <= n for i, n in enumerate(want))
+
+
+def test_near_vectors_share_pivots_in_any_number_of_dimensions():
+    for width in (1, 2, 3, 8, 768):
+        n = vectors.most_pivots(width, 2001, 10, 2, 0.95)
+        assert 10 <= n <= 2001 and (width < 768 or n == 2001)
+
+
 def test_quality_scores_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
