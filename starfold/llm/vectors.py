@@ -20,6 +20,7 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,35 +75,43 @@ def most_pivots(width: int, n: int, nearest: int, shared: int, threshold: float,
     return n
 
 
-def _describe(width: int, n: int, nearest: int):
+def _describe(pivots: dict[int, tuple[int, int]], nearest: int):
+    """``pivots`` has, for each length of vectors, the number of its first pivot and how many it has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                found = nearest_pivots(_units(rows.column("embedding"), width), directions(width, n), nearest)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]), pa.array(found.astype(np.int32).ravel()))
-                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("rep", "weight", "embedding")), lists],
-                                                 ["rep", "weight", "embedding", "pivots"])
+            widths = pc.list_value_length(batch.column("embedding"))
+            for width in pc.unique(widths).to_pylist():
+                own, (first, n) = batch.filter(pc.equal(widths, width)), pivots[width]
+                yield from described(own, width, first, n)
+
+    def described(batch: pa.RecordBatch, width: int, first: int, n: int) -> Iterator[pa.RecordBatch]:
+        for rows in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+            found = first + nearest_pivots(_units(rows.column("embedding"), width), directions(width, n), nearest)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]), pa.array(found.astype(np.int32).ravel()))
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("rep", "weight", "embedding")), lists],
+                                             ["rep", "weight", "embedding", "pivots"])
     return run
 
 
-def _verify(width: int, shared: int, threshold: float):
+def _verify(shared: int, threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, first in whole_groups(batches, ["pivot", "cell"]):
             ids, weights = table.column("rep").to_numpy(), table.column("weight").to_numpy()
-            vectors = _units(table.column("embedding").combine_chunks(), width)
-            pivots = np.stack(table.column("pivots").to_numpy())
+            embeddings, lists = (table.column(c).combine_chunks() for c in ("embedding", "pivots"))
             home, visits, own = (table.column(c).to_numpy() for c in ("home", "visits", "pivot"))
             out = []
             for a, b in zip(first, [*first[1:], len(ids)]):
                 at_home, there = a + np.flatnonzero(home[a:b]), a + np.flatnonzero(visits[a:b])
-                names, flat = np.unique(pivots[a:b], return_inverse=True)
+                vectors = _units(embeddings[a:b], len(embeddings[a]))  # a pivot has vectors of one length
+                nearest = len(lists[a])
+                names, flat = np.unique(lists[a:b].flatten().to_numpy(), return_inverse=True)
                 has = np.zeros((b - a, len(names)), np.float32)
-                has[np.repeat(np.arange(b - a), pivots.shape[1]), flat.ravel()] = 1
+                has[np.repeat(np.arange(b - a), nearest), flat.ravel()] = 1
                 before = has[:, names < own[a]]
                 for part in (at_home[i:i + 500] for i in range(0, len(at_home), 500)):
-                    near = has[part - a] @ has[there - a].T >= min(shared, pivots.shape[1])
+                    near = has[part - a] @ has[there - a].T >= min(shared, nearest)
                     near &= before[part - a] @ before[there - a].T == 0
-                    near &= vectors[part] @ vectors[there].T >= threshold
+                    near &= vectors[part - a] @ vectors[there - a].T >= threshold
                     near &= ids[part][:, None] != ids[there]
                     x, y = np.nonzero(near)
                     if len(x):
@@ -124,28 +133,27 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.95, nearest: int = NE
     ``vectors`` needs ``vec_id`` and ``embedding``, an array of numbers. Returns one row per input row:
     ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest vec_id
     reachable) and ``kept`` (whether that is its own). Cosines are taken in double precision. Vectors
-    that are null or zero, hold null or non-finite numbers, lack an id, or differ in length from
-    most others link with nothing. Equal vectors are merged first, so copies cost nothing.
+    that are null or zero, hold null or non-finite numbers, or lack an id link with nothing. Vectors of
+    different lengths are never linked. Equal vectors are merged first, so copies cost nothing.
 
     A pair is found if its vectors share ``shared`` of their ``nearest`` pivots. ``pivots`` sets the
-    number of reference points, by default four times the square root of the number of vectors, or
-    fewer where more than one in a thousand pairs at the threshold would be missed.
+    number of reference points for each length, by default four times the square root of the number of
+    its vectors, or fewer where more than one in a thousand pairs at the threshold would be missed.
     """
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     fit = vectors.select("vec_id", "embedding").where(
         F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0))
-    widths = fit.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if widths is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    width = widths.width
-    fit = fit.where(F.size("embedding") == width)
     classes = checkpoint(fit.groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("weight")))
-    n = pivots or most_pivots(width, 4 * isqrt(classes.count()) + 1, nearest, shared, threshold)
+    of_width, first = {}, 0
+    for width, count in classes.groupBy(F.size("embedding").alias("width")).count().orderBy("width").collect():
+        n = pivots or most_pivots(width, 4 * isqrt(count) + 1, nearest, shared, threshold)
+        of_width[width] = first, n
+        first += n
     kind = classes.schema["embedding"].dataType.simpleString()
     lists = checkpoint(classes.select("rep", "weight", "embedding").mapInArrow(
-        _describe(width, n, nearest), f"rep long, weight long, embedding {kind}, pivots array<int>"))
+        _describe(of_width, nearest), f"rep long, weight long, embedding {kind}, pivots array<int>"))
     posted = lists.select(F.explode("pivots").alias("pivot"), F.lit(True).alias("home"), "rep", "weight", "embedding", "pivots")
-    found = checkpoint(into_cells(posted, "pivot", "rep", rows_per_cell).mapInArrow(_verify(width, shared, threshold), "a long, n long, b long"))
+    found = checkpoint(into_cells(posted, "pivot", "rep", rows_per_cell).mapInArrow(_verify(shared, threshold), "a long, n long, b long"))
     degree = found.groupBy(F.col("a").alias("rep")).agg(F.sum("n").alias("n"))
     groups = connected_components(found.select("a", "b")).withColumnRenamed("node", "rep")
     named = (classes.join(degree, "rep", "left").join(groups, "rep", "left")
@@ -153,6 +161,6 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.95, nearest: int = NE
     linked = fit.join(named, "embedding").select("vec_id", "n_links", "component_id")
     rest = vectors.select("vec_id", "embedding").where(
         F.col("vec_id").isNull() | F.col("embedding").isNull() | F.coalesce(bad, F.lit(False))
-        | ~F.coalesce(F.exists("embedding", lambda x: F.coalesce(x, F.lit(0)) != 0), F.lit(False)) | (F.size("embedding") != width))
+        | ~F.coalesce(F.exists("embedding", lambda x: F.coalesce(x, F.lit(0)) != 0), F.lit(False)))
     return (linked.union(rest.select("vec_id", F.lit(0).cast("long"), "vec_id"))
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))

@@ -247,6 +247,13 @@ def test_links_inside_a_large_group_of_unequal_vectors_are_found(spark):
     assert all(got[i] <= n for i, n in enumerate(want))
 
 
+def test_vectors_of_each_length_are_linked(spark):
+    rows = [(i, [1.0, i / 100, 0.5]) for i in range(5)] + [(10, [2.0, 1.0]), (11, [4.0, 2.0]), (12, [2.0, 1.0]), (13, [-1.0, 2.0]), (14, [3.0])]
+    got = vectors.vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == (
+        {i: (4, 0) for i in range(5)} | {10: (2, 10), 11: (2, 10), 12: (2, 10), 13: (0, 13), 14: (0, 14)})
+
+
 def test_near_vectors_share_pivots_in_any_number_of_dimensions():
     for width in (1, 2, 3, 8, 768):
         n = vectors.most_pivots(width, 2001, 10, 2, 0.95)
