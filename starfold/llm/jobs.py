@@ -71,8 +71,8 @@ def token_file_contents(spark: SparkSession, source_dir: str, path: str | None =
 
 
 def document_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the three best segmentations of each document."""
-    return segmentation.best_segmentations(documents(spark, source_dir), tokenizer_path(PIECE_BPE))
+    """Find the three best segmentations of each document, with their piece ids."""
+    return segmentation.best_segmentations(documents(spark, source_dir), tokenizer_path(PIECE_BPE), with_ids=True)
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from starfold.llm import minhash, packing, quality, segmentation, sharding, simhash, substrings, token_counts, token_files, vectors
+from starfold.llm import jobs, minhash, packing, quality, segmentation, sharding, simhash, substrings, token_counts, token_files, vectors
 from starfold.llm.tokens import tokenizer_path
 
 SCHEMA = "doc_id long, text string, n_chars long, print string, repeats int, shard int"
@@ -213,6 +213,18 @@ def test_segmentations_match_enumeration(docs, texts):
     assert len(got) == len(texts) and all(r.decodes and len(r.ids) == 1 + len(r.others) for r in got)
 
 
+def test_stored_segmentations_decode_to_the_texts(docs, texts, spark, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    jobs.document_segmentations(spark, scratch).write.parquet(f"{scratch}/segmentations")
+    stored = spark.read.parquet(f"{scratch}/segmentations")
+    for r in stored.collect():
+        told = [(r.n_pieces, r.ids_crc32), *((o.n_pieces, o.ids_crc32) for o in r.others)]
+        assert told == [(len(ids), zlib.crc32(array("I", ids).tobytes())) for ids in r.ids]
+    path = tokenizer_path("piece_bpe_32k.model")
+    decoded = {r.doc_id: r.texts for r in segmentation.decode_segmentations(stored, path).collect()}
+    assert decoded.keys() == texts.keys() and all(found and set(found) == {texts[i] or ""} for i, found in decoded.items())
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(400, 32))
