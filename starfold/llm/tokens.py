@@ -11,8 +11,8 @@ from functools import lru_cache
 import regex
 from tokenizers import Tokenizer
 
-#: White space on both sides of a space: there the tokenizer's pattern looks past the space.
-_RUN = re.compile(r"\s \s")
+#: White space before a space that more white space or the end follows: the tokenizer's pattern joins them.
+_RUN = re.compile(r"\s (?:\s|\Z)")
 #: The pattern by which byte-level BPE cuts texts, and characters of which each Unicode version tells the same.
 _CUT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _PLAIN = re.compile("[\t\n\r -~\u00a1-\u024f]+")

@@ -15,11 +15,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 from xxhash import xxh64_intdigest
 
 from starfold.llm import jobs, minhash, packing, quality, segmentation, sharding, simhash, substrings, token_counts, token_files, vectors
-from starfold.llm.tokens import tokenizer_path
+from starfold.llm.tokens import TokenEncoder, tokenizer_path
 
 SCHEMA = "doc_id long, text string, n_chars long, print string, repeats int, shard int"
 
@@ -157,6 +157,17 @@ def test_token_files_round_trip(docs, texts, spark, scratch):
     assert stored.where("doc_id = 130").count() == 1
 
 
+def test_white_space_at_the_end_is_encoded_as_the_library_does(scratch):
+    letters = {c: i for i, c in enumerate(sorted(pre_tokenizers.ByteLevel.alphabet()))}
+    joined = [("\u010a", "\u0120"), ("\u0120", "\u0120")]  # a line feed and a space, two spaces
+    library = Tokenizer(models.BPE(letters | {a + b: 256 + i for i, (a, b) in enumerate(joined)}, joined))
+    library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    library.save(f"{scratch}/joins_white_space.json")
+    texts = ["x ", "x  ", "x\n ", "x\n", "a x  ", "a x\n ", " ", "  ", "a  b"]
+    want = [array("I", library.encode(t, add_special_tokens=False).ids).tobytes() for t in texts]
+    assert TokenEncoder(f"{scratch}/joins_white_space.json").encode(texts) == want
+
+
 def test_packing_places_each_id_once(docs, texts):
     path = tokenizer_path("byte_bpe_50k.json")
     pieces = packing.pack(packing.token_pieces(docs, path, 64), 64).collect()
