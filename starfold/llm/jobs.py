@@ -76,8 +76,8 @@ def document_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pack the token ids of all documents into sequences of at most 1,024."""
-    return packing.pack(packing.token_pieces(documents(spark, source_dir), tokenizer_path(BYTE_BPE)))
+    """Pack the token ids of all documents into sequences of at most 1,024, and give a checksum of each piece."""
+    return token_files.with_checksums(packing.pack(packing.token_pieces(documents(spark, source_dir), tokenizer_path(BYTE_BPE))))
 
 
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ logarithmic time. Groups of documents drawn at random are packed independently.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,27 +48,27 @@ def first_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = 0) -> DataFrame:
     """Encode whole texts, end each with ``end_id`` and cut them every ``length`` ids.
 
-    Null texts count as empty. Columns: ``doc_id``, ``start``, ``length``, ``ids_crc32`` (over the ids as
-    little-endian unsigned 32-bit integers) and ``doc_tokens``.
+    Null texts count as empty. Columns: ``doc_id``, ``start``, ``length``, ``ids`` and ``doc_tokens``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             for rows in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                row, start, size, crc, total = [], [], [], [], []
+                row, start, size, total, encoded = [], [], [], [], []
                 for i, ids in enumerate(encoder(tokenizer).encode([t or "" for t in rows.column("text").to_pylist()])):
                     ids += end
-                    for at in range(0, len(ids), 4 * length):
-                        piece = ids[at:at + 4 * length]
+                    encoded.append(ids)
+                    n = len(ids) // 4
+                    for at in range(0, n, length):
                         row.append(i)
-                        start.append(at // 4)
-                        size.append(len(piece) // 4)
-                        crc.append(zlib.crc32(piece))
-                        total.append(len(ids) // 4)
+                        start.append(at)
+                        size.append(min(length, n - at))
+                        total.append(n)
+                pieces = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *size]), pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").take(pa.array(row, pa.int32())), *(pa.array(c, pa.int64()) for c in (start, size, crc, total))],
-                    ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+                    [rows.column("doc_id").take(pa.array(row, pa.int32())), *(pa.array(c, pa.int64()) for c in (start, size)), pieces, pa.array(total, pa.int64())],
+                    ["doc_id", "start", "length", "ids", "doc_tokens"])
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start long, length long, ids array<int>, doc_tokens long")
 
 
 def pack(pieces: DataFrame, length: int = LENGTH, docs_per_group: int = 20_000, seed: int = 3) -> DataFrame:

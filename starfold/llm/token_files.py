@@ -64,12 +64,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_checksums(documents: DataFrame) -> DataFrame:
-    """Replace ``ids`` by ``ids_crc32``, over the ids as little-endian unsigned 32-bit integers."""
+    """Replace ``ids`` by ``ids_crc32``, over the ids as little-endian unsigned 32-bit integers; other columns stay."""
+    names = documents.columns
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
             values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
             crcs = [zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "start", "n_tokens")), pa.array(crcs, pa.int64())],
-                                             ["doc_id", "start", "n_tokens", "ids_crc32"])
-    return documents.select("doc_id", "start", "n_tokens", "ids").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+            yield pa.RecordBatch.from_arrays([pa.array(crcs, pa.int64()) if c == "ids" else batch.column(c) for c in names],
+                                             ["ids_crc32" if c == "ids" else c for c in names])
+
+    schema = ", ".join("ids_crc32 long" if f.name == "ids" else f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
+    return documents.mapInArrow(run, schema)

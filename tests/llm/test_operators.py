@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from starfold.llm import jobs, minhash, packing, quality, segmentation, sharding, simhash, substrings, token_counts, token_files, vectors
 from starfold.llm.tokens import TokenEncoder, tokenizer_path
 
@@ -176,7 +177,7 @@ def test_packing_places_each_id_once(docs, texts):
         ids = library.encode(text or "", add_special_tokens=False).ids + [0]
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
         assert [p.start for p in own] == list(range(0, len(ids), 64)) and sum(p.length for p in own) == len(ids)
-        assert all(zlib.crc32(array("I", ids[p.start:p.start + p.length]).tobytes()) == p.ids_crc32 for p in own)
+        assert all(ids[p.start:p.start + p.length] == p.ids for p in own)
     used = Counter()
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert p.offset == used[p.sequence_id]
@@ -184,6 +185,13 @@ def test_packing_places_each_id_once(docs, texts):
     assert max(used.values()) <= 64 and sum(used.values()) > 0.95 * 64 * len(used)
 
 
+def test_packed_sequences_have_the_checksums_of_their_ids(docs, spark, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    stored = corpus_pipeline.pack_sequences(spark, docs, scratch).collect()
+    want = {(r.doc_id, r.start, r.length, zlib.crc32(array("I", r.ids).tobytes()), r.doc_tokens, r.sequence_id, r.offset) for r in stored}
+    assert {tuple(r) for r in jobs.packed_sequences(spark, scratch).collect()} == want and len(want) == len(stored)
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     rng = random.Random(2)
     sizes = sorted((rng.randint(1, 100) for _ in range(200)), reverse=True)
