@@ -214,6 +214,19 @@ def test_token_counts_and_cuts_match_the_library(docs, texts):
         assert all(len(library.encode(text[:k])) > 20 for k in range(r.chars_in_limit + 1, min(len(text), r.chars_in_limit + 40) + 1))
 
 
+def test_stored_counts_answer_any_limit(docs, texts, spark, scratch):
+    path = tokenizer_path("piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    token_counts.count_tokens(docs, path).write.parquet(f"{scratch}/counted")
+    stored = spark.read.parquet(f"{scratch}/counted")
+    for r in stored.where("n_bytes < 300").collect():
+        text = texts[r.doc_id] or ""
+        assert np.cumsum(r.steps).tolist() == [len(library.encode(text[:k])) for k in range(1, len(text) + 1)]
+    for limit in (0, 7, 50):
+        again = {tuple(r)[:1] + tuple(r)[2:5] for r in token_counts.count_tokens(docs, path, limit).collect()}
+        assert {tuple(r) for r in token_counts.cut_to_limit(stored, limit).collect()} == again
+
+
 def test_segmentations_match_enumeration(docs, texts):
     path = tokenizer_path("piece_bpe_32k.model")
     pieces = segmentation.lattice(path)
