@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.llm import minhash, packing, quality, segmentation, sharding, simhash, substrings, token_counts, token_files, vectors
+from starfold.llm import minhash, packing, quality, secret_scan, segmentation, sharding, simhash, substrings
+from starfold.llm import token_counts, token_files, vector_codes, vectors
 from starfold.llm.tokens import tokenizer_path
 from starfold.sources.store import warehouse_base
 
@@ -88,3 +89,19 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group all embeddings by cosines of 0.95 or more."""
     return vectors.vector_groups(spark.read.parquet(f"{source_dir}/embeddings.parquet"), 0.95)
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the secrets in all documents: how many there are of each known form, and where all of them are."""
+    found = secret_scan.find_secrets(documents(spark, source_dir))
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id", *[F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind, *_ in secret_scan.FORMS],
+        F.sha2(secret_scan.as_text(known).cast("binary"), 256).alias("base_sha256"), secret_scan.as_text(F.col("secrets")).alias("spans"))
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Code all embeddings in four bytes each, and tell how far they are from their codes."""
+    coded, books = vector_codes.compress(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
