@@ -70,19 +70,22 @@ def split_by_limits(df: DataFrame, limits: list[Limit]) -> tuple[DataFrame, Data
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Key values held by several rows or with a NULL part, with ``row_count`` and ``identical``.
 
-    ``identical`` is true when all rows of the key are equal in every column. Partial
-    aggregation collapses copies before the shuffle, so a key with many copies stays cheap.
+    ``identical`` is true when all rows of the key are equal in every column: two digests of 64 bits each
+    are then the same in all of them. One grouping finds both, and partial aggregation collapses copies
+    before the shuffle, so a key with many copies stays cheap.
     """
-    others = [c for c in df.columns]
-    per_row = df.groupBy(*[F.col(c) for c in others]).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_row.groupBy(*keys).agg(
-        F.sum("_n").alias("row_count"),
-        (F.count(F.lit(1)) == 1).alias("identical"),
-    )
+    marked = [c for name in df.columns for c in (F.col(name), F.col(name).isNull())]  # NULL alone changes no digest
+    digests = [F.xxhash64(F.lit(seed), *marked) for seed in (1, 2)]
+    same = F.lit(True)
+    for i in range(len(digests)):
+        same = same & (F.col(f"_low{i}") == F.col(f"_high{i}"))
+    per_key = df.select(*keys, *[d.alias(f"_d{i}") for i, d in enumerate(digests)]).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[f(f"_d{i}").alias(f"_{name}{i}") for i in range(len(digests)) for name, f in (("low", F.min), ("high", F.max))])
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    return per_key.filter((F.col("row_count") > 1) | any_null)
+    return per_key.filter((F.col("row_count") > 1) | any_null).select(*keys, "row_count", same.alias("identical"))
 
 
 def orphan_values(child: DataFrame, column: str, parent_ids: DataFrame,
@@ -112,32 +115,22 @@ def assert_unique_columns(df: DataFrame, columns: list[str], what: str) -> None:
             raise ValueError(f"{what}: key {c} is NULL or repeated")
 
 
-def assert_unique(df: DataFrame, keys: list[str], what: str) -> None:
-    """Raise when a key is NULL or held twice."""
-    bad = duplicate_keys(df.select(*keys), keys).limit(5).collect()
-    if bad:
-        raise ValueError(f"{what}: duplicate or NULL keys, e.g. {[r.asDict() for r in bad]}")
-
-
 def assert_all_references(child: DataFrame, references: list[tuple[str, DataFrame, str]],
                           what: str) -> None:
     """Raise when a non-NULL child value has no parent row, for several references at once.
 
-    ``references`` holds ``(child_column, parent, parent_column)``; all anti-joins run in one job.
+    ``references`` holds ``(child_column, parent, parent_column)``. The child is read once: each row gives
+    one (column, value) pair for each reference, and the pairs are counted before any is looked up.
     """
-    orphans = None
+    def pair(column: str, value: Column) -> Column:
+        return F.struct(F.lit(column).alias("column"), value.cast("string").alias("value"))
+
+    held = child.select(F.explode(F.array(*[pair(c, F.col(c)) for c, _, _ in references])).alias("p")).select("p.*")
+    counts = held.filter("value is not null").groupBy("column", "value").agg(F.count(F.lit(1)).alias("row_count"))
+    parents = None
     for column, parent, parent_column in references:
-        part = orphan_values(child, column, parent, parent_column).select(
-            F.lit(column).alias("column"), F.col("value").cast("string").alias("value"))
-        orphans = part if orphans is None else orphans.unionByName(part)
-    bad = orphans.limit(5).collect() if orphans is not None else []
+        part = parent.select(pair(column, F.col(parent_column)).alias("p")).select("p.*")
+        parents = part if parents is None else parents.unionByName(part)
+    bad = counts.join(parents, ["column", "value"], "left_anti").limit(5).collect()
     if bad:
         raise ValueError(f"{what}: keys without a parent row, e.g. {[tuple(r) for r in bad]}")
-
-
-def assert_references(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
-                      what: str) -> None:
-    """Raise when a non-NULL child value has no parent row."""
-    bad = orphan_values(child, column, parent, parent_column).limit(5).collect()
-    if bad:
-        raise ValueError(f"{what}: keys without a parent row, e.g. {[r['value'] for r in bad]}")

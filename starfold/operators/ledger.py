@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.functions.compare import is_atm_name
-from starfold.functions.dates import known_by
+from starfold.functions.dates import known_by, month_start
 
 LEDGER_COLUMNS = ["id", "account_id", "transaction_date", "amount", "location_id"]
 
@@ -31,6 +31,10 @@ FLOW_COUNTS = ["InflowTransactionsQuantity", "OutflowTransactionsQuantity",
                "OutflowTransactionsQuantityATM"]
 FLOW_SUMS = ["InflowAmount", "OutflowAmount", "OutflowAmountATM"]
 
+EXACT = "decimal(38,6)"
+TOTAL_COUNTS = ["entries", "amounts", "inflow_count", "outflow_count", "atm_count"]
+TOTAL_SUMS = ["net_amount", "inflow_amount", "outflow_amount", "atm_amount"]
+
 
 def distinct_ledger(ledger: DataFrame, columns: list[str] | None = None,
                     where: Column | None = None) -> DataFrame:
@@ -126,6 +130,44 @@ def account_month_measures(ledger: DataFrame, locations: DataFrame, location_typ
     return measured.filter(F.col("DateKey").between(F.lit(first_day), F.lit(last_day)))
 
 
+def month_totals(ledger: DataFrame, locations: DataFrame, location_types: DataFrame) -> DataFrame:
+    """Exact totals per ``account_id`` and ``month`` (its first day); ``ledger`` may hold copies.
+
+    ``entries`` counts rows and ``amounts`` those with an amount. Totals of separate sets of rows add up
+    (see :func:`add_totals`), so they can be kept while rows arrive.
+    """
+    rows = distinct_ledger(ledger, LEDGER_COLUMNS)
+    flagged = flag_atm_outflows(rows, atm_locations(locations, location_types))
+    a = F.col("amount")
+    kinds = {"inflow": a > 0, "outflow": a < 0, "atm": (a < 0) & F.col("is_atm")}
+    return flagged.groupBy("account_id", month_start(F.col("transaction_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("entries"), F.count("amount").alias("amounts"), F.sum("amount").cast(EXACT).alias("net_amount"),
+        *[column for kind, which in kinds.items() for column in (
+            F.count(F.when(which, 1)).alias(f"{kind}_count"),
+            F.coalesce(F.sum(F.when(which, a)), F.lit(0)).cast(EXACT).alias(f"{kind}_amount"))])
+
+
+def add_totals(totals: DataFrame, *more: Column) -> DataFrame:
+    """Add up monthly totals of different rows, negative ones included; months left without rows vanish.
+
+    The net amount is NULL while no row has an amount. ``more`` are further aggregates to keep.
+    """
+    summed = totals.groupBy("account_id", "month").agg(
+        *[F.sum(c).cast("bigint" if c in TOTAL_COUNTS else EXACT).alias(c) for c in TOTAL_COUNTS + TOTAL_SUMS], *more)
+    return summed.filter("entries > 0").withColumn("net_amount", F.when(F.col("amounts") > 0, F.col("net_amount")))
+
+
+def measures_of_totals(totals: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """The measures of :func:`account_month_measures`, from all monthly totals of the accounts wanted."""
+    names = {"inflow": "Inflow{}", "outflow": "Outflow{}", "atm": "Outflow{}ATM"}
+    flows = [column for kind, name in names.items() for column in (
+        F.col(f"{kind}_count").cast("int").alias(name.format("TransactionsQuantity")),
+        F.col(f"{kind}_amount").cast("decimal(18,6)").alias(name.format("Amount")))]
+    monthly = totals.select(F.col("account_id").alias("AccountID"), F.last_day("month").alias("DateKey"),
+                            F.col("net_amount").alias("_net"), *flows)
+    return with_closing_balance(monthly).filter(F.col("DateKey").between(F.lit(first_day), F.lit(last_day)))
+
+
 def balances_as_of(ledger: DataFrame, as_of: dt.date) -> DataFrame:
     """Per account with a row dated on or before ``as_of``: exact balance, row count, last date.
 

@@ -33,24 +33,27 @@ MEASURE_COLUMNS = ["AccountID", "DateKey"] + MEASURES
 
 
 def account_keys(accounts: DataFrame, customer: DataFrame, currency: DataFrame,
-                 employee: DataFrame, account: DataFrame, as_of: dt.date | None = None):
+                 employee: DataFrame, account: DataFrame, as_of: dt.date | None = None,
+                 keep: list[str] | None = None):
     """Per source account: ``AccountID`` and its four surrogate keys (NULL when unresolved).
 
-    With ``as_of``, only dimension versions in force on that day are used.
+    With ``as_of``, only dimension versions in force on that day are used. ``keep`` names columns of
+    ``accounts`` to keep.
     """
     dims = [customer, currency, employee, account]
     if as_of is not None:
         dims = [in_force(d, as_of) for d in dims]
     cust, cur, emp, acc = dims
     base = accounts.select(F.col("id").alias("AccountID"), "customer_id", "currency_id",
-                           "employee_id")
+                           "employee_id", *(keep or []))
     keyed = lookup_keys(base, [
         (cust, "CustomerID", "CustomerKey", "customer_id"),
         (cur, "CurrencyID", "CurrencyKey", "currency_id"),
         (emp, "EmployeeID", "EmployeeKey", "employee_id"),
         (acc, "AccountID", "AccountKey", "AccountID"),
     ])
-    return keyed.select("AccountID", "CustomerKey", "CurrencyKey", "EmployeeKey", "AccountKey")
+    return keyed.select("AccountID", "CustomerKey", "CurrencyKey", "EmployeeKey", "AccountKey",
+                        *(keep or []))
 
 
 def number_fact_rows(ranked: DataFrame, after: int) -> DataFrame:
@@ -85,6 +88,11 @@ def build_fact(ledger: DataFrame, locations: DataFrame, location_types: DataFram
     if pairs is not None:
         measures = measures.join(pairs.select("AccountID", "DateKey"), ["AccountID", "DateKey"],
                                  "left_semi")
+    return key_measures(measures, keys, key_after)
+
+
+def key_measures(measures: DataFrame, keys: DataFrame, key_after: int = 0) -> tuple[DataFrame, DataFrame]:
+    """(fact rows, rejected rows): the measures of account-months with their keys, numbered."""
     # Inner join: ledger rows of accounts missing from ``accounts`` are ignored.
     rows = measures.join(keys, "AccountID", "inner")
     resolved = (F.col("CustomerKey").isNotNull() & F.col("CurrencyKey").isNotNull()

@@ -26,6 +26,7 @@ from starfold.operators.scd import (
     new_accounts,
     scd_source,
 )
+from starfold.operators.skew import hot_keys, join_beside_hot
 from starfold.plans.dimensions import DIMENSIONS, build_account_dimension
 from starfold.sources.bank import BankSources, open_sources
 from starfold.sources.schemas import DIM_ACCOUNT, versioned
@@ -172,30 +173,26 @@ def account_key_as_of(spark: SparkSession, source_dir: str, warehouse: str | Non
     return in_force(dim, as_date(workday)).select("AccountID", "AccountKey", "AllowedOverdraft")
 
 
-def version_as_of_date(ledger: DataFrame, dim: DataFrame) -> DataFrame:
+def version_as_of_date(ledger: DataFrame, dim: DataFrame, hot: DataFrame) -> DataFrame:
     """Each ledger row with the account version in force on its transaction date.
 
-    An equi-join on the account plus the validity range; versions of one account never overlap,
-    so at most one matches. A hot account's rows are spread by adaptive skew-join splitting, and
-    the version side holds only a few rows per account.
+    An equi-join on the account plus the validity range; versions of one account never overlap, so at
+    most one matches. The rows of ``hot`` accounts stay where they are, and their few versions are sent there.
     """
     versions = dim.select(F.col("AccountID").alias("account_id"), "AccountKey",
                           "AllowedOverdraft", "ValidFrom", "ValidTo")
-    cond = ((ledger["account_id"] == versions["account_id"])
-            & (versions["ValidFrom"] <= ledger["transaction_date"])
-            & (ledger["transaction_date"] < versions["ValidTo"]))
-    return ledger.join(versions, cond, "left").select(
-        ledger["id"], ledger["account_id"], ledger["transaction_date"],
-        versions["AccountKey"], versions["AllowedOverdraft"])
+    valid = (F.col("ValidFrom") <= F.col("transaction_date")) & (F.col("transaction_date") < F.col("ValidTo"))
+    return join_beside_hot(ledger, versions, hot, ["account_id"], valid).select(
+        "id", "account_id", "transaction_date", "AccountKey", "AllowedOverdraft")
 
 
 def ledger_version_lookup(spark: SparkSession, source_dir: str, warehouse: str | None = None,
                           now=None) -> DataFrame:
     """Every distinct ledger row with the account version in force on its transaction date."""
     dim = _replayed(spark, source_dir, warehouse, now)
-    ledger = distinct_ledger(open_sources(spark, source_dir).ledger_entries,
-                             ["id", "account_id", "transaction_date"])
-    return version_as_of_date(ledger, dim)
+    entries = open_sources(spark, source_dir).ledger_entries
+    hot = hot_keys(entries.groupBy("account_id").agg(F.count(F.lit(1)).alias("entries")), "entries")
+    return version_as_of_date(distinct_ledger(entries, ["id", "account_id", "transaction_date"]), dim, hot)
 
 
 def overdraft_change_log(spark: SparkSession, source_dir: str, warehouse: str | None = None,

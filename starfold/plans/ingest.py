@@ -53,20 +53,23 @@ def ingest_ledger(spark: SparkSession, ledger: DataFrame, known_ids: DataFrame,
     Only rows whose id is not stored yet are appended (checked against the stored months the
     batch touches), so a rerun after a stop neither loses nor repeats rows.
     """
-    cols = SOURCE_SCHEMAS["ledger_entries"].fieldNames()
+    schema = SOURCE_SCHEMAS["ledger_entries"]
+    cols = schema.fieldNames()
     rows = ledger if through is None else ledger.filter(known_by(F.col("recorded_at"), through))
     ids = known_ids.select(F.col("id").alias("account_id"), F.lit(True).alias("known")).distinct()
     rows = checkpoint(rows.dropDuplicates(["id"]).join(ids, "account_id", "left").withColumn(
         "month", month_start(F.col("transaction_date"))))
     known = rows.filter("known")
     unknown = rows.filter("known is null").withColumn("reason", F.lit("unknown_account"))
+    # What is stored is read with its declared schema, as a run that stored no row leaves no file to tell it.
     if wh.exists(CLEAN_LEDGER):
         # One value for each month touched: they prune the stored table to what can collide.
         months = [r[0] for r in known.select("month").distinct().collect()]
-        stored = spark.read.parquet(wh.path(CLEAN_LEDGER)).filter(F.col("month").isin(months))
+        stored = spark.read.schema(StructType([*schema, StructField("month", DateType())])).parquet(
+            wh.path(CLEAN_LEDGER)).filter(F.col("month").isin(months))
         known = known.join(stored.select("id"), "id", "left_anti")
     if wh.exists(LEDGER_QUARANTINE):
-        held = spark.read.parquet(wh.path(LEDGER_QUARANTINE)).select("id")
+        held = spark.read.schema(schema).parquet(wh.path(LEDGER_QUARANTINE)).select("id")
         unknown = unknown.join(held, "id", "left_anti")
     unknown.select(*cols, "reason").write.mode("append").parquet(wh.path(LEDGER_QUARANTINE))
     (known.select(*cols, "month").hint("rebalance", "month").write.mode("append")

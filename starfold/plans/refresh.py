@@ -4,12 +4,14 @@ The load-state table ``integration/last_aggregation`` holds, per fact, the date
 ledger has been summarised. A refresh for a workday W:
 
 1. reads the mark M (a missing or NULL mark is an error, never "load nothing");
-2. finds the account-months with ledger rows known at W and dated in (M, W];
-3. rebuilds each of them from the account's full history up to W, with keys of the dimension
-   versions in force on W;
-4. stages the complete touched months (surviving rows plus rebuilt rows) in the checkpoint folder
-   and rewrites only those ``DateKey`` partitions with dynamic partition overwrite;
-5. writes the new mark last, so a stop before that point is repaired by running W again.
+2. adds the ledger rows recorded since the last run to the stored monthly totals (``plans.totals``);
+3. finds the account-months with ledger rows known at W and dated in (M, W];
+4. rebuilds each of them from the account's monthly totals, with keys of the dimension versions in
+   force on W;
+5. stores the touched months as new parts of the fact, then the new mark, and publishes all of it as
+   one release, so a run that stops on the way changes nothing and is repaired by running W again.
+
+Only step 2 and 3 read the ledger, each with conditions on dates by which the scan skips older rows.
 """
 
 from __future__ import annotations
@@ -34,10 +36,12 @@ from starfold.operators.ledger import (
     account_month_measures,
     distinct_ledger,
     ledger_known_at,
+    measures_of_totals,
 )
 from starfold.operators.scd import account_snapshot, enable_versioning, latest_extract_date
-from starfold.plans.facts import FACT_TABLE, account_keys, build_fact, fact_rows_only
+from starfold.plans.facts import FACT_TABLE, account_keys, build_fact, fact_rows_only, key_measures
 from starfold.plans.history import ACCOUNT_DIM, ACCOUNT_VERSIONED, apply_extract, store_applied
+from starfold.plans.totals import store_arrivals, totals_dated_by
 from starfold.plans.warehouse import dimension_path, full_load, read_fact
 from starfold.sources.bank import BankSources, open_sources
 from starfold.sources.schemas import (
@@ -45,6 +49,7 @@ from starfold.sources.schemas import (
     DIM_CURRENCY,
     DIM_CUSTOMER,
     DIM_EMPLOYEE,
+    FACT_ACCOUNT_DETAILS,
     FACT_KEYS,
     FACT_NAME,
     LAST_AGGREGATION,
@@ -66,6 +71,11 @@ APPLIED_SCHEMA = StructType(
     + [StructField(c, LongType()) for c in ("versions_added", "months_rebuilt", "rows_deleted",
                                             "rows_inserted", "rows_rejected")])
 
+#: Account-months that a refresh couldn't load, with one part for each workday.
+WORKDAY_REJECTS = "rejects/account_details_refresh"
+REJECT_SCHEMA = StructType([StructField("AccountID", LongType()),
+                            *[f for f in FACT_ACCOUNT_DETAILS if f.name != "AccountDetailsKey"]])
+
 DEFAULT_CUTOFF = dt.date(2020, 6, 30)
 DEFAULT_WORKDAY = dt.date(2020, 8, 31)
 
@@ -118,9 +128,10 @@ def version_stored_dimensions(wh: Warehouse) -> None:
 
 def start_state(sources: BankSources, wh: Warehouse, cutoff: dt.date) -> dt.date:
     """Full load of rows known at ``cutoff``, versioned dimensions, seeded mark; returns it."""
-    result = full_load(sources, wh, cutoff, with_calendar=False)
-    version_stored_dimensions(wh)
-    seed_mark(wh, result.fact)
+    with wh.release(cutoff):
+        result = full_load(sources, wh, cutoff, with_calendar=False)
+        version_stored_dimensions(wh)
+        seed_mark(wh, result.fact)
     return read_mark(wh)
 
 
@@ -174,9 +185,9 @@ def rebuild_touched(sources: BankSources, wh: Warehouse, mark: dt.date, workday:
     dims = stored_dimensions(wh)
     keys = account_keys(snapshot, dims["customer"], dims["currency"], dims["employee"],
                         dims["account"], as_of=workday)
-    return build_fact(history_of(ledger, pairs, workday), sources.locations, sources.location_types, keys,
-                      calendar_start, calendar_years, through=workday, pairs=pairs,
-                      key_after=key_after)
+    accounts = pairs.select(F.col("AccountID").alias("account_id")).distinct()
+    measures = measures_of_totals(totals_dated_by(sources, wh, workday, accounts), first_day, last_day)
+    return key_measures(measures.join(pairs, ["AccountID", "DateKey"], "left_semi"), keys, key_after)
 
 
 class RefreshRun(NamedTuple):
@@ -196,38 +207,43 @@ def refresh_fact(sources: BankSources, wh: Warehouse, workday: dt.date,
     Existing rows are replaced when a rebuilt row has the same five keys, or, with
     ``by_business_key``, the same AccountID and DateKey.
     """
-    mark = read_mark(wh)
-    existing = read_fact(wh)
-    after = max_key(existing, "AccountDetailsKey")
-    rebuilt, rejects = rebuild_touched(sources, wh, mark, workday, after)
-    # The touched months number at most the months of the calendar, so broadcasting them is safe.
-    months = rebuilt.select("DateKey").distinct()
-    in_months = existing.join(F.broadcast(months), "DateKey", "left_semi")
-    if by_business_key:
-        owners = wh.read(ACCOUNT_DIM, ACCOUNT_VERSIONED).select("AccountKey", "AccountID")
-        survivors = (in_months.join(owners, "AccountKey", "left")
-                     .join(rebuilt.select("AccountID", "DateKey"), ["AccountID", "DateKey"],
-                           "left_anti"))
-    else:
-        survivors = in_months.join(rebuilt.select(*FACT_KEYS), FACT_KEYS, "left_anti")
-    staged = checkpoint(fact_rows_only(survivors).unionByName(fact_rows_only(rebuilt)))
-    inserted = rebuilt.count()
-    rejected = wh.publish(rejects, "rejects/account_details_refresh").count()
-    deleted = in_months.count() + inserted - staged.count()
-    wh.replace_partitions(staged, FACT_TABLE, "DateKey")
-    write_mark(wh, workday)
+    with wh.release(workday):
+        mark = read_mark(wh)
+        store_arrivals(sources, wh, workday)
+        existing = read_fact(wh)
+        after = max_key(existing, "AccountDetailsKey")
+        rebuilt, rejects = rebuild_touched(sources, wh, mark, workday, after)
+        rebuilt = checkpoint(rebuilt)
+        # The touched months number at most the months of the calendar, so broadcasting them is safe.
+        months = rebuilt.select("DateKey").distinct()
+        in_months = existing.join(F.broadcast(months), "DateKey", "left_semi")
+        if by_business_key:
+            owners = wh.read(ACCOUNT_DIM, ACCOUNT_VERSIONED).select("AccountKey", "AccountID")
+            survivors = (in_months.join(owners, "AccountKey", "left")
+                         .join(rebuilt.select("AccountID", "DateKey"), ["AccountID", "DateKey"],
+                               "left_anti"))
+        else:
+            survivors = in_months.join(rebuilt.select(*FACT_KEYS), FACT_KEYS, "left_anti")
+        staged = checkpoint(fact_rows_only(survivors).unionByName(fact_rows_only(rebuilt)))
+        inserted = rebuilt.count()
+        rejected = wh.publish(rejects.select(*REJECT_SCHEMA.fieldNames()), WORKDAY_REJECTS, str(workday)).count()
+        deleted = in_months.count() + inserted - staged.count()
+        if inserted:
+            wh.replace_partitions(staged, FACT_TABLE, "DateKey")
+        write_mark(wh, workday)
     return RefreshRun(mark, inserted + rejected, deleted, inserted, rejected)
 
 
 def daily_refresh(sources: BankSources, wh: Warehouse, workday: dt.date, now: dt.datetime,
                   by_business_key: bool = False) -> None:
     """Apply the day's account extract, refresh the fact and record the workday as applied."""
-    dim = wh.read(ACCOUNT_DIM, ACCOUNT_VERSIONED)
-    nxt, set_aside = apply_extract(sources, dim, workday, now)
-    added = store_applied(wh, nxt, set_aside).count() - dim.count()
-    run = refresh_fact(sources, wh, workday, by_business_key)
-    extract = latest_extract_date(sources.account_extracts, workday)
-    record_workday(wh, (workday, extract, run.mark_before, added, *run[1:]))
+    with wh.release(workday):
+        dim = wh.read(ACCOUNT_DIM, ACCOUNT_VERSIONED)
+        nxt, set_aside = apply_extract(sources, dim, workday, now)
+        added = store_applied(wh, nxt, set_aside).count() - dim.count()
+        run = refresh_fact(sources, wh, workday, by_business_key)
+        extract = latest_extract_date(sources.account_extracts, workday)
+        record_workday(wh, (workday, extract, run.mark_before, added, *run[1:]))
 
 
 def applied_workdays(wh: Warehouse) -> list[tuple]:
@@ -345,11 +361,13 @@ def catch_up(sources: BankSources, wh: Warehouse, cutoff: dt.date, workdays: lis
 def refresh_catch_up(spark: SparkSession, source_dir: str, warehouse: str | None = None,
                      cutoff=DEFAULT_CUTOFF, workdays=None, now=None) -> DataFrame:
     """Bring a stale warehouse up to date, one missed workday at a time (resumable)."""
-    _, wh = _caught_up(spark, source_dir, warehouse, cutoff, workdays, now)
+    _, wh = caught_up(spark, source_dir, warehouse, cutoff, workdays, now)
     return read_fact(wh)
 
 
-def _caught_up(spark, source_dir, warehouse, cutoff, workdays, now, job="refresh_catch_up"):
+def caught_up(spark: SparkSession, source_dir: str, warehouse: str | None, cutoff, workdays, now,
+              job: str = "refresh_catch_up") -> tuple[BankSources, Warehouse]:
+    """The sources, and the warehouse after all ``workdays`` (by default six month ends) are applied."""
     days = [as_date(d) for d in (workdays or DEFAULT_CATCH_UP)]
     sources, wh = _setup(spark, source_dir, warehouse, job, cutoff=cutoff, workdays=days, now=now)
     catch_up(sources, wh, as_date(cutoff), days, _now(now, max(days)))
@@ -359,7 +377,7 @@ def _caught_up(spark, source_dir, warehouse, cutoff, workdays, now, job="refresh
 def applied_workday_log(spark: SparkSession, source_dir: str, warehouse: str | None = None,
                         cutoff=DEFAULT_CUTOFF, workdays=None, now=None) -> DataFrame:
     """Catch up as ``refresh_catch_up`` does; return what each workday's run found and changed."""
-    _, wh = _caught_up(spark, source_dir, warehouse, cutoff, workdays, now, "applied_workday_log")
+    _, wh = caught_up(spark, source_dir, warehouse, cutoff, workdays, now, "applied_workday_log")
     return wh.read(APPLIED_TABLE, APPLIED_SCHEMA)
 
 
@@ -381,7 +399,7 @@ def incremental_full_consistency(spark: SparkSession, source_dir: str,
                                  warehouse: str | None = None, cutoff=DEFAULT_CUTOFF,
                                  workdays=None, now=None) -> DataFrame:
     """Account-months where the incrementally refreshed fact and a full load at W disagree."""
-    sources, wh = _caught_up(spark, source_dir, warehouse, cutoff, workdays, now,
+    sources, wh = caught_up(spark, source_dir, warehouse, cutoff, workdays, now,
                              "incremental_full_consistency")
     last = max(as_date(d) for d in (workdays or DEFAULT_CATCH_UP))
     owners = wh.read(ACCOUNT_DIM, ACCOUNT_VERSIONED).select("AccountKey", "AccountID")

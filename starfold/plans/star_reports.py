@@ -125,11 +125,9 @@ def employee_portfolio_month(spark: SparkSession, source_dir: str,
         "EmployeeKey", "DateKey", "JobTitle", "active_accounts", "transactions", "moved_amount")
 
 
-def fact_control_totals(spark: SparkSession, source_dir: str,
-                        warehouse: str | None = None) -> DataFrame:
-    """Monthly control totals of the fact, for reconciliation."""
-    _, fact = _fact(spark, source_dir, warehouse)
-    return fact.groupBy("DateKey").agg(
+def control_totals(fact: DataFrame, *by: str) -> DataFrame:
+    """Number of fact rows and totals of all measures."""
+    return fact.groupBy(*by).agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.sum("InflowTransactionsQuantity").cast("bigint").alias("inflow_count"),
         F.sum("InflowAmount").cast(EXACT).alias("inflow_amount"),
@@ -140,6 +138,13 @@ def fact_control_totals(spark: SparkSession, source_dir: str,
         F.sum("CurrentBalance").cast(MONEY_TOTAL).alias("balance_total"))
 
 
+def fact_control_totals(spark: SparkSession, source_dir: str,
+                        warehouse: str | None = None) -> DataFrame:
+    """Monthly control totals of the fact, for reconciliation."""
+    _, fact = _fact(spark, source_dir, warehouse)
+    return control_totals(fact, "DateKey")
+
+
 def region_month_flows(spark: SparkSession, source_dir: str,
                        warehouse: str | None = None) -> DataFrame:
     """Monthly flows by the customer's region and the currency code."""

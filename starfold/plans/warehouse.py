@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starfold.functions.dates import CALENDAR_START, CALENDAR_YEARS, as_date
-from starfold.operators.calendar import build_calendar
+from starfold.operators.calendar import build_calendar, whole_month_bounds
 from starfold.operators.checks import assert_all_references, assert_unique_columns
-from starfold.operators.ledger import ledger_known_at
+from starfold.operators.ledger import add_totals, measures_of_totals
 from starfold.plans.dimensions import DIMENSIONS
-from starfold.plans.facts import FACT_TABLE, account_keys, build_fact, fact_rows_only
+from starfold.plans.facts import FACT_TABLE, account_keys, build_fact, fact_rows_only, key_measures
+from starfold.plans.totals import TOTALS, store_arrivals, totals_known_at
 from starfold.sources.bank import BankSources, open_sources
 from starfold.sources.schemas import (
     DIM_ACCOUNT,
@@ -26,7 +27,7 @@ from starfold.sources.schemas import (
     DIM_EMPLOYEE,
     FACT_ACCOUNT_DETAILS,
 )
-from starfold.sources.store import Warehouse, checkpoint, default_root
+from starfold.sources.store import Warehouse, default_root
 
 DIMENSION_KEYS = {
     "customer": ("CustomerKey", "CustomerID", DIM_CUSTOMER),
@@ -56,9 +57,9 @@ def read_fact(wh: Warehouse) -> DataFrame:
 
 
 def store_fact(wh: Warehouse, fact: DataFrame, rejects: DataFrame) -> tuple[DataFrame, int]:
-    """Overwrite the fact table (stored by DateKey) and its rejects; return the stored fact."""
+    """Replace the fact table (stored by DateKey) and its rejects; return the stored fact."""
     stored_rejects = wh.publish(rejects, "rejects/account_details")
-    wh.overwrite_partitioned(fact_rows_only(fact), FACT_TABLE, "DateKey")
+    wh.replace_partitions(fact_rows_only(fact), FACT_TABLE, "DateKey", whole=True)
     return read_fact(wh), stored_rejects.count()
 
 
@@ -77,36 +78,38 @@ def check_star(dims: dict[str, DataFrame], fact: DataFrame, calendar: DataFrame
 def full_load(sources: BankSources, wh: Warehouse, cutoff: dt.date | None = None,
               calendar_start: dt.date = CALENDAR_START, calendar_years: int = CALENDAR_YEARS,
               with_calendar: bool = True) -> LoadResult:
-    """Load dimensions, calendar and fact into ``wh``; a failed check leaves ``wh`` as it was.
+    """Load dimensions, calendar and fact into ``wh`` as one release.
 
-    With ``cutoff``, only ledger rows recorded by the end of that day (UTC) are loaded, which is
-    the state of the warehouse after a load on that day.
+    The tables are stored first and then checked as stored. Readers see them only once all checks have
+    passed; a run that fails or stops leaves ``wh`` as it was. With ``cutoff``, only ledger rows recorded by
+    the end of that day (UTC) are loaded, which is the state of the warehouse after a load on that day.
+    Their monthly totals are then stored as well, for the refreshes to build on.
     """
-    dims, summary = {}, []
-    set_aside = {}
-    for name, (schema, build) in DIMENSIONS.items():
-        dim, set_aside[name] = build(sources)
-        dims[name] = checkpoint(dim.select(*schema.fieldNames()))
-    calendar = (checkpoint(build_calendar(sources.spark, calendar_start, calendar_years))
-                if with_calendar else None)
-    keys = account_keys(sources.accounts, dims["customer"], dims["currency"],
-                        dims["employee"], dims["account"])
-    fact, rejects = build_fact(ledger_known_at(sources.ledger_entries, cutoff),
-                               sources.locations, sources.location_types, keys,
-                               calendar_start, calendar_years)
-    check_star(dims, fact, calendar)  # before anything is stored
-    for name in dims:
-        summary.append((name, None, wh.publish(set_aside[name], f"rejects/{name}").count()))
-        dims[name] = wh.publish(dims[name], dimension_path(name))
-    if calendar is not None:
-        calendar = wh.publish(calendar, dimension_path("date"))
-    stored_fact, fact_rejected = store_fact(wh, fact, rejects)
-    counts = {name: dims[name].count() for name in dims}
-    rows = [(name, counts[name], rejected) for name, _, rejected in summary]
-    if calendar is not None:
-        rows.append(("date", calendar.count(), 0))
-    rows.append(("account_details", stored_fact.count(), fact_rejected))
-    return LoadResult(dims, stored_fact, rows)
+    dims, rows = {}, []
+    with wh.release(cutoff):
+        for name, (schema, build) in DIMENSIONS.items():
+            dim, set_aside = build(sources)
+            rejected = wh.publish(set_aside, f"rejects/{name}").count()
+            dims[name] = wh.publish(dim.select(*schema.fieldNames()), dimension_path(name))
+            rows.append((name, dims[name].count(), rejected))
+        calendar = None
+        if with_calendar:
+            calendar = wh.publish(build_calendar(sources.spark, calendar_start, calendar_years), dimension_path("date"))
+            rows.append(("date", calendar.count(), 0))
+        keys = account_keys(sources.accounts, dims["customer"], dims["currency"],
+                            dims["employee"], dims["account"])
+        if cutoff is None:
+            fact, rejects = build_fact(sources.ledger_entries, sources.locations, sources.location_types, keys,
+                                       calendar_start, calendar_years)
+        else:
+            wh.drop_parts(TOTALS, wh.parts(TOTALS))
+            store_arrivals(sources, wh, cutoff)
+            fact, rejects = key_measures(measures_of_totals(
+                add_totals(totals_known_at(sources, wh, cutoff)), *whole_month_bounds(calendar_start, calendar_years)), keys)
+        fact, rejected = store_fact(wh, fact, rejects)
+        check_star(dims, fact, calendar)
+        rows.append(("account_details", fact.count(), rejected))
+    return LoadResult(dims, fact, rows)
 
 
 def warehouse_full_load(spark: SparkSession, source_dir: str, warehouse: str | None = None,

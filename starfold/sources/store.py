@@ -1,21 +1,29 @@
 """Where the warehouse keeps its tables.
 
-Plain Parquet has no transactions, so tables that must change as a whole (dimensions, rejects,
-the load-state table) are written as numbered versions: each write goes to a new
-``version=<n>`` folder and readers take the highest version whose ``_SUCCESS`` marker exists. A
-failed write therefore never replaces the state readers see. The fact table is partitioned by
-``DateKey`` and changed with dynamic partition overwrite, so a refresh rewrites only the months
-it touched.
+Plain Parquet has no transactions, so each write goes to a new folder and readers take the highest
+``version=<n>`` whose ``_SUCCESS`` marker exists. A failed write therefore never replaces what readers see.
+
+Tables that belong together are published together, as a release. What is stored within
+:meth:`Warehouse.release` goes to ``staged=<n>`` folders, which nobody reads yet. The release is one small
+table that names the valid folder of every table, or of each part of a table such as a month of the
+fact. It is written last, so readers change from one complete state to the next.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 WAREHOUSE_CONF = "starfold.warehouse.root"
+RELEASES = "releases"
+RELEASE_SCHEMA = StructType([StructField("release_date", DateType()), StructField("table_name", StringType()),
+                             StructField("part", StringType()), StructField("folder", StringType())])
 
 
 def warehouse_base(spark: SparkSession) -> str:
@@ -102,6 +110,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = _Files(spark)
+        self._changes: dict | None = None  # (table, part) -> folder, stored since the release was begun
+        self._known: tuple[int, dict] = (0, {})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -109,69 +119,139 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self._files.exists(self.path(name))
 
-    # Versioned tables --------------------------------------------------------------------
+    # Releases ------------------------------------------------------------------------------
 
-    def _versions(self, name: str) -> list[int]:
-        out = []
-        for child in self._files.children(self.path(name)):
-            if child.startswith("version="):
-                try:
-                    out.append(int(child.split("=", 1)[1]))
-                except ValueError:
-                    continue
-        return sorted(out)
+    @contextmanager
+    def release(self, release_date: dt.date | None = None) -> Iterator[None]:
+        """Publish all that is stored in this block at once, when the block has ended without an error.
 
-    def _committed(self, name: str) -> list[int]:
-        return [v for v in self._versions(name)
-                if self._files.exists(f"{self.path(name)}/version={v:08d}/_SUCCESS")]
+        Reads in the block see what it has stored. A release within another one is part of it.
+        """
+        if self._changes is not None:
+            yield
+            return
+        self._changes = {}
+        try:
+            yield
+            tables = {k: f for k, f in {**self._released(), **self._changes}.items() if f is not None}
+        finally:
+            changes, self._changes = self._changes, None
+        if changes:  # one row for each table and month
+            rows = [(release_date, *key, folder) for key, folder in tables.items()]
+            self._write(self.spark.createDataFrame(rows, RELEASE_SCHEMA).coalesce(1), RELEASES)
+
+    def releases(self) -> DataFrame:
+        """All releases: ``release`` (their number) and the folder of each table or part in them."""
+        schema = "release_date date, table_name string, part string, folder string, version int"
+        return self.spark.read.schema(schema).parquet(self.path(RELEASES)).withColumnRenamed("version", "release")
+
+    def _released(self) -> dict:
+        number = self._latest(RELEASES)
+        if number != self._known[0]:
+            rows = self.spark.read.schema(RELEASE_SCHEMA).parquet(f"{self.path(RELEASES)}/version={number:08d}").collect()
+            self._known = number, {(r["table_name"], r["part"]): r["folder"] for r in rows}
+        return self._known[1]
+
+    def _folders(self, name: str) -> dict[str | None, str]:
+        """The valid folder of each part of a released table; the part of an undivided table is None."""
+        valid = {**self._released(), **(self._changes or {})}
+        return {part: folder for (table, part), folder in valid.items() if table == name and folder is not None}
+
+    # Versions ------------------------------------------------------------------------------
+
+    def _next(self, name: str) -> int:
+        found = [re.fullmatch(r"(?:version|staged)=(\d+)", child) for child in self._files.children(self.path(name))]
+        return 1 + max((int(m[1]) for m in found if m), default=0)
+
+    def _latest(self, name: str) -> int:
+        """The highest complete version, 0 without one."""
+        found = [re.fullmatch(r"version=(\d+)", child) for child in self._files.children(self.path(name))]
+        return next((n for n in sorted((int(m[1]) for m in found if m), reverse=True)
+                     if self._files.exists(f"{self.path(name)}/version={n:08d}/_SUCCESS")), 0)
+
+    def _write(self, df: DataFrame, name: str) -> str:
+        folder = f"version={self._next(name):08d}"
+        df.write.mode("errorifexists").parquet(f"{self.path(name)}/{folder}")
+        return folder
 
     def has(self, name: str) -> bool:
-        return bool(self._committed(name))
+        return bool(self._folders(name) or self._latest(name))
 
-    def publish(self, df: DataFrame, name: str) -> DataFrame:
-        """Store ``df`` as the next version of ``name`` and return the stored table."""
-        versions = self._versions(name)
-        nxt = (versions[-1] + 1) if versions else 1
-        target = f"{self.path(name)}/version={nxt:08d}"
-        df.write.mode("errorifexists").parquet(target)
-        return self.spark.read.schema(df.schema).parquet(target)
+    def publish(self, df: DataFrame, name: str, part: str | None = None) -> DataFrame:
+        """Store ``df`` as the next version of ``name``, or of one ``part`` of it, and return the stored rows.
+
+        Parts, and tables that a release holds, change with a release: the one begun, or one of their own.
+        """
+        if self._changes is None and part is None and not self._folders(name):
+            folder = self._write(df, name)
+        else:
+            with self.release():
+                folder = f"staged={self._next(name):08d}"
+                df.write.mode("errorifexists").parquet(f"{self.path(name)}/{folder}")
+                self._changes[name, part] = folder
+        return self.spark.read.schema(df.schema).parquet(f"{self.path(name)}/{folder}")
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The latest committed version of ``name``."""
-        committed = self._committed(name)
-        if not committed:
-            raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
+        """The valid state of an undivided table."""
+        folder = self._folders(name).get(None)
+        if folder is None:
+            version = self._latest(name)
+            if not version:
+                raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
+            folder = f"version={version:08d}"
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(f"{self.path(name)}/version={committed[-1]:08d}")
+        return reader.parquet(f"{self.path(name)}/{folder}")
 
-    # Partitioned tables -------------------------------------------------------------------
+    # Tables in parts -------------------------------------------------------------------------
+
+    def parts(self, name: str) -> list[str]:
+        return sorted(p for p in self._folders(name) if p is not None)
+
+    def read_parts(self, name: str, schema: StructType, parts: list[str] | None = None) -> DataFrame:
+        """The rows of all ``parts`` of a table, by default of every one."""
+        folders = self._folders(name)
+        paths = [f"{self.path(name)}/{folders[p]}" for p in (self.parts(name) if parts is None else parts)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def drop_parts(self, name: str, parts: list[str]) -> None:
+        """Leave ``parts`` out of the next release; earlier releases keep them."""
+        with self.release():
+            self._changes |= {(name, p): None for p in parts}
 
     def overwrite_partitioned(self, df: DataFrame, name: str, partition_col: str) -> int:
         """Store a new version of the whole table, laid out by ``partition_col``; return its number.
 
-        Readers keep the last version until this one is complete.
         Rows are rebalanced on the partition column so each folder gets a few well-sized files;
         adaptive execution splits months that are too large for one task.
         """
-        version = max(self._versions(name), default=0) + 1
+        version = self._next(name)
         (df.hint("rebalance", partition_col).write.mode("errorifexists")
          .partitionBy(partition_col).parquet(f"{self.path(name)}/version={version:08d}"))
         return version
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_col: str) -> None:
-        """Replace only the partitions present in ``df``; others stay as they are."""
-        (df.hint("rebalance", partition_col).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(self._current(name)))
+    def replace_partitions(self, df: DataFrame, name: str, partition_col: str, whole: bool = False) -> None:
+        """Store the partitions present in ``df`` as new parts of the table; others stay as they are.
 
-    def _current(self, name: str) -> str:
-        committed = self._committed(name)
-        if not committed:
-            raise FileNotFoundError(f"table {name} has no complete version under {self.root}")
-        return f"{self.path(name)}/version={committed[-1]:08d}"
+        With ``whole``, the others are left out, so ``df`` is the new table.
+        """
+        with self.release():
+            folder = f"staged={self._next(name):08d}"
+            (df.hint("rebalance", partition_col).write.mode("errorifexists")
+             .partitionBy(partition_col).parquet(f"{self.path(name)}/{folder}"))
+            found = [c for c in self._files.children(f"{self.path(name)}/{folder}") if c.startswith(f"{partition_col}=")]
+            if whole:
+                self._changes |= {(name, p): None for p in self.parts(name)}
+            self._changes |= {(name, c.split("=", 1)[1]): f"{folder}/{c}" for c in found}
+            self._changes[name, None] = folder  # an empty table has no parts
 
     def read_partitioned(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._current(name)).select(
-            *schema.fieldNames())
+        """The valid partitions of a table stored with :meth:`replace_partitions`."""
+        folders = self._folders(name)
+        if not folders:
+            raise FileNotFoundError(f"table {name} is in no release under {self.root}")
+        paths = [f"{self.path(name)}/{folders[p]}" for p in self.parts(name)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths).select(*schema.fieldNames())

@@ -54,3 +54,15 @@ def test_snapshots_replace_those_of_their_day(spark, bank):
     write(spark, bank, "accounts", [account(None, "D", "1")])
     assert run()["accounts"] == (1, 0, 1)
     assert Warehouse(spark, f"{bank}/wh").read(ingest.snapshot_path("accounts", DAY("2019-05-01"))).count() == 0
+
+
+def test_ledger_ingest_restarts_after_a_run_without_rows(spark, bank):
+    run = lambda **options: ids(ingest.ledger_file_ingest(spark, bank, f"{bank}/wh", **options))
+    assert run(through="2018-12-31") == []
+    assert run() == [i for i in range(1, 13) if i != 9]
+    # A stop in the first write leaves a folder without files.
+    spark.createDataFrame([], "id long").write.parquet(f"{bank}/stopped/{ingest.CLEAN_LEDGER}")
+    ledger = spark.read.parquet(f"{bank}/ledger_entries.parquet")
+    for known in ([(5000,)], [(1,), (2,)]):  # a first batch without known accounts, then one with them
+        stored = ingest.ingest_ledger(spark, ledger, spark.createDataFrame(known, "id long"), Warehouse(spark, f"{bank}/stopped"))
+    assert ids(stored) == [i for i in range(1, 13) if i != 9]

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from starfold.plans import analytics, customers, ledger_reports, reconciliation, star_reports, warehouse
+from starfold.plans import analytics, customers, ledger_reports, reconciliation, star_reports, totals, warehouse
 from tests.oracle import assert_same
 
 PLANS = os.path.dirname(warehouse.__file__)
@@ -34,6 +34,7 @@ QUERIES = {
     "dormant_accounts": ledger_reports.dormant_accounts,
     "holder_age_band_balances": star_reports.holder_age_band_balances,
     "primary_key_check": ledger_reports.primary_key_check,
+    "account_month_net_store": totals.account_month_net_store,
     "region_deposit_migration": customers.region_deposit_migration,
     "reported_balance_restatements": reconciliation.reported_balance_restatements,
 }
