@@ -9,7 +9,7 @@ import os
 import random
 import zlib
 from array import array
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -188,8 +188,15 @@ def test_packing_places_each_id_once(docs, texts):
 def test_packed_sequences_have_the_checksums_of_their_ids(docs, spark, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     stored = corpus_pipeline.pack_sequences(spark, docs, scratch).collect()
-    want = {(r.doc_id, r.start, r.length, zlib.crc32(array("I", r.ids).tobytes()), r.doc_tokens, r.sequence_id, r.offset) for r in stored}
-    assert {tuple(r) for r in jobs.packed_sequences(spark, scratch).collect()} == want and len(want) == len(stored)
+    want = [(r.doc_id, r.start, r.length, zlib.crc32(array("I", r.ids).tobytes()), r.doc_tokens, r.sequence_id, r.offset) for r in stored]
+
+    def sequences(rows):  # numbers only tell sequences apart
+        found = defaultdict(set)
+        for *piece, sequence, offset in rows:
+            found[sequence].add((*piece, offset))
+        return Counter(map(frozenset, found.values()))
+    got = [tuple(r) for r in jobs.packed_sequences(spark, scratch).collect()]
+    assert sequences(got) == sequences(want) and len(got) == len(want) == len(set(want))
 
 
 def test_first_fit_takes_the_first_bin_with_room():
@@ -201,7 +208,29 @@ def test_first_fit_takes_the_first_bin_with_room():
         bins += [0] * (at == len(bins))
         want.append((at, bins[at]))
         bins[at] += n
-    assert list(zip(*packing.first_fit(sizes, 100))) == want
+    placed = packing.Bins(100)
+    assert [placed.place(n) for n in sizes] == want
+
+
+def test_packing_of_long_texts_and_odd_rows(spark):
+    path = tokenizer_path("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    texts = {1: "very long words here. " * 200_000, 2: None, 3: "", 4: "  \n  x  ", 5: "same", 6: "same"}
+    docs = spark.createDataFrame([*texts.items(), (None, "same"), (5, "same")], "doc_id long, text string")
+    pieces = packing.token_pieces(docs, path).withColumns({"group": F.lit("g"), "offset": F.lit("o"), "piece": F.lit(None).cast("int"), "a.b": F.lit(1)})
+    placed = packing.pack(pieces)
+    rows = placed.collect()
+    assert placed.columns == [c for c in pieces.columns if c != "offset"] + ["sequence_id", "offset"] and {r.group for r in rows} == {"g"}
+    for i, text in texts.items():
+        own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
+        ids = library.encode(text or "", add_special_tokens=False).ids + [0]
+        assert [t for r in own for t in r.ids] == ids * (2 if i == 5 else 1)
+    used = Counter()
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == used[r.sequence_id]
+        used[r.sequence_id] += r.length
+    assert len(used) == len([r for r in rows if r.length == 1024]) + 1 and max(used.values()) == 1024
+    assert packing.pack(pieces.where("false")).count() == 0
 
 
 def test_token_counts_and_cuts_match_the_library(docs, texts):
