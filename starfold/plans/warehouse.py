@@ -59,7 +59,7 @@ def read_fact(wh: Warehouse) -> DataFrame:
 def store_fact(wh: Warehouse, fact: DataFrame, rejects: DataFrame) -> tuple[DataFrame, int]:
     """Replace the fact table (stored by DateKey) and its rejects; return the stored fact."""
     stored_rejects = wh.publish(rejects, "rejects/account_details")
-    wh.replace_partitions(fact_rows_only(fact), FACT_TABLE, "DateKey", whole=True)
+    wh.replace_table(fact_rows_only(fact), FACT_TABLE, "DateKey")
     return read_fact(wh), stored_rejects.count()
 
 

@@ -231,20 +231,23 @@ class Warehouse:
          .partitionBy(partition_col).parquet(f"{self.path(name)}/version={version:08d}"))
         return version
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_col: str, whole: bool = False) -> None:
-        """Store the partitions present in ``df`` as new parts of the table; others stay as they are.
+    def replace_partitions(self, df: DataFrame, name: str, partition_col: str) -> None:
+        """Store the partitions present in ``df`` as new parts of the table; others stay as they are."""
+        with self.release():
+            self._changes |= self._store_partitions(df, name, partition_col)
 
-        With ``whole``, the others are left out, so ``df`` is the new table.
-        """
+    def replace_table(self, df: DataFrame, name: str, partition_col: str) -> None:
+        """Store ``df`` as the whole table, laid out by ``partition_col``; all earlier parts are left out."""
         with self.release():
-            folder = f"staged={self._next(name):08d}"
-            (df.hint("rebalance", partition_col).write.mode("errorifexists")
-             .partitionBy(partition_col).parquet(f"{self.path(name)}/{folder}"))
-            found = [c for c in self._files.children(f"{self.path(name)}/{folder}") if c.startswith(f"{partition_col}=")]
-            if whole:
-                self._changes |= {(name, p): None for p in self.parts(name)}
-            self._changes |= {(name, c.split("=", 1)[1]): f"{folder}/{c}" for c in found}
-            self._changes[name, None] = folder  # an empty table has no parts
+            self._changes |= {(name, p): None for p in self.parts(name)} | self._store_partitions(df, name, partition_col)
+
+    def _store_partitions(self, df: DataFrame, name: str, partition_col: str) -> dict:
+        """The folder of each partition stored, and one of the table itself: an empty table has no parts."""
+        folder = f"staged={self._next(name):08d}"
+        (df.hint("rebalance", partition_col).write.mode("errorifexists")
+         .partitionBy(partition_col).parquet(f"{self.path(name)}/{folder}"))
+        found = [c for c in self._files.children(f"{self.path(name)}/{folder}") if c.startswith(f"{partition_col}=")]
+        return {(name, None): folder} | {(name, c.split("=", 1)[1]): f"{folder}/{c}" for c in found}
 
     def read_partitioned(self, name: str, schema: StructType) -> DataFrame:
         """The valid partitions of a table stored with :meth:`replace_partitions`."""
