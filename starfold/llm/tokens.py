@@ -11,8 +11,13 @@ from functools import lru_cache
 import regex
 from tokenizers import Tokenizer
 
-#: White space before a space that more white space or the end follows: the tokenizer's pattern joins them.
-_RUN = re.compile(r"\s (?:\s|\Z)")
+#: White space that the tokenizer's pattern keeps apart from the next word: all of a run but its last
+#: character, or all of it at the end of a text.
+_SPACE = "[\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_APART = re.compile(f"({_SPACE}+(?={_SPACE}[^\\s])|{_SPACE}+\\Z)")
+_RUN = re.compile(r" (?:\s|\Z)")
+#: Marks that form one token of the pattern when they follow a word.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: The pattern by which byte-level BPE cuts texts, and characters of which each Unicode version tells the same.
 _CUT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _PLAIN = re.compile("[\t\n\r -~\u00a1-\u024f]+")
@@ -37,13 +42,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class TokenEncoder:
     """Encodes texts with a tokenizers file, keeping the ids of words that come again.
 
-    A byte-level BPE tokenizer without a normalizer never joins characters across a single space,
-    but for runs of white space, so the words at such spaces can be encoded apart and their ids kept.
-    Texts with such runs or with special strings, and tokenizers of another kind, take the whole
-    text at once. The ids are those of ``encode(text, add_special_tokens=False)`` in any case.
+    A byte-level BPE tokenizer without a normalizer never joins characters across a single space, so the
+    words at such spaces can be encoded apart and their ids kept. Longer white space is cut out first.
+    Texts with special strings, and tokenizers of another kind, take the whole text at once. The ids are
+    those of ``encode(text, add_special_tokens=False)`` in any case.
     """
 
-    def __init__(self, path: str, most_words: int = 700_000):
+    def __init__(self, path: str, most_words: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
@@ -63,23 +68,35 @@ class TokenEncoder:
         return [array("I", e.ids).tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _ids(self, piece: str) -> bytes:
+        """The ids of one piece of the pattern: the model alone is much faster than the whole library call."""
+        known = self._recent.get(piece) or self._older.get(piece)
+        if known is None:
+            known = array("I", [t.id for t in self._model.tokenize(_letters(piece))]).tobytes()
+            self._recent[piece] = known
+        return known
+
     def _word(self, word: str) -> bytes:
-        """The ids of a plain word: the model alone is much faster than the whole library call."""
-        if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
-            return array("I", [t.id for t in self._model.tokenize(_letters(word))]).tobytes()
-        found, ids = self._recent, b""
-        for piece in _CUT.findall(word):
-            known = found.get(piece)
-            if known is None:
-                known = found[piece] = array("I", [t.id for t in self._model.tokenize(_letters(piece))]).tobytes()
-            ids += known
-        return ids
+        """The ids of a plain word with what follows it: most are letters, marks, or two of these and a line feed."""
+        line, feed, rest = word.partition("\n")
+        if feed and line.strip() and rest and not rest[0].isspace() and not line[-1].isspace():
+            return self._word(line) + self._ids(feed) + self._word(rest)
+        stem = word.rstrip(_MARKS)
+        if (stem[1:] or stem.strip()).isalpha() and (stem[0] == " " or stem[0].isalpha()):
+            return self._ids(stem) + (self._ids(word[len(stem):]) if len(stem) < len(word) else b"")
+        return b"".join(map(self._ids, _CUT.findall(word)))
+
+    def _words(self, text: str) -> list[str]:
+        """Cut a text where no token can reach across; each word keeps the space before it."""
+        if not _RUN.search(text):
+            return text.replace(" ", "\0 ").split("\0")
+        parts = _APART.split(text)
+        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else part.replace(" ", "\0 ").split("\0"))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        apart = [self._by_word and not _RUN.search(t) and not any(s in t for s in self._special) for t in texts]
-        # A word after a space is looked up with the space; splitting at it leaves the first word bare.
-        words = [t.replace(" ", "\0 ").split("\0") if a and "\0" not in t else None for t, a in zip(texts, apart)]
+        apart = [self._by_word and "\0" not in t and not any(s in t for s in self._special) for t in texts]
+        words = [self._words(t) if a else None for t, a in zip(texts, apart)]
         kept = [ws and list(map(self._recent.get, ws)) for ws in words]
         missing = {w for ws, ids in zip(words, kept) if ws and None in ids for w, i in zip(ws, ids) if i is None}
         found = {w: self._older[w] for w in missing if w in self._older}
