@@ -356,3 +356,24 @@ def test_odd_rows_keep_their_place(with_odd_rows):
     for job in (simhash.simhash_groups, minhash.compare_with_next, minhash.fingerprints, substrings.remove_repeats,
                 lambda d: token_counts.count_tokens(d, path), lambda d: segmentation.best_segmentations(d, path)):
         assert job(with_odd_rows).count() == n and job(with_odd_rows.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("change", ["user-defined", "no bytes"])
+def test_models_that_join_words_are_refused(scratch, change):
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as file:
+        model = ModelProto.FromString(file.read())
+    kinds = ModelProto.SentencePiece
+    if change == "user-defined":
+        model.pieces.add(piece="<|end|>", score=0.0, type=kinds.USER_DEFINED)
+    else:
+        model.trainer_spec.byte_fallback = False
+        for piece in model.pieces:
+            if piece.type == kinds.BYTE:
+                piece.type = kinds.UNUSED
+    with open(f"{scratch}/changed.model", "wb") as file:
+        file.write(model.SerializeToString())
+    for use in (token_counts.PrefixCounter, segmentation.PieceLattice):
+        with pytest.raises(ValueError, match=change.split()[-1]):
+            use(f"{scratch}/changed.model")
