@@ -5,7 +5,7 @@ from decimal import Decimal as D
 import pytest
 
 from starfold.functions.dates import BEGINNING, OPEN_END
-from starfold.plans import customers, late_keys, reconciliation
+from starfold.plans import customers, late_keys, reconciliation, regions
 from starfold.plans.warehouse import read_fact
 from starfold.sources.store import Warehouse
 from tests.small_bank import DAY, LEDGER, account, write, write_ledger
@@ -82,3 +82,10 @@ def test_month_ends_get_the_keys_in_force(spark, moving_bank, scratch):
                    | {(2, d): owner[d] for d in ends} | {(3, "2019-03-31"): 4, (3, "2019-04-30"): 6, (3, "2019-05-31"): 6})
     rejects = Warehouse(spark, scratch + "/star").read("rejects/account_month_dense").collect()
     assert [(r.AccountID, str(r.DateKey), r.CurrentBalance) for r in rejects] == [(3, "2019-02-28", 40)]
+
+
+def test_balances_count_for_the_region_of_the_time(spark, moving_bank, scratch):
+    got = regions.region_period_rollup(spark, moving_bank, scratch + "/star").filter("period = 'month' and not all_regions")
+    held = {(str(r.period_end)[:7], r.Region): r.balance for r in got.filter("period_end <= '2019-04-30'").collect()}
+    assert held == {("2019-01", "North"): 880, ("2019-02", "North"): 880, ("2019-03", "North"): 25, ("2019-03", "South"): D("870.00"),
+                    ("2019-04", "South"): D("1070.00"), ("2019-04", None): 25}

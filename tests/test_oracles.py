@@ -36,6 +36,7 @@ QUERIES = {
     "primary_key_check": ledger_reports.primary_key_check,
     "account_month_net_store": totals.account_month_net_store,
     "region_deposit_migration": customers.region_deposit_migration,
+    "outflow_forecast_backtest": analytics.outflow_forecast_backtest,
     "reported_balance_restatements": reconciliation.reported_balance_restatements,
 }
 

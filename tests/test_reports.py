@@ -1,8 +1,11 @@
 """Reports over the small bank and over ledgers made up for one question, with results worked out by hand."""
 
 from decimal import Decimal as D
+from fractions import Fraction
 
-from starfold.plans import analytics, ledger_reports, star_reports, warehouse
+import pytest
+
+from starfold.plans import analytics, charges, history, ledger_reports, regions, star_reports, warehouse
 from tests.small_bank import DAY, LEDGER, account, write, write_ledger
 
 JAN, FEB, MAR, APR = map(DAY, ("2019-01-31", "2019-02-28", "2019-03-31", "2019-04-30"))
@@ -78,3 +81,54 @@ def test_each_signal_can_flag_a_row(spark, bank):
     write_ledger(spark, bank, usual + odd)
     got = analytics.ledger_amount_anomaly_score(spark, bank)
     assert got.count() == 1203 and rows(got.where("flagged"), "id") == [(2000,), (2001,), (2002,)]
+
+
+def test_one_trip_stands_out_in_a_small_account(spark, bank):
+    home = [(i, 1, "2019-01-05", "-10", 2, "2019-01-05") for i in range(49)]
+    traveller = [(100 + i, 2, "2019-01-05", "-10", 1 + i % 3, "2019-01-05") for i in range(50)]
+    write_ledger(spark, bank, [*home, (50, 1, "2019-01-05", "-10", 3, "2019-01-05"), *traveller, (200, 3, "2019-01-05", "-10", None, "2019-01-05")])
+    got = analytics.ledger_amount_anomaly_score(spark, bank)
+    assert got.count() == 101 and rows(got.where("flagged"), "id", "location_rarity") == [(50, 3.5)]
+
+
+def test_forecasts_ignore_what_came_later(spark, bank):
+    before = [(i, 1, f"2019-{i:02d}-05", str(-i), 2, f"2019-{i:02d}-05") for i in range(1, 13)]
+    errors = []
+    for later in ([], [(20, 1, "2020-01-20", "-7", 2, "2020-01-20"), (21, 1, "2019-12-20", "5", 2, "2020-02-01")]):
+        write_ledger(spark, bank, before + later)
+        errors.append(rows(analytics.outflow_forecast_backtest(spark, bank, months=1))[0])
+    guess = round(sum((12 - i) * 0.5 ** i for i in range(12)) / sum(0.5 ** i for i in range(12)), 2)
+    assert errors == [(DAY("2020-01-01"), 1, 1, D(0), D(12), guess), (DAY("2020-01-01"), 1, 1, D(7), D(5), pytest.approx(guess - 7))]
+
+
+def test_average_balances_equal_a_walk_through_all_days(spark, bank):
+    write_ledger(spark, bank, [*LEDGER, (30, 1, "2019-02-10", "-2500.015", 2, "2019-02-10"), (31, 1, "2019-03-02", "900", 2, "2019-03-02"),
+                               (32, 2, "2019-04-29", "-0.01", 2, "2019-04-29"), (33, 1, "2019-05-01", "9", 2, "2019-05-01")])
+    ledger = {r.id: r for r in spark.read.parquet(f"{bank}/ledger_entries.parquet").collect()}.values()
+    versions = history.account_extract_replay(spark, bank).collect()
+    want = []
+    for who in (1, 2):
+        for end in (JAN, FEB, MAR, APR):
+            days = [end.replace(day=n) for n in range(1, end.day + 1)]
+            balances = [sum(r.amount or 0 for r in ledger if r.account_id == who and r.transaction_date <= day) for day in days]
+            limits = [sum(v.AllowedOverdraft or 0 for v in versions if v.AccountID == who and v.ValidFrom <= day < v.ValidTo) for day in days]
+            mean = (Fraction(sum(balances)) / len(days) * 100)
+            cents = int(abs(mean) + Fraction(1, 2)) * (1 if mean >= 0 else -1)
+            want.append((who, end, D(cents) / 100, min(balances), sum(b < 0 for b in balances), sum(b < -k for b, k in zip(balances, limits))))
+    got = rows(charges.account_month_average_balance(spark, bank, through="2019-04-30"))
+    assert got == want and got[1][4:] == (19, 19) and got[3][5] < got[3][4]  # the limit is raised on April 30
+
+
+def test_regions_add_up_and_customers_count_once(spark):
+    months = spark.createDataFrame(
+        [(JAN, 1, 7, "North", D(5), D(-1), D(10), True), (JAN, 1, 7, "North", D(1), D(0), None, False), (FEB, 1, 7, "South", D(2), D(0), D(12), True),
+         (MAR, 1, 7, "South", D(0), D(0), D(12), False), (MAR, 2, 7, None, D(3), D(-3), D(4), True), (APR, 1, 7, "South", D(0), D(0), None, False)],
+        "DateKey date, CustomerID long, CurrencyID long, Region string, InflowAmount decimal(18,6), OutflowAmount decimal(18,6), "
+        "CurrentBalance decimal(18,2), active boolean")
+    got = {(r.period, r.period_end, r.Region, r.all_regions): tuple(r)[5:] for r in regions.roll_up_periods(months).collect()}
+    june = DAY("2019-06-30")
+    assert {k[2:]: v for k, v in got.items() if k[:2] == ("quarter", MAR)} == {
+        ("North", False): (D(6), D(-1), None, 1), ("South", False): (D(2), D(0), D(12), 1), (None, False): (D(3), D(-3), D(4), 1),
+        (None, True): (D(11), D(-4), D(16), 2)}
+    assert got["month", JAN, "North", False] == (D(6), D(-1), D(10), 1) and got["quarter", june, None, True] == (D(0), D(0), None, 0)
+    assert got["year", DAY("2019-12-31"), None, True] == (D(11), D(-4), None, 2) and len(got) == 19
