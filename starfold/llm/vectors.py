@@ -1,8 +1,9 @@
 """Near-duplicate vectors by their nearest pivots.
 
 Random directions serve as pivots, the reference points. Each vector is described by its nearest
-pivots, and stands in the inverted list of each of them. Two near vectors have most of their
-nearest pivots in common, so only pairs that share enough pivots are compared by their cosine. A pair
+pivots in order, and stands in the inverted list of each of them. Two near vectors have most of their
+nearest pivots in common, and at similar ranks. So a pivot counts as shared if its ranks in the two
+descriptions are close, and only pairs that share enough pivots are compared by their cosine. A pair
 that meets in several lists is judged in that of the first pivot it shares.
 
 How likely two vectors share pivots depends on their cosine alone, not on the other vectors: pivots
@@ -30,8 +31,11 @@ from starfold.sources.store import checkpoint
 
 NEAREST = 10
 SHARED = 2
+#: Ranks of a shared pivot differ by at most this.
+APART = 7
 #: Of the pairs just at the threshold, this share may miss each other.
 MISSED = 0.001
+DISTANCES_AT_ONCE = 4_000_000
 
 
 def _units(lists: pa.Array, width: int) -> np.ndarray:
@@ -48,12 +52,33 @@ def directions(width: int, n: int) -> np.ndarray:
 
 
 def nearest_pivots(units: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
-    """The numbers of the ``nearest`` pivots of each row, in no order."""
+    """The numbers of the ``nearest`` pivots of each row, the nearest one first."""
     nearest = min(nearest, len(pivots))
-    return np.argpartition(-units @ pivots.T, nearest - 1, axis=1)[:, :nearest]
+    far = -units @ pivots.T
+    found = np.argpartition(far, nearest - 1, axis=1)[:, :nearest]
+    return np.take_along_axis(found, np.argsort(np.take_along_axis(far, found, 1), axis=1, kind="stable"), 1)
 
 
-def most_pivots(width: int, n: int, nearest: int, shared: int, threshold: float, trials: int = 5000) -> int:
+def shared_pivots(x: np.ndarray, y: np.ndarray, own: int, apart: int) -> tuple[np.ndarray, np.ndarray]:
+    """Compare each description in ``x`` with each in ``y``.
+
+    Returns how many pivots they share at ranks at most ``apart`` from each other, and whether ``own`` is
+    the first of these.
+    """
+    count = np.zeros((len(x), len(y)), np.uint16)
+    first, here = np.ones(count.shape, bool), np.zeros(count.shape, bool)
+    for i in range(x.shape[1]):
+        mine = x[:, i, None]
+        lower, same = np.flatnonzero(x[:, i] < own), np.flatnonzero(x[:, i] == own)
+        for j in range(max(0, i - apart), min(y.shape[1], i + apart + 1)):
+            equal = mine == y[:, j]
+            count += equal
+            first[lower] &= ~equal[lower]
+            here[same] |= equal[same]
+    return count, first & here
+
+
+def most_pivots(width: int, n: int, nearest: int, shared: int, threshold: float, apart: int = APART, trials: int = 5000) -> int:
     """``n``, halved until random pairs whose cosine is ``threshold`` share enough pivots.
 
     In few dimensions many pivots would lie between two near vectors.
@@ -64,11 +89,13 @@ def most_pivots(width: int, n: int, nearest: int, shared: int, threshold: float,
     b -= (a * b).sum(axis=1, keepdims=True) * a
     b /= np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-300)
     b = threshold * a + max(0.0, 1 - threshold ** 2) ** 0.5 * b
+    ranks = np.arange(nearest)
+    close = np.abs(ranks[:, None] - ranks) <= apart
     while n > nearest:
         missed = 0
         for i in range(0, trials, 1000):
             x, y = (nearest_pivots(v[i:i + 1000], directions(width, n), nearest) for v in (a, b))
-            missed += ((x[:, :, None] == y[:, None]).sum(axis=(1, 2)) < shared).sum()
+            missed += (((x[:, :, None] == y[:, None]) & close).sum(axis=(1, 2)) < shared).sum()
         if missed <= MISSED * trials:
             break
         n = max(nearest, n // 2)
@@ -85,7 +112,8 @@ def _describe(pivots: dict[int, tuple[int, int]], nearest: int):
                 yield from described(own, width, first, n)
 
     def described(batch: pa.RecordBatch, width: int, first: int, n: int) -> Iterator[pa.RecordBatch]:
-        for rows in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+        step = max(1, min(1000, DISTANCES_AT_ONCE // n))
+        for rows in (batch.slice(i, step) for i in range(0, batch.num_rows, step)):
             found = first + nearest_pivots(_units(rows.column("embedding"), width), directions(width, n), nearest)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]), pa.array(found.astype(np.int32).ravel()))
             yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("rep", "weight", "embedding")), lists],
@@ -93,7 +121,7 @@ def _describe(pivots: dict[int, tuple[int, int]], nearest: int):
     return run
 
 
-def _verify(shared: int, threshold: float):
+def _verify(shared: int, apart: int, threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, first in whole_groups(batches, ["pivot", "cell"]):
             ids, weights = table.column("rep").to_numpy(), table.column("weight").to_numpy()
@@ -104,14 +132,13 @@ def _verify(shared: int, threshold: float):
                 at_home, there = a + np.flatnonzero(home[a:b]), a + np.flatnonzero(visits[a:b])
                 vectors = _units(embeddings[a:b], len(embeddings[a]))  # a pivot has vectors of one length
                 nearest = len(lists[a])
-                names, flat = np.unique(lists[a:b].flatten().to_numpy(), return_inverse=True)
-                has = np.zeros((b - a, len(names)), np.float32)
-                has[np.repeat(np.arange(b - a), nearest), flat.ravel()] = 1
-                before = has[:, names < own[a]]
+                described = lists[a:b].flatten().to_numpy().reshape(b - a, nearest)
                 for part in (at_home[i:i + 500] for i in range(0, len(at_home), 500)):
-                    near = has[part - a] @ has[there - a].T >= min(shared, nearest)
-                    near &= before[part - a] @ before[there - a].T == 0
-                    near &= vectors[part - a] @ vectors[there - a].T >= threshold
+                    count, near = shared_pivots(described[part - a], described[there - a], own[a], apart)
+                    near &= count >= min(shared, nearest)
+                    rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+                    close = vectors[part[rows] - a] @ vectors[there[columns] - a].T >= threshold
+                    near[np.ix_(rows, columns)] &= close
                     near &= ids[part][:, None] != ids[there]
                     x, y = np.nonzero(near)
                     if len(x):
@@ -127,7 +154,7 @@ def _verify(shared: int, threshold: float):
 
 
 def vector_groups(vectors: DataFrame, threshold: float = 0.95, nearest: int = NEAREST, shared: int = SHARED,
-                  pivots: int | None = None, rows_per_cell: int = 4096) -> DataFrame:
+                  apart: int = APART, pivots: int | None = None, rows_per_cell: int = 4096) -> DataFrame:
     """Link vectors whose cosine is at least ``threshold`` and name the groups they form.
 
     ``vectors`` needs ``vec_id`` and ``embedding``, an array of numbers. Returns one row per input row:
@@ -136,7 +163,8 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.95, nearest: int = NE
     that are null or zero, hold null or non-finite numbers, or lack an id link with nothing. Vectors of
     different lengths are never linked. Equal vectors are merged first, so copies cost nothing.
 
-    A pair is found if its vectors share ``shared`` of their ``nearest`` pivots. ``pivots`` sets the
+    A pair is found if its vectors share ``shared`` of their ``nearest`` pivots, each at ranks at most
+    ``apart`` from each other. ``pivots`` sets the
     number of reference points for each length, by default four times the square root of the number of
     its vectors, or fewer where more than one in a thousand pairs at the threshold would be missed.
     """
@@ -146,14 +174,14 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.95, nearest: int = NE
     classes = checkpoint(fit.groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("weight")))
     of_width, first = {}, 0
     for width, count in classes.groupBy(F.size("embedding").alias("width")).count().orderBy("width").collect():
-        n = pivots or most_pivots(width, 4 * isqrt(count) + 1, nearest, shared, threshold)
+        n = pivots or most_pivots(width, 4 * isqrt(count) + 1, nearest, shared, threshold, apart)
         of_width[width] = first, n
         first += n
     kind = classes.schema["embedding"].dataType.simpleString()
     lists = checkpoint(classes.select("rep", "weight", "embedding").mapInArrow(
         _describe(of_width, nearest), f"rep long, weight long, embedding {kind}, pivots array<int>"))
     posted = lists.select(F.explode("pivots").alias("pivot"), F.lit(True).alias("home"), "rep", "weight", "embedding", "pivots")
-    found = checkpoint(into_cells(posted, "pivot", "rep", rows_per_cell).mapInArrow(_verify(shared, threshold), "a long, n long, b long"))
+    found = checkpoint(into_cells(posted, "pivot", "rep", rows_per_cell).mapInArrow(_verify(shared, apart, threshold), "a long, n long, b long"))
     degree = found.groupBy(F.col("a").alias("rep")).agg(F.sum("n").alias("n"))
     groups = connected_components(found.select("a", "b")).withColumnRenamed("node", "rep")
     named = (classes.join(degree, "rep", "left").join(groups, "rep", "left")

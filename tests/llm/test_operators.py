@@ -302,7 +302,7 @@ def test_vectors_match_all_pairs(spark):
         assert sum(r.n_links for r in got.values()) >= 0.95 * len(want)
         assert all(r.n_links <= sum(a == i for a, _ in want) for i, r in got.items() if i is not None and i < 9000)
         assert all(got[i].n_links == 0 and got[i].component_id == i for i, _ in odd) and len(got) == len(rows + odd)
-    everything = {r.vec_id: r for r in vectors.vector_groups(df, nearest=32, shared=1, pivots=32).collect()}
+    everything = {r.vec_id: r for r in vectors.vector_groups(df, nearest=32, shared=1, apart=32, pivots=32).collect()}
     label = smallest_reachable(range(len(rows)), want)
     assert all((everything[i].component_id, everything[i].n_links) == (label[i], sum(a == i for a, _ in want)) for i in range(len(rows)))
     assert vectors.vector_groups(df.where("vec_id >= 9000 and vec_id <> 9005")).count() == 5
@@ -327,6 +327,18 @@ def test_vectors_of_each_length_are_linked(spark):
         {i: (4, 0) for i in range(5)} | {10: (2, 10), 11: (2, 10), 12: (2, 10), 13: (0, 13), 14: (0, 14)})
 
 
+def test_shared_pivots_need_similar_ranks():
+    x = np.array([[4, 7, 9], [1, 2, 3]])
+    y = np.array([[7, 4, 8], [9, 7, 4], [4, 7, 9], [2, 1, 7]])
+    for apart, count in ((2, [[2, 3, 3, 1], [0, 0, 0, 2]]), (1, [[2, 1, 3, 1], [0, 0, 0, 2]]), (0, [[0, 1, 3, 0], [0, 0, 0, 0]])):
+        assert vectors.shared_pivots(x, y, 4, apart)[0].tolist() == count
+    assert vectors.shared_pivots(x, y, 4, 1)[1].tolist() == [[True, False, True, False], [False] * 4]
+    assert vectors.shared_pivots(x, y, 7, 1)[1].tolist() == [[False, True, False, True], [False] * 4]
+    rng = np.random.default_rng(2)
+    units, pivots = rng.normal(size=(50, 8)), vectors.directions(8, 40)
+    assert (vectors.nearest_pivots(units, pivots, 5) == np.argsort(-units @ pivots.T, axis=1)[:, :5]).all()
+
+
 def test_near_vectors_share_pivots_in_any_number_of_dimensions():
     for width in (1, 2, 3, 8, 768):
         n = vectors.most_pivots(width, 2001, 10, 2, 0.95)
