@@ -1,111 +1,34 @@
--- Monthly account snapshot fact, each measure as its own correlated subquery over the
--- de-duplicated ledger, with keys from the four dimension loads.
-WITH l AS (
-  SELECT DISTINCT id, account_id, transaction_date, amount, location_id FROM ledger_entries
-), atm AS (
-  SELECT lo.id FROM locations lo JOIN location_types t ON lo.location_type_id = t.id
-  WHERE upper(rtrim(t.name)) = 'ATM'
-), cust AS (
-  SELECT * FROM (
-    WITH c AS (
-      SELECT h.id AS CustomerID, h.first_name AS FirstName, h.last_name AS LastName,
-             h.gender AS Gender, h.national_id_number AS NationalIdNumber,
-             h.date_of_birth AS DateOfBirth, CAST(NULL AS VARCHAR) AS RegionName,
-             h.phone_number AS PhoneNumber, h.is_active AS IsActive, ci.name AS CityName,
-             ci.region AS Region, ci.population AS Population
-      FROM account_holders h LEFT JOIN cities ci ON h.city_id = ci.id
-    ), ok AS (
-      SELECT * FROM c
-      WHERE FirstName IS NOT NULL AND length(FirstName) <= 100
-        AND LastName IS NOT NULL AND length(LastName) <= 100
-        AND coalesce(length(Gender) <= 1, true) AND coalesce(length(NationalIdNumber) <= 15, true)
-        AND coalesce(length(PhoneNumber) <= 20, true) AND coalesce(length(CityName) <= 100, true)
-        AND coalesce(length(Region) <= 100, true) AND IsActive IS NOT NULL
-        AND coalesce(abs(Population) < 10000000, true)
-    )
-    SELECT CAST(row_number() OVER (ORDER BY CustomerID) AS INTEGER) AS CustomerKey, CustomerID,
-           FirstName, LastName, Gender, NationalIdNumber, DateOfBirth, RegionName, PhoneNumber,
-           IsActive, CityName, Region, CAST(Population AS DECIMAL(10,3)) AS Population
-    FROM ok
-  )
-), cur AS (
-  SELECT * FROM (
-    SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS CurrencyKey, id AS CurrencyID,
-           code AS Code, name AS Name, short_name AS ShortName, country_name AS CountryName
-    FROM currencies
-    WHERE coalesce(length(code) <= 5, true) AND coalesce(length(name) <= 100, true)
-      AND coalesce(length(short_name) <= 20, true) AND coalesce(length(country_name) <= 100, true)
-  )
-), emp AS (
-  SELECT * FROM (
-    WITH e AS (
-      SELECT s.id AS EmployeeID, s.first_name AS FirstName, s.last_name AS LastName,
-             s.national_id_number AS NationalIdNumber, s.job_title AS JobTitle,
-             s.date_of_birth AS DateOfBirth, s.marital_status AS MaritalStatus, s.gender AS Gender,
-             s.hire_date AS HireDate, ci.name AS CityName, ci.region AS Region,
-             ci.population AS Population
-      FROM staff s LEFT JOIN cities ci ON s.city_id = ci.id
-    ), ok AS (
-      SELECT * FROM e
-      WHERE FirstName IS NOT NULL AND length(FirstName) <= 100
-        AND LastName IS NOT NULL AND length(LastName) <= 100
-        AND coalesce(length(NationalIdNumber) <= 15, true) AND coalesce(length(JobTitle) <= 50, true)
-        AND coalesce(length(MaritalStatus) <= 1, true) AND coalesce(length(Gender) <= 1, true)
-        AND coalesce(length(CityName) <= 100, true) AND coalesce(length(Region) <= 100, true)
-        AND coalesce(abs(Population) < 10000000, true)
-    )
-    SELECT CAST(row_number() OVER (ORDER BY EmployeeID) AS INTEGER) AS EmployeeKey, EmployeeID,
-           FirstName, LastName, NationalIdNumber, JobTitle, DateOfBirth, MaritalStatus, Gender,
-           HireDate, CityName, Region, CAST(Population AS DECIMAL(10,3)) AS Population
-    FROM ok
-  )
-), acc AS (
-  SELECT * FROM (
-    SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS AccountKey, id AS AccountID,
-           account_number AS AccountNumber, allowed_overdraft AS AllowedOverdraft
-    FROM accounts
-    WHERE coalesce(length(account_number) <= 20, true)
-  )
-), grain AS (
-  SELECT DISTINCT l.account_id AS AccountID, last_day(l.transaction_date) AS DateKey
-  FROM l JOIN accounts a ON a.id = l.account_id
-  WHERE l.transaction_date BETWEEN DATE '2000-01-01' AND DATE '2029-12-31'
-), m AS (
-  SELECT g.AccountID, g.DateKey,
-    CAST((SELECT sum(x.amount) FROM l x WHERE x.account_id = g.AccountID
-          AND x.transaction_date <= g.DateKey) AS DECIMAL(18,2)) AS CurrentBalance,
-    CAST((SELECT count(*) FROM l x WHERE x.account_id = g.AccountID
-          AND last_day(x.transaction_date) = g.DateKey AND x.amount > 0) AS INTEGER)
-      AS InflowTransactionsQuantity,
-    CAST(coalesce((SELECT sum(x.amount) FROM l x WHERE x.account_id = g.AccountID
-          AND last_day(x.transaction_date) = g.DateKey AND x.amount > 0), 0) AS DECIMAL(18,6))
-      AS InflowAmount,
-    CAST((SELECT count(*) FROM l x WHERE x.account_id = g.AccountID
-          AND last_day(x.transaction_date) = g.DateKey AND x.amount < 0) AS INTEGER)
-      AS OutflowTransactionsQuantity,
-    CAST(coalesce((SELECT sum(x.amount) FROM l x WHERE x.account_id = g.AccountID
-          AND last_day(x.transaction_date) = g.DateKey AND x.amount < 0), 0) AS DECIMAL(18,6))
-      AS OutflowAmount,
-    CAST((SELECT count(*) FROM l x WHERE x.account_id = g.AccountID
-          AND last_day(x.transaction_date) = g.DateKey AND x.amount < 0
-          AND x.location_id IN (SELECT id FROM atm)) AS INTEGER)
-      AS OutflowTransactionsQuantityATM,
-    CAST(coalesce((SELECT sum(x.amount) FROM l x WHERE x.account_id = g.AccountID
-          AND last_day(x.transaction_date) = g.DateKey AND x.amount < 0
-          AND x.location_id IN (SELECT id FROM atm)), 0) AS DECIMAL(18,6)) AS OutflowAmountATM
-  FROM grain g
-), keyed AS (
-  SELECT cust.CustomerKey, cur.CurrencyKey, emp.EmployeeKey, acc.AccountKey, m.*
-  FROM m JOIN accounts a ON a.id = m.AccountID
-  LEFT JOIN cust ON cust.CustomerID = a.customer_id
-  LEFT JOIN cur ON cur.CurrencyID = a.currency_id
-  LEFT JOIN emp ON emp.EmployeeID = a.employee_id
-  LEFT JOIN acc ON acc.AccountID = a.id
+-- Monthly account snapshot fact: flows summed up once for each account and month, the balance as
+-- their running total, and keys from the statements of the four dimension loads.
+WITH entries AS (
+  SELECT DISTINCT e.id, e.account_id, last_day(e.transaction_date) AS month_end, e.amount,
+         coalesce(upper(rtrim(t.name)) = 'ATM', false) AS at_atm
+  FROM ledger_entries e
+  LEFT JOIN locations p ON p.id = e.location_id
+  LEFT JOIN location_types t ON t.id = p.location_type_id
+), months AS (
+  SELECT account_id, month_end, sum(amount) AS net,
+         count(*) FILTER (amount > 0) AS inflows, sum(amount) FILTER (amount > 0) AS inflow,
+         count(*) FILTER (amount < 0) AS outflows, sum(amount) FILTER (amount < 0) AS outflow,
+         count(*) FILTER (amount < 0 AND at_atm) AS atm_outflows,
+         sum(amount) FILTER (amount < 0 AND at_atm) AS atm_outflow
+  FROM entries GROUP BY account_id, month_end
+), balances AS (
+  SELECT *, sum(net) OVER (PARTITION BY account_id ORDER BY month_end) AS balance FROM months
 )
-SELECT CAST(row_number() OVER (ORDER BY AccountID, DateKey) AS BIGINT) AS AccountDetailsKey,
-       CustomerKey, CurrencyKey, EmployeeKey, AccountKey, DateKey, CurrentBalance,
-       InflowTransactionsQuantity, InflowAmount, OutflowTransactionsQuantity, OutflowAmount,
-       OutflowTransactionsQuantityATM, OutflowAmountATM
-FROM keyed
-WHERE CustomerKey IS NOT NULL AND CurrencyKey IS NOT NULL AND EmployeeKey IS NOT NULL
-  AND AccountKey IS NOT NULL
+SELECT row_number() OVER (ORDER BY a.id, b.month_end) AS AccountDetailsKey,
+       CustomerKey, CurrencyKey, EmployeeKey, AccountKey, b.month_end AS DateKey,
+       CAST(balance AS DECIMAL(18,2)) AS CurrentBalance,
+       CAST(inflows AS INTEGER) AS InflowTransactionsQuantity,
+       CAST(coalesce(inflow, 0) AS DECIMAL(18,6)) AS InflowAmount,
+       CAST(outflows AS INTEGER) AS OutflowTransactionsQuantity,
+       CAST(coalesce(outflow, 0) AS DECIMAL(18,6)) AS OutflowAmount,
+       CAST(atm_outflows AS INTEGER) AS OutflowTransactionsQuantityATM,
+       CAST(coalesce(atm_outflow, 0) AS DECIMAL(18,6)) AS OutflowAmountATM
+FROM balances b
+JOIN accounts a ON a.id = b.account_id
+JOIN {customer_dimension_load} customer ON customer.CustomerID = a.customer_id
+JOIN {currency_dimension_load} currency ON currency.CurrencyID = a.currency_id
+JOIN {employee_dimension_load} employee ON employee.EmployeeID = a.employee_id
+JOIN {account_dimension_load} account ON account.AccountID = a.id
+WHERE b.month_end BETWEEN DATE '2000-01-31' AND DATE '2029-12-31'

@@ -1,15 +1,12 @@
 """Each query with a SQL statement of what it returns is compared with DuckDB over the same
 tables: the SQL files beside the query code state the results independently of Spark."""
 
-import os
-
 import pytest
 
-from starfold.plans import analytics, customers, ledger_reports, reconciliation, star_reports, totals, warehouse
+from starfold.plans import analytics, customers, ledger_reports, reconciliation, star_reports, totals
+from starfold.plans.statements import statement
 from tests.oracle import assert_same
 
-PLANS = os.path.dirname(warehouse.__file__)
-
 QUERIES = {
     "account_balance_as_of": ledger_reports.account_balance_as_of,
     "account_daily_balance": ledger_reports.account_daily_balance,
@@ -41,18 +38,13 @@ QUERIES = {
 }
 
 
-def _sql(name):
-    with open(os.path.join(PLANS, f"{name}.sql")) as fh:
-        return fh.read()
-
-
 @pytest.mark.parametrize("name", sorted(QUERIES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_query_matches_sql(spark, data_dir, scratch, name, folder):
     fn = QUERIES[name]
     source = f"{data_dir}/{folder}"
     kwargs = {"warehouse": scratch} if "warehouse" in fn.__code__.co_varnames else {}
-    assert_same(fn(spark, source, **kwargs), source, _sql(name))
+    assert_same(fn(spark, source, **kwargs), source, statement(name))
 
 
 def test_approx_distinct_is_exact_for_small_months(spark, sf01):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starfold.operators.checks import assert_all_references, duplicate_keys
 from starfold.operators.ledger import add_totals
 from starfold.operators.skew import hot_keys, join_beside_hot
-from starfold.plans import history, refresh, releases, totals, warehouse
+from starfold.plans import history, late_keys, refresh, releases, totals, warehouse
 from starfold.sources.bank import open_sources
 from starfold.sources.store import Warehouse
 from tests.small_bank import DAY, LEDGER, account, write, write_ledger
@@ -84,6 +84,25 @@ def test_rejects_of_every_workday_stay_readable(spark, bank):
     assert run("b", days) == want
 
 
+def test_rejects_of_refreshes_are_recovered(spark, bank):
+    day = {"extract_date": DAY("2019-04-05")}
+    write(spark, bank, "account_extracts", [account(1, "A-1", "1000", **day), account(2, "A-2", None, customer_id=77, **day)])
+    write(spark, bank, "account_holder_extracts", [{"id": 77, "extract_date": DAY("2019-04-15")}])
+    april, may = (13, 2, "2019-04-06", "7", 2, "2019-04-06"), (14, 2, "2019-05-02", "8", 2, "2019-05-02")
+    write_ledger(spark, bank, [*LEDGER, april, may, (15, 2, "2019-05-20", "-3", 2, "2019-05-20")])
+    root, wh = f"{bank}/wh", Warehouse(spark, f"{bank}/wh")
+    run = lambda: sorted((str(r.DateKey), r.CurrentBalance) for r in late_keys.fact_reject_recovery(spark, bank, root, "2019-05-31").collect())
+    refresh.refresh_catch_up(spark, bank, root, "2019-03-31", ["2019-04-10", "2019-05-10"])
+    before = warehouse.read_fact(wh).count()
+    for _ in range(2):
+        assert run() == [("2019-04-30", 7), ("2019-05-31", 15)]
+        assert warehouse.read_fact(wh).count() == before + 2
+    refresh.refresh_catch_up(spark, bank, root, "2019-03-31", ["2019-05-31"])  # rejects newer figures for May
+    assert run() == [("2019-04-30", 7), ("2019-05-31", 12)]
+    fact = warehouse.read_fact(wh)
+    assert fact.count() == fact.select("AccountDetailsKey").distinct().count() == before + 2
+
+
 def test_releases_keep_what_they_reported(spark, bank):
     days = ["2019-04-10", "2019-04-30"]
     run = lambda **more: {(str(r.release_date), str(r.DateKey)): (r.fact_rows, r.inflow_amount) for r in releases.warehouse_release_totals(
