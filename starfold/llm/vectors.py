@@ -65,14 +65,17 @@ def shared_pivots(x: np.ndarray, y: np.ndarray, own: int, apart: int) -> tuple[n
     Returns how many pivots they share at ranks at most ``apart`` from each other, and whether ``own`` is
     the first of these.
     """
-    count = np.zeros((len(x), len(y)), np.uint16)
+    names, codes = np.unique(np.concatenate([x.ravel(), y.ravel(), [own]]), return_inverse=True)
+    codes = codes.astype(np.min_scalar_type(len(names)))  # narrow numbers are compared faster
+    x, y, own = codes[:x.size].reshape(x.shape), np.ascontiguousarray(codes[x.size:-1].reshape(y.shape).T), codes[-1]
+    count = np.zeros((len(x), y.shape[1]), np.min_scalar_type(x.shape[1]))
     first, here = np.ones(count.shape, bool), np.zeros(count.shape, bool)
     for i in range(x.shape[1]):
         mine = x[:, i, None]
         lower, same = np.flatnonzero(x[:, i] < own), np.flatnonzero(x[:, i] == own)
-        for j in range(max(0, i - apart), min(y.shape[1], i + apart + 1)):
-            equal = mine == y[:, j]
-            count += equal
+        for j in range(max(0, i - apart), min(len(y), i + apart + 1)):
+            equal = mine == y[j]
+            count += equal.view(np.uint8)
             first[lower] &= ~equal[lower]
             here[same] |= equal[same]
     return count, first & here
