@@ -204,6 +204,13 @@ def _lists(rows: list[list[bytes]]) -> pa.Array:
     return pa.ListArray.from_arrays(ends(map(len, rows)), ids)
 
 
+def _told(pieces: PieceLattice, text: str, n: int) -> tuple[dict, list[bytes]]:
+    """What is told about a text's ``n`` best segmentations, and their ids."""
+    found = pieces.segment(text, n)
+    told = [{"score": score, "n_pieces": len(ids) // 4, "ids_crc32": zlib.crc32(ids)} for score, ids in found]
+    return told[0] | {"decodes": pieces.decode(found[0][1]) == text, "others": told[1:]}, [ids for _, ids in found]
+
+
 def best_segmentations(docs: DataFrame, model: str, n: int = 3, with_ids: bool = False) -> DataFrame:
     """The ``n`` best segmentations of each whole text.
 
@@ -220,13 +227,9 @@ def best_segmentations(docs: DataFrame, model: str, n: int = 3, with_ids: bool =
             for rows in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
                 out, every = [], []
                 for text in rows.column("text").to_pylist():
-                    text = text or ""
-                    normal = pieces.normalise(text)
-                    found = pieces.segment_normal(normal, n)
-                    every.append([ids for _, ids in found] if with_ids else [])
-                    # Each word decodes to itself, so a text comes back if normalising it changed nothing.
-                    told = [{"score": score, "n_pieces": len(ids) // 4, "ids_crc32": zlib.crc32(ids)} for score, ids in found]
-                    out.append(told[0] | {"decodes": normal[1:].replace(SPACE, " ") == text, "others": told[1:]})
+                    told, ids = _told(pieces, text or "", n)
+                    out.append(told)
+                    every.append(ids if with_ids else [])
                 columns = [rows.column("doc_id"), *pa.RecordBatch.from_pylist(out, schema=arrow).columns]
                 yield pa.RecordBatch.from_arrays(columns + [_lists(every)] * with_ids, ["doc_id", *arrow.names] + ["ids"] * with_ids)
 

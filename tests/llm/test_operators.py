@@ -274,6 +274,13 @@ def test_segmentations_match_enumeration(docs, texts):
     assert len(got) == len(texts) and all(r.decodes and len(r.ids) == 1 + len(r.others) for r in got)
 
 
+def test_decoding_is_tried_on_the_ids(monkeypatch):
+    pieces = segmentation.PieceLattice(tokenizer_path("piece_bpe_32k.model"))
+    assert [segmentation._told(pieces, text, 2)[0]["decodes"] for text in ("at the inn", "", "at▁inn")] == [True, True, False]
+    monkeypatch.setattr(pieces, "_text", [b"?"] * len(pieces._text))  # ids that stand for something else
+    assert not segmentation._told(pieces, "at the inn", 2)[0]["decodes"]
+
+
 def test_stored_segmentations_decode_to_the_texts(docs, texts, spark, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     jobs.document_segmentations(spark, scratch).write.parquet(f"{scratch}/segmentations")
