@@ -6,9 +6,8 @@ running-sum window, so the ledger is scanned once:
 
 1. Copies of a ledger row share its ``id``; ``dropDuplicates(["id"])`` shuffles on the id, which
    spreads evenly even when one account holds a large share of the rows.
-2. Only outflows with a location need the ATM lookup. They are split off and joined to the ATM
-   locations; every other row skips the join, so the 12% of rows without a location never pile
-   up on the NULL join key.
+2. A bank has far fewer ATMs than ledger rows, so the ids of the ATMs are broadcast. Rows are looked up
+   where they are, and those without a location never pile up on the NULL join key.
 3. ``groupBy(account, month)`` aggregates with a map-side partial step, which collapses a hot
    account to one row per task before the shuffle.
 4. A running sum over the account's months gives the balance. Each account has at most one row
@@ -68,14 +67,11 @@ def atm_locations(locations: DataFrame, location_types: DataFrame) -> DataFrame:
 
 
 def flag_atm_outflows(ledger: DataFrame, atm_locs: DataFrame) -> DataFrame:
-    """Add boolean ``is_atm``: an outflow at an ATM location."""
-    needs_lookup = F.coalesce((F.col("amount") < 0) & F.col("location_id").isNotNull(),
-                              F.lit(False))
-    probe = ledger.filter(needs_lookup)
-    rest = ledger.filter(~needs_lookup).withColumn("is_atm", F.lit(False))
-    flagged = (probe.join(atm_locs.withColumn("_atm", F.lit(True)), "location_id", "left")
-               .withColumn("is_atm", F.coalesce(F.col("_atm"), F.lit(False))).drop("_atm"))
-    return flagged.unionByName(rest)
+    """Add boolean ``is_atm``: an outflow at an ATM location. ``atm_locs`` holds each location once."""
+    atms = F.broadcast(atm_locs.select(F.col("location_id").alias("_atm")))
+    outflow_at = F.when(F.col("amount") < 0, F.col("location_id"))
+    return (ledger.join(atms, outflow_at == F.col("_atm"), "left")
+            .withColumn("is_atm", F.col("_atm").isNotNull()).drop("_atm"))
 
 
 def flow_aggregates(amount: Column, is_atm: Column) -> list[Column]:
@@ -136,8 +132,8 @@ def month_totals(ledger: DataFrame, locations: DataFrame, location_types: DataFr
     ``entries`` counts rows and ``amounts`` those with an amount. Totals of separate sets of rows add up
     (see :func:`add_totals`), so they can be kept while rows arrive.
     """
-    rows = distinct_ledger(ledger, LEDGER_COLUMNS)
-    flagged = flag_atm_outflows(rows, atm_locations(locations, location_types))
+    rows = flag_atm_outflows(ledger.select(*LEDGER_COLUMNS), atm_locations(locations, location_types))
+    flagged = distinct_ledger(rows, ["id", "account_id", "transaction_date", "amount", "is_atm"])
     a = F.col("amount")
     kinds = {"inflow": a > 0, "outflow": a < 0, "atm": (a < 0) & F.col("is_atm")}
     return flagged.groupBy("account_id", month_start(F.col("transaction_date")).alias("month")).agg(
