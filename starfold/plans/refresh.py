@@ -186,7 +186,8 @@ def rebuild_touched(sources: BankSources, wh: Warehouse, mark: dt.date, workday:
     keys = account_keys(snapshot, dims["customer"], dims["currency"], dims["employee"],
                         dims["account"], as_of=workday)
     accounts = pairs.select(F.col("AccountID").alias("account_id")).distinct()
-    measures = measures_of_totals(totals_dated_by(sources, wh, workday, accounts), first_day, last_day)
+    since = max(day_after(mark), first_day)  # no touched month is earlier
+    measures = measures_of_totals(totals_dated_by(sources, wh, workday, accounts, since), first_day, last_day)
     return key_measures(measures.join(pairs, ["AccountID", "DateKey"], "left_semi"), keys, key_after)
 
 

@@ -42,7 +42,8 @@ def _totals(sources: BankSources, rows: DataFrame, day: dt.date) -> DataFrame:
 def store_arrivals(sources: BankSources, wh: Warehouse, day: dt.date, most_parts: int = 40) -> None:
     """Store the totals of the rows recorded since the last stored day, up to ``day``; a day is stored once.
 
-    After ``most_parts`` days, the parts are merged, so readers never have many to add up.
+    After ``most_parts`` days, the parts are merged, so readers never have many to add up. An account's months
+    lie together in a part, so readers that need only their sum add them up as they read them.
     """
     days = wh.parts(TOTALS)
     if days and str(day) <= days[-1]:
@@ -50,10 +51,11 @@ def store_arrivals(sources: BankSources, wh: Warehouse, day: dt.date, most_parts
     with wh.release():
         new = _totals(sources, arrived(sources.ledger_entries, days[-1] if days else None, day), day)
         if len(days) < most_parts:
-            wh.publish(new, TOTALS, str(day))
+            wh.publish(new.repartition("account_id"), TOTALS, str(day))
         else:
             every = wh.read_parts(TOTALS, TOTALS_SCHEMA).unionByName(new)
-            wh.publish(add_totals(every, F.max("changed_on").alias("changed_on")).select(*TOTALS_SCHEMA.fieldNames()), TOTALS, str(day))
+            merged = add_totals(every.repartition("account_id"), F.max("changed_on").alias("changed_on"))
+            wh.publish(merged.select(*TOTALS_SCHEMA.fieldNames()), TOTALS, str(day))
             wh.drop_parts(TOTALS, days)
 
 
@@ -69,9 +71,12 @@ def totals_known_at(sources: BankSources, wh: Warehouse, day: dt.date) -> DataFr
     return stored.unionByName(_totals(sources, arrived(sources.ledger_entries, days[-1] if days else None, day), day))
 
 
-def totals_dated_by(sources: BankSources, wh: Warehouse, day: dt.date, accounts: DataFrame) -> DataFrame:
+def totals_dated_by(sources: BankSources, wh: Warehouse, day: dt.date, accounts: DataFrame, since: dt.date) -> DataFrame:
     """Totals of ``accounts`` (one column, account_id) over the rows recorded by ``day`` and dated by ``day``.
 
+    Only the months from that of ``since`` on are told apart. All earlier ones are added up in the month before
+    it, which is enough for balances and leaves one row of an account's history to shuffle.
+
     Of the rows dated ahead, only those of the current month are in its totals, so these are taken off.
     """
     month_end = (day.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
@@ -80,7 +85,9 @@ def totals_dated_by(sources: BankSources, wh: Warehouse, day: dt.date, accounts:
     taken_off = ahead.withColumns({c: -F.col(c) for c in TOTAL_COUNTS + TOTAL_SUMS}).select(
         *[F.col(f.name).cast(f.dataType) for f in TOTALS_SCHEMA])
     known = totals_known_at(sources, wh, day).filter(F.col("month") <= F.lit(day))
-    return add_totals(known.unionByName(taken_off).join(accounts, "account_id", "left_semi"))
+    before = (since.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+    rows = known.unionByName(taken_off).withColumn("month", F.greatest("month", F.lit(before)))
+    return add_totals(rows).join(accounts, "account_id", "left_semi")
 
 
 def account_month_net_store(spark: SparkSession, source_dir: str, warehouse: str | None = None, cutoff="2020-06-30",

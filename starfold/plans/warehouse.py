@@ -105,7 +105,7 @@ def full_load(sources: BankSources, wh: Warehouse, cutoff: dt.date | None = None
             wh.drop_parts(TOTALS, wh.parts(TOTALS))
             store_arrivals(sources, wh, cutoff)
             fact, rejects = key_measures(measures_of_totals(
-                add_totals(totals_known_at(sources, wh, cutoff)), *whole_month_bounds(calendar_start, calendar_years)), keys)
+                add_totals(totals_known_at(sources, wh, cutoff).repartition("account_id")), *whole_month_bounds(calendar_start, calendar_years)), keys)
         fact, rejected = store_fact(wh, fact, rejects)
         check_star(dims, fact, calendar)
         rows.append(("account_details", fact.count(), rejected))

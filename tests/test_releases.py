@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starfold.operators.checks import assert_all_references, duplicate_keys
-from starfold.operators.ledger import add_totals
+from starfold.operators.ledger import add_totals, month_totals
 from starfold.operators.skew import hot_keys, join_beside_hot
 from starfold.plans import history, late_keys, refresh, releases, totals, warehouse
 from starfold.sources.bank import open_sources
@@ -28,6 +28,20 @@ def test_totals_do_not_depend_on_how_rows_arrive(spark, bank):
     assert run("b", ["2019-03-31", "2019-05-01"]) == daily
 
 
+def test_months_before_the_touched_ones_are_added_up(spark, bank):
+    sources, wh = open_sources(spark, bank), Warehouse(spark, f"{bank}/a")
+    totals.store_arrivals(sources, wh, DAY("2019-03-31"))
+    accounts = spark.createDataFrame([(1,)], "account_id long")
+    got = {r.month: (r.entries, r.net_amount) for r in totals.totals_dated_by(sources, wh, DAY("2019-04-10"), accounts, DAY("2019-04-01")).collect()}
+    assert got == {DAY("2019-03-01"): (7, D("869.995")), DAY("2019-04-01"): (1, D(300))}
+
+
+def test_atm_lookup_reads_the_ledger_once(spark, bank):
+    sources = open_sources(spark, bank)
+    plan = month_totals(sources.ledger_entries, sources.locations, sources.location_types)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("recorded_at") <= 1 and "Union" not in plan
+
+
 def test_merged_totals_stay_the_same(spark, bank):
     sources, one, many = open_sources(spark, bank), Warehouse(spark, f"{bank}/a"), Warehouse(spark, f"{bank}/b")
     for day in ("2019-01-31", "2019-02-28", "2019-03-31", "2019-04-30"):
