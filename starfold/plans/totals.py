@@ -71,10 +71,11 @@ def totals_known_at(sources: BankSources, wh: Warehouse, day: dt.date) -> DataFr
     return stored.unionByName(_totals(sources, arrived(sources.ledger_entries, days[-1] if days else None, day), day))
 
 
-def totals_dated_by(sources: BankSources, wh: Warehouse, day: dt.date, accounts: DataFrame, since: dt.date) -> DataFrame:
+def totals_dated_by(sources: BankSources, wh: Warehouse, day: dt.date, accounts: DataFrame,
+                    since: dt.date | None = None) -> DataFrame:
     """Totals of ``accounts`` (one column, account_id) over the rows recorded by ``day`` and dated by ``day``.
 
-    Only the months from that of ``since`` on are told apart. All earlier ones are added up in the month before
+    With ``since``, only the months from its own on are told apart. All earlier ones are added up in the month before
     it, which is enough for balances and leaves one row of an account's history to shuffle.
 
     Of the rows dated ahead, only those of the current month are in its totals, so these are taken off.
@@ -85,8 +86,10 @@ def totals_dated_by(sources: BankSources, wh: Warehouse, day: dt.date, accounts:
     taken_off = ahead.withColumns({c: -F.col(c) for c in TOTAL_COUNTS + TOTAL_SUMS}).select(
         *[F.col(f.name).cast(f.dataType) for f in TOTALS_SCHEMA])
     known = totals_known_at(sources, wh, day).filter(F.col("month") <= F.lit(day))
-    before = (since.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
-    rows = known.unionByName(taken_off).withColumn("month", F.greatest("month", F.lit(before)))
+    rows = known.unionByName(taken_off)
+    if since is not None:
+        before = (since.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+        rows = rows.withColumn("month", F.greatest("month", F.lit(before)))
     return add_totals(rows).join(accounts, "account_id", "left_semi")
 
 
