@@ -4,13 +4,12 @@ The monthly snapshot needs, per account and month, the closing balance and the c
 inflows, outflows and ATM outflows. All seven measures come from one grouped aggregate and one
 running-sum window, so the ledger is scanned once:
 
-1. Copies of a ledger row share its ``id``; ``dropDuplicates(["id"])`` shuffles on the id, which
-   spreads evenly even when one account holds a large share of the rows.
+1. Copies of a ledger row share their account and date as well as their ``id``. So the rows are dealt out
+   by account and month, where copies meet and where the month is then added up: one shuffle does both. An
+   account that holds a large share of all rows is spread over its months.
 2. A bank has far fewer ATMs than ledger rows, so the ids of the ATMs are broadcast. Rows are looked up
    where they are, and those without a location never pile up on the NULL join key.
-3. ``groupBy(account, month)`` aggregates with a map-side partial step, which collapses a hot
-   account to one row per task before the shuffle.
-4. A running sum over the account's months gives the balance. Each account has at most one row
+3. A running sum over the account's months gives the balance. Each account has at most one row
    per month, so the window partitions stay small whatever the ledger size.
 """
 
@@ -33,6 +32,19 @@ FLOW_SUMS = ["InflowAmount", "OutflowAmount", "OutflowAmountATM"]
 EXACT = "decimal(38,6)"
 TOTAL_COUNTS = ["entries", "amounts", "inflow_count", "outflow_count", "atm_count"]
 TOTAL_SUMS = ["net_amount", "inflow_amount", "outflow_amount", "atm_amount"]
+TOTAL_COLUMNS = TOTAL_COUNTS + TOTAL_SUMS
+
+#: Finding copies takes several times the memory of the rows read, so the rows are dealt out to more tasks than usual.
+TASKS_PER_PARTITION = 4
+
+
+def deal_out(rows: DataFrame, *by: str) -> DataFrame:
+    """Shuffle ``rows`` by the columns ``by``, before copies are dropped.
+
+    ``dropDuplicates`` alone first groups the rows of each task, which hardly ever share an id: that holds all
+    of them in memory, or on disk, and leaves as many to shuffle.
+    """
+    return rows.repartition(TASKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
 def distinct_ledger(ledger: DataFrame, columns: list[str] | None = None,
@@ -48,7 +60,19 @@ def distinct_ledger(ledger: DataFrame, columns: list[str] | None = None,
     cols = columns or ledger.columns
     if "id" not in cols:
         cols = ["id"] + list(cols)
-    return ledger.select(*cols).dropDuplicates(["id"])
+    return deal_out(ledger.select(*cols), "id").dropDuplicates(["id"])
+
+
+def distinct_by_month(ledger: DataFrame, columns: list[str], where: Column | None = None) -> DataFrame:
+    """One row per ledger ``id`` with ``account_id``, the month end ``DateKey`` and ``columns``.
+
+    For sums by account and month, or finer ones that also group by ``DateKey``: the rows already lie that
+    way, so adding them up needs no further shuffle.
+    """
+    if where is not None:
+        ledger = ledger.filter(where)
+    rows = ledger.select("id", "account_id", F.last_day("transaction_date").alias("DateKey"), *columns)
+    return deal_out(rows, "account_id", "DateKey").dropDuplicates(["account_id", "DateKey", "id"])
 
 
 def ledger_known_at(ledger: DataFrame, day: dt.date | None) -> DataFrame:
@@ -91,11 +115,12 @@ def flow_aggregates(amount: Column, is_atm: Column) -> list[Column]:
 
 
 def monthly_flows(flagged: DataFrame) -> DataFrame:
-    """Per account and month end (``DateKey``): net amount and the six flow measures."""
-    return flagged.groupBy(
-        F.col("account_id").alias("AccountID"),
-        F.last_day("transaction_date").alias("DateKey"),
-    ).agg(F.sum("amount").alias("_net"), *flow_aggregates(F.col("amount"), F.col("is_atm")))
+    """Per account and month end (``DateKey``): net amount and the six flow measures.
+
+    ``flagged`` may hold copies.
+    """
+    rows = distinct_by_month(flagged, ["amount", "is_atm"])
+    return rows.groupBy(F.col("account_id").alias("AccountID"), "DateKey").agg(F.sum("amount").alias("_net"), *flow_aggregates(F.col("amount"), F.col("is_atm")))
 
 
 def with_closing_balance(monthly: DataFrame) -> DataFrame:
@@ -115,7 +140,7 @@ def account_month_measures(ledger: DataFrame, locations: DataFrame, location_typ
                            through: dt.date | None = None) -> DataFrame:
     """Balance and flows of every account and month end in ``[first_day, last_day]``.
 
-    ``ledger`` must already hold one row per id. Rows dated before ``first_day`` create no
+    ``ledger`` may hold copies. Rows dated before ``first_day`` create no
     month but count toward later balances. With ``through``, rows dated after it are ignored.
     """
     rows = ledger.select(*LEDGER_COLUMNS)
@@ -133,14 +158,15 @@ def month_totals(ledger: DataFrame, locations: DataFrame, location_types: DataFr
     (see :func:`add_totals`), so they can be kept while rows arrive.
     """
     rows = flag_atm_outflows(ledger.select(*LEDGER_COLUMNS), atm_locations(locations, location_types))
-    flagged = distinct_ledger(rows, ["id", "account_id", "transaction_date", "amount", "is_atm"])
+    flagged = distinct_by_month(rows, ["amount", "is_atm"])
     a = F.col("amount")
     kinds = {"inflow": a > 0, "outflow": a < 0, "atm": (a < 0) & F.col("is_atm")}
-    return flagged.groupBy("account_id", month_start(F.col("transaction_date")).alias("month")).agg(
+    totals = flagged.groupBy("account_id", "DateKey").agg(
         F.count(F.lit(1)).alias("entries"), F.count("amount").alias("amounts"), F.sum("amount").cast(EXACT).alias("net_amount"),
         *[column for kind, which in kinds.items() for column in (
             F.count(F.when(which, 1)).alias(f"{kind}_count"),
             F.coalesce(F.sum(F.when(which, a)), F.lit(0)).cast(EXACT).alias(f"{kind}_amount"))])
+    return totals.select("account_id", month_start(F.col("DateKey")).alias("month"), *TOTAL_COLUMNS)
 
 
 def add_totals(totals: DataFrame, *more: Column) -> DataFrame:

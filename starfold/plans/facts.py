@@ -5,8 +5,7 @@ month end and the count and sum of inflows, outflows and ATM outflows in the mon
 by four dimension surrogate keys and the month end ``DateKey``, and numbered by
 ``AccountDetailsKey`` in (AccountID, DateKey) order.
 
-Plan, in shuffles: de-duplicate the ledger on ``id``; aggregate per account-month; window per
-account for the balance; resolve the four keys once per *account* (not per fact row) and join
+Plan, in shuffles: drop copies and aggregate per account-month; window per account for the balance; resolve the four keys once per *account* (not per fact row) and join
 them on ``AccountID``, which is how the data is already partitioned after the window. The key
 numbering needs a global order, but only of the per-account row counts: each account gets the
 offset of its block of keys and its rows add their month rank, so the fact itself is never
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from starfold.functions.dates import CALENDAR_START, CALENDAR_YEARS
 from starfold.operators.calendar import whole_month_bounds
 from starfold.operators.keys import assign_surrogate_keys, in_force, lookup_keys
-from starfold.operators.ledger import account_month_measures, distinct_ledger
+from starfold.operators.ledger import account_month_measures
 from starfold.sources.schemas import FACT_ACCOUNT_DETAILS, FACT_KEYS, MEASURES
 from starfold.sources.store import checkpoint
 
@@ -81,8 +80,6 @@ def build_fact(ledger: DataFrame, locations: DataFrame, location_types: DataFram
     ``pairs`` (AccountID, DateKey), only those account-months are built.
     """
     first_day, last_day = whole_month_bounds(calendar_start, calendar_years)
-    ledger = distinct_ledger(ledger, ["id", "account_id", "transaction_date", "amount",
-                                      "location_id"])
     measures = account_month_measures(ledger, locations, location_types, first_day, last_day,
                                       through)
     if pairs is not None:

@@ -34,7 +34,7 @@ from starfold.operators.calendar import whole_month_bounds
 from starfold.operators.keys import max_key
 from starfold.operators.ledger import (
     account_month_measures,
-    distinct_ledger,
+    distinct_by_month,
     ledger_known_at,
     measures_of_totals,
 )
@@ -151,9 +151,7 @@ def touched_pairs(ledger: DataFrame, snapshot: DataFrame, mark: dt.date, workday
     lo = max(mark, first_day - dt.timedelta(days=1))
     hi = min(workday, last_day)
     dated = (F.col("transaction_date") > F.lit(lo)) & (F.col("transaction_date") <= F.lit(hi))
-    rows = distinct_ledger(ledger, ["id", "account_id", "transaction_date"], dated)
-    counts = rows.groupBy(F.col("account_id").alias("AccountID"),
-                          F.last_day("transaction_date").alias("DateKey")).agg(
+    counts = distinct_by_month(ledger, [], dated).groupBy(F.col("account_id").alias("AccountID"), "DateKey").agg(
         F.count(F.lit(1)).alias("entries"))
     ids = snapshot.select(F.col("id").alias("AccountID"))
     return counts.join(ids, "AccountID", "left_semi")
@@ -451,9 +449,7 @@ def account_month_recompute(spark: SparkSession, source_dir: str, mark="2020-06-
     snapshot = account_snapshot(sources.accounts, sources.account_extracts, workday)
     pairs = checkpoint(touched_pairs(ledger, snapshot, as_date(mark), workday, first_day,
                                      last_day))
-    rows = distinct_ledger(history_of(ledger, pairs, workday), ["id", "account_id", "transaction_date", "amount",
-                                    "location_id"])
-    measures = account_month_measures(rows, sources.locations, sources.location_types,
+    measures = account_month_measures(history_of(ledger, pairs, workday), sources.locations, sources.location_types,
                                       first_day, last_day, through=workday)
     return measures.join(pairs.select("AccountID", "DateKey"), ["AccountID", "DateKey"],
                          "left_semi").select("AccountID", "DateKey", *MEASURES)
