@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starfold.functions.dates import CALENDAR_START, as_date, calendar_end, month_end
-from starfold.operators.ledger import distinct_ledger
+from starfold.operators.ledger import distinct_by_month, distinct_ledger
 from starfold.plans.ledger_reports import utc_date
 from starfold.plans.star_reports import EXACT, stored_star
 from starfold.plans.warehouse import read_fact
@@ -64,8 +64,8 @@ def ledger_fact_reconciliation(spark: SparkSession, source_dir: str, warehouse:
     wh = stored_star(spark, source_dir, warehouse)
     sources = open_sources(spark, source_dir)
     counted = F.count(F.when(F.col("amount") != 0, 1))
-    ledger = (distinct_ledger(sources.ledger_entries, ["id", "account_id", "transaction_date", "amount"])
-              .groupBy(F.col("account_id").alias("AccountID"), F.last_day("transaction_date").alias("DateKey"))
+    ledger = (distinct_by_month(sources.ledger_entries, ["amount"])
+              .groupBy(F.col("account_id").alias("AccountID"), "DateKey")
               .agg(counted.alias("entries"), F.sum("amount").alias("amount")))
     known = sources.accounts.select(F.col("id").alias("AccountID"), F.lit(True).alias("_known"))
     rejected = wh.read("rejects/account_details").select("AccountID", "DateKey", F.lit(True).alias("_rejected"))

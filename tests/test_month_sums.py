@@ -47,3 +47,7 @@ def test_month_totals_shuffle_the_ledger_once(spark, bank):
     assert not grouped_before_shuffle(totals)
     march = totals.filter((F.col("account_id") == 1) & (F.col("month") == F.lit(dt.date(2019, 3, 1)))).first()
     assert (march["entries"], march["net_amount"]) == (2, Decimal("-10.005"))
+
+
+def test_reconciliation_groups_after_the_shuffle(spark, bank, scratch):
+    assert not grouped_before_shuffle(ledger_fact_reconciliation(spark, bank, scratch))
