@@ -16,6 +16,7 @@ from starfold.functions.dates import as_date, month_start
 from starfold.operators.ledger import (
     atm_locations,
     balances_as_of,
+    distinct_by_month,
     distinct_ledger,
     flag_atm_outflows,
 )
@@ -71,13 +72,10 @@ def approx_balance_quantiles(spark: SparkSession, source_dir: str,
 def approx_heavy_accounts(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
     """Accounts holding at least ``share`` of a month's ledger rows.
 
-    Counts per account and month are exact (partial aggregation keeps a hot account to one row
-    per task), so the result has no false positives or negatives; ``est_rows`` is the count.
+    Counts per account and month are exact, so the result has no false positives or negatives; ``est_rows`` is the count.
     """
-    rows = distinct_ledger(open_sources(spark, source_dir).ledger_entries,
-                           ["id", "account_id", "transaction_date"]).select(
-        "account_id", month_start(F.col("transaction_date")).alias("month"))
-    per = rows.groupBy("month", "account_id").agg(F.count(F.lit(1)).alias("est_rows"))
+    per = (distinct_by_month(open_sources(spark, source_dir).ledger_entries, []).groupBy("account_id", "DateKey")
+           .agg(F.count(F.lit(1)).alias("est_rows")).withColumn("month", month_start(F.col("DateKey"))))
     totals = per.groupBy("month").agg(F.sum("est_rows").alias("month_rows"))
     return per.join(totals, "month").filter(
         F.col("est_rows") >= F.lit(share) * F.col("month_rows")).select(

@@ -51,3 +51,7 @@ def test_month_totals_shuffle_the_ledger_once(spark, bank):
 
 def test_reconciliation_groups_after_the_shuffle(spark, bank, scratch):
     assert not grouped_before_shuffle(ledger_fact_reconciliation(spark, bank, scratch))
+
+
+def test_heavy_accounts_group_after_the_shuffle(spark, bank):
+    assert not grouped_before_shuffle(approx_heavy_accounts(spark, bank))
