@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starfold.functions.dates import CALENDAR_START, as_date, day_after
-from starfold.operators.ledger import EXACT, distinct_ledger
+from starfold.operators.ledger import EXACT, distinct_by_month
 from starfold.plans.history import account_extract_replay
 from starfold.plans.ledger_reports import month_spine
 from starfold.sources.bank import open_sources
@@ -43,8 +43,9 @@ def average_balances(ledger: DataFrame, accounts: DataFrame, versions: DataFrame
     its size is bounded by the calendar, not by the number of ledger rows.
     """
     known = accounts.select(F.col("id").alias("account_id")).distinct()
-    daily = (distinct_ledger(ledger, ["id", "account_id", "transaction_date", "amount"], F.col("transaction_date") <= F.lit(end))
-             .groupBy("account_id", F.col("transaction_date").alias("day")).agg(F.sum("amount").cast(EXACT).alias("amount"))
+    daily = (distinct_by_month(ledger, ["transaction_date", "amount"], F.col("transaction_date") <= F.lit(end))
+             .groupBy("account_id", "DateKey", F.col("transaction_date").alias("day"))
+             .agg(F.sum("amount").cast(EXACT).alias("amount")).drop("DateKey")
              .join(known, "account_id", "left_semi"))
     firsts = daily.filter(F.col("day") >= F.lit(CALENDAR_START)).groupBy("account_id").agg(F.min("day").alias("_first"))
     months = month_spine(firsts, "_first", end).withColumnRenamed("_m", "day").withColumn("_in", F.lit(True))

@@ -55,3 +55,9 @@ def test_reconciliation_groups_after_the_shuffle(spark, bank, scratch):
 
 def test_heavy_accounts_group_after_the_shuffle(spark, bank):
     assert not grouped_before_shuffle(approx_heavy_accounts(spark, bank))
+
+
+def test_average_balances_group_after_the_shuffle(spark, bank, scratch):
+    s = open_sources(spark, bank)
+    assert not grouped_before_shuffle(average_balances(
+        s.ledger_entries, s.accounts, account_extract_replay(spark, bank, scratch), dt.date(2019, 4, 30)))
