@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from starfold.functions.dates import as_date, known_by, month_start
+from starfold.operators.ledger import deal_out
 from starfold.sources.bank import read_source
 from starfold.sources.schemas import SOURCE_SCHEMAS
 from starfold.sources.store import Warehouse, checkpoint, default_root, source_identity
@@ -57,7 +58,7 @@ def ingest_ledger(spark: SparkSession, ledger: DataFrame, known_ids: DataFrame,
     cols = schema.fieldNames()
     rows = ledger if through is None else ledger.filter(known_by(F.col("recorded_at"), through))
     ids = known_ids.select(F.col("id").alias("account_id"), F.lit(True).alias("known")).distinct()
-    rows = checkpoint(rows.dropDuplicates(["id"]).join(ids, "account_id", "left").withColumn(
+    rows = checkpoint(deal_out(rows, "id").dropDuplicates(["id"]).join(ids, "account_id", "left").withColumn(
         "month", month_start(F.col("transaction_date"))))
     known = rows.filter("known")
     unknown = rows.filter("known is null").withColumn("reason", F.lit("unknown_account"))

@@ -61,3 +61,12 @@ def test_average_balances_group_after_the_shuffle(spark, bank, scratch):
     s = open_sources(spark, bank)
     assert not grouped_before_shuffle(average_balances(
         s.ledger_entries, s.accounts, account_extract_replay(spark, bank, scratch), dt.date(2019, 4, 30)))
+
+
+def test_ingest_drops_copies_after_the_shuffle(spark, bank, scratch, monkeypatch):
+    kept, store = [], ingest.checkpoint
+    monkeypatch.setattr(ingest, "checkpoint", lambda df: kept.append(df) or store(df))
+    stored = ingest.ledger_file_ingest(spark, bank, scratch)
+    assert not grouped_before_shuffle(kept[0])
+    assert stored.count() == stored.select("id").distinct().count() == 11
+    assert not grouped_before_shuffle(distinct_ledger(open_sources(spark, bank).ledger_entries))
