@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starfold.functions.compare import is_atm_name
-from starfold.functions.dates import CALENDAR_START, as_date
+from starfold.functions.dates import CALENDAR_START, as_date, month_end
 from starfold.operators.checks import orphan_values, split_by_limits
 from starfold.operators.ledger import (
     atm_locations,
@@ -35,6 +35,7 @@ from starfold.plans.dimensions import (
 from starfold.plans.history import account_extract_replay
 from starfold.plans.warehouse import dimension_path, full_load, read_fact
 from starfold.sources.bank import open_sources
+from starfold.sources.schemas import MEASURES
 from starfold.sources.store import Warehouse, default_root
 
 EXACT = "decimal(38,6)"
@@ -184,41 +185,26 @@ def account_month_dense_snapshot(spark: SparkSession, source_dir: str,
                                  through="2020-12-31") -> DataFrame:
     """Every month from an account's first activity (2000 on) to ``through``, gaps filled.
 
-    Inactive months carry the previous balance with zero flows. Each account's window holds one
-    row per month of its span, which bounds it whatever the ledger volume.
+    Inactive months carry the previous balance with zero flows. Each month with ledger rows is repeated up to
+    the account's next one, so gaps are filled where the balance is worked out and nothing is joined back.
     """
-    end = as_date(through)
+    end = month_end(as_date(through))
     sources = open_sources(spark, source_dir)
-    flagged = flag_atm_outflows(sources.ledger_entries, atm_locations(sources.locations, sources.location_types))
+    flagged = flag_atm_outflows(sources.ledger_entries.filter(F.col("transaction_date") <= F.lit(end)),
+                                atm_locations(sources.locations, sources.location_types))
     monthly = monthly_flows(flagged).join(
         sources.accounts.select(F.col("id").alias("AccountID")), "AccountID", "left_semi")
-    firsts = monthly.filter(F.col("DateKey") >= F.lit(CALENDAR_START)).groupBy("AccountID") \
-        .agg(F.min("DateKey").alias("_first"))
-    stop = F.lit(end.replace(day=1))
-    spine = firsts.filter(F.trunc("_first", "month") <= stop).select(
-        "AccountID", F.explode(F.sequence(F.trunc("_first", "month"), stop,
-                                          F.expr("INTERVAL 1 MONTH"))).alias("_m")).select(
-        "AccountID", F.last_day("_m").alias("DateKey"), F.lit(True).alias("_spine"))
-    before = monthly.join(firsts, "AccountID").filter(F.col("DateKey") < F.col("_first")) \
-        .drop("_first")
-    dense = spine.join(monthly, ["AccountID", "DateKey"], "left").withColumn(
-        "active", F.col("_net").isNotNull() | F.col("InflowTransactionsQuantity").isNotNull())
-    allrows = dense.unionByName(before.withColumns({"_spine": F.lit(False),
-                                                    "active": F.lit(True)}))
-    balanced = with_closing_balance(allrows).filter("_spine")
-    zero_amount = F.lit(0).cast("decimal(18,6)")
-    return balanced.select(
-        "AccountID", "DateKey", "CurrentBalance",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in
-          ["InflowTransactionsQuantity"]],
-        F.coalesce("InflowAmount", zero_amount).alias("InflowAmount"),
-        F.coalesce("OutflowTransactionsQuantity", F.lit(0)).cast("int")
-        .alias("OutflowTransactionsQuantity"),
-        F.coalesce("OutflowAmount", zero_amount).alias("OutflowAmount"),
-        F.coalesce("OutflowTransactionsQuantityATM", F.lit(0)).cast("int")
-        .alias("OutflowTransactionsQuantityATM"),
-        F.coalesce("OutflowAmountATM", zero_amount).alias("OutflowAmountATM"),
-        "active")
+    following = F.lead("DateKey").over(Window.partitionBy("AccountID").orderBy("DateKey"))
+    last = F.coalesce(F.last_day(F.add_months(following, -1)), F.lit(end))
+    held = with_closing_balance(monthly).withColumn("_last", last).filter(F.col("DateKey") >= F.lit(CALENDAR_START))
+    months = held.withColumn("_m", F.explode(F.sequence(F.trunc("DateKey", "month"), F.trunc("_last", "month"),
+                                                        F.expr("INTERVAL 1 MONTH"))))
+    active = F.last_day("_m") == F.col("DateKey")
+    return months.select(
+        "AccountID", F.last_day("_m").alias("DateKey"), "CurrentBalance",
+        *[F.when(active, F.col(c)).otherwise(F.lit(0).cast(monthly.schema[c].dataType)).alias(c)
+          for c in MEASURES if c != "CurrentBalance"],
+        active.alias("active"))
 
 
 # Master-table reports ---------------------------------------------------------------------------

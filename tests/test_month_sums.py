@@ -11,6 +11,7 @@ from starfold.plans.analytics import approx_heavy_accounts
 from starfold.plans.charges import average_balances
 from starfold.plans.history import account_extract_replay
 from starfold.plans.reconciliation import ledger_fact_reconciliation
+from starfold.plans.star_reports import account_month_dense_snapshot
 from starfold.sources.bank import open_sources
 
 
@@ -70,3 +71,13 @@ def test_ingest_drops_copies_after_the_shuffle(spark, bank, scratch, monkeypatch
     assert not grouped_before_shuffle(kept[0])
     assert stored.count() == stored.select("id").distinct().count() == 11
     assert not grouped_before_shuffle(distinct_ledger(open_sources(spark, bank).ledger_entries))
+
+
+def test_dense_snapshot_reads_the_ledger_once(spark, bank):
+    dense = account_month_dense_snapshot(spark, bank, "2019-06-30")
+    assert len(steps_before_shuffle(dense)) == 1
+    found = [(str(r["DateKey"])[:7], r["CurrentBalance"], r["InflowAmount"], r["active"])
+             for r in dense.filter("AccountID = 1").orderBy("DateKey").collect()]
+    assert [f[0] for f in found] == ["2019-01", "2019-02", "2019-03", "2019-04", "2019-05", "2019-06"]
+    assert found[1] == ("2019-02", Decimal("880.00"), 0, False)
+    assert found[3][2:] == (300, True) and found[5] == ("2019-06", found[3][1], 0, False)
