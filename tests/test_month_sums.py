@@ -11,6 +11,7 @@ from starfold.plans.analytics import approx_heavy_accounts
 from starfold.plans.charges import average_balances
 from starfold.plans.history import account_extract_replay
 from starfold.plans.reconciliation import ledger_fact_reconciliation
+from starfold.plans.regions import roll_up_periods
 from starfold.plans.star_reports import account_month_dense_snapshot
 from starfold.sources.bank import open_sources
 
@@ -81,3 +82,15 @@ def test_dense_snapshot_reads_the_ledger_once(spark, bank):
     assert [f[0] for f in found] == ["2019-01", "2019-02", "2019-03", "2019-04", "2019-05", "2019-06"]
     assert found[1] == ("2019-02", Decimal("880.00"), 0, False)
     assert found[3][2:] == (300, True) and found[5] == ("2019-06", found[3][1], 0, False)
+
+
+def test_customers_are_not_repeated_for_each_period(spark):
+    months = spark.sql("""select last_day(make_date(2019 + i div 12, i % 12 + 1, 1)) DateKey, c CustomerID, 1 CurrencyID, if(i < 7 + c, 'North', 'South') Region,
+        1.5 InflowAmount, -1.0 OutflowAmount, 2.0 CurrentBalance, i % 5 = c active from (select explode(sequence(0, 17)) i), (select explode(array(1, 2)) c)""")
+    periods = roll_up_periods(months)
+    shuffles = [line for line in physical(periods).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("CustomerID" in line and "period" in line for line in shuffles)
+    found = {(r["period"], str(r["period_end"]), r["Region"]): r["active_customers"] for r in periods.collect()}
+    assert found["quarter", "2019-03-31", "North"] == found["quarter", "2019-03-31", None] == 2  # February and March
+    assert found["month", "2019-02-28", None] == 1 and found["month", "2019-01-31", None] == 0
+    assert found["year", "2019-12-31", "South"] == 1 and found["year", "2020-12-31", None] == 2
