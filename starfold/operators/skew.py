@@ -41,3 +41,16 @@ def join_beside_hot(rows: DataFrame, lookup: DataFrame, hot: DataFrame, keys: li
 
     often = joined(marked.where(stays), F.broadcast(lookup.join(F.broadcast(hot), keys, "left_semi")))
     return often.unionByName(joined(marked.where(~stays), lookup))
+
+
+def split_by_known(rows: DataFrame, key: str, known: DataFrame, most_broadcast: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+    """(rows whose ``key`` is in ``known``, all other rows), without a shuffle of whole rows.
+
+    Only the keys are compared with ``known``, which may be large and hold keys several times. Those it lacks
+    are usually few and are broadcast; over ``most_broadcast`` of them are joined as Spark sees fit.
+    """
+    missing = checkpoint(rows.select(key).distinct().join(known.select(key), key, "left_anti").withColumnRenamed(key, "_missing"))
+    if missing.count() <= most_broadcast:
+        missing = F.broadcast(missing)
+    lacks = F.col(key).eqNullSafe(F.col("_missing"))
+    return rows.join(missing, lacks, "left_anti"), rows.join(missing, lacks, "left_semi")

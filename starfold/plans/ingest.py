@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 
 from starfold.functions.dates import as_date, known_by, month_start
 from starfold.operators.ledger import deal_out
+from starfold.operators.skew import split_by_known
 from starfold.sources.bank import read_source
 from starfold.sources.schemas import SOURCE_SCHEMAS
 from starfold.sources.store import Warehouse, checkpoint, default_root, source_identity
@@ -28,6 +29,9 @@ EXTRACTS = "landing/account_extracts"
 EXTRACT_VERSIONS = "integration/account_extract_versions"
 EXTRACT_QUARANTINE = "quarantine/account_extracts"
 
+#: A batch stores a month in one file for about this many rows.
+ROWS_PER_FILE = 500_000
+
 PROGRESS_SCHEMA = StructType([StructField("source", StringType()),
                               StructField("through", DateType()),
                               StructField("state", StringType())])
@@ -53,28 +57,36 @@ def ingest_ledger(spark: SparkSession, ledger: DataFrame, known_ids: DataFrame,
 
     Only rows whose id is not stored yet are appended (checked against the stored months the
     batch touches), so a rerun after a stop neither loses nor repeats rows.
+
+    Copies of a row share its account, date and time of record. So the rows are shuffled once, into the
+    months they are stored by, and meet their copies there, those already stored included.
     """
     schema = SOURCE_SCHEMAS["ledger_entries"]
     cols = schema.fieldNames()
     rows = ledger if through is None else ledger.filter(known_by(F.col("recorded_at"), through))
-    ids = known_ids.select(F.col("id").alias("account_id"), F.lit(True).alias("known")).distinct()
-    rows = checkpoint(deal_out(rows, "id").dropDuplicates(["id"]).join(ids, "account_id", "left").withColumn(
-        "month", month_start(F.col("transaction_date"))))
-    known = rows.filter("known")
-    unknown = rows.filter("known is null").withColumn("reason", F.lit("unknown_account"))
+    known, unknown = split_by_known(rows.select(*cols), "account_id", known_ids.select(F.col("id").alias("account_id")))
+    unknown = checkpoint(deal_out(unknown, "id").dropDuplicates(["id"])).withColumn("reason", F.lit("unknown_account"))
     # What is stored is read with its declared schema, as a run that stored no row leaves no file to tell it.
-    if wh.exists(CLEAN_LEDGER):
-        # One value for each month touched: they prune the stored table to what can collide.
-        months = [r[0] for r in known.select("month").distinct().collect()]
-        stored = spark.read.schema(StructType([*schema, StructField("month", DateType())])).parquet(
-            wh.path(CLEAN_LEDGER)).filter(F.col("month").isin(months))
-        known = known.join(stored.select("id"), "id", "left_anti")
     if wh.exists(LEDGER_QUARANTINE):
         held = spark.read.schema(schema).parquet(wh.path(LEDGER_QUARANTINE)).select("id")
         unknown = unknown.join(held, "id", "left_anti")
-    unknown.select(*cols, "reason").write.mode("append").parquet(wh.path(LEDGER_QUARANTINE))
-    (known.select(*cols, "month").hint("rebalance", "month").write.mode("append")
-     .partitionBy("month").parquet(wh.path(CLEAN_LEDGER)))
+    unknown.select(*cols, "reason").hint("rebalance").write.mode("append").parquet(wh.path(LEDGER_QUARANTINE))
+
+    known = known.withColumns({"month": month_start(F.col("transaction_date")), "stored": F.lit(False)})
+    # One row for each month touched.
+    recorded = F.unix_micros("recorded_at")
+    months = known.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.min(recorded).alias("first"), F.max(recorded).alias("last")).collect()
+    if months and wh.exists(CLEAN_LEDGER):
+        first, last = (F.timestamp_micros(F.lit(pick((m[c] for m in months if m[c] is not None), default=None)).cast("long"))
+                       for pick, c in ((min, "first"), (max, "last")))
+        stored = spark.read.schema(StructType([*schema, StructField("month", DateType())])).parquet(wh.path(CLEAN_LEDGER)).filter(
+            F.col("month").isin([m["month"] for m in months]) & (F.col("recorded_at").isNull() | F.col("recorded_at").between(first, last)))
+        known = known.unionByName(stored.select("id", "account_id", "month", F.lit(True).alias("stored")), allowMissingColumns=True)
+    shares = spark.createDataFrame([(m["month"], -(-m["n"] // ROWS_PER_FILE)) for m in months], "month date, shares long")
+    dealt = deal_out(known.join(F.broadcast(shares), "month", "left").withColumn("share", F.expr("pmod(hash(account_id), shares)")), "month", "share")
+    new = dealt.groupBy("month", "share", "id").agg(
+        *[F.first(c).alias(c) for c in cols if c != "id"], F.max("stored").alias("stored")).filter("not stored")
+    new.select(*cols, "month").write.mode("append").partitionBy("month").parquet(wh.path(CLEAN_LEDGER))
     return clean_ledger(spark, wh)
 
 

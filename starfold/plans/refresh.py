@@ -41,7 +41,7 @@ from starfold.operators.ledger import (
 from starfold.operators.scd import account_snapshot, enable_versioning, latest_extract_date
 from starfold.plans.facts import FACT_TABLE, account_keys, build_fact, fact_rows_only, key_measures
 from starfold.plans.history import ACCOUNT_DIM, ACCOUNT_VERSIONED, apply_extract, store_applied
-from starfold.plans.totals import store_arrivals, totals_dated_by
+from starfold.plans.totals import store_arrivals, store_recent_totals, totals_dated_by
 from starfold.plans.warehouse import dimension_path, full_load, read_fact
 from starfold.sources.bank import BankSources, open_sources
 from starfold.sources.schemas import (
@@ -209,6 +209,7 @@ def refresh_fact(sources: BankSources, wh: Warehouse, workday: dt.date,
     with wh.release(workday):
         mark = read_mark(wh)
         store_arrivals(sources, wh, workday)
+        store_recent_totals(wh)
         existing = read_fact(wh)
         after = max_key(existing, "AccountDetailsKey")
         rebuilt, rejects = rebuild_touched(sources, wh, mark, workday, after)

@@ -23,6 +23,10 @@ TOTALS_SCHEMA = StructType([StructField("account_id", LongType()), StructField("
                             *[StructField(c, LongType()) for c in TOTAL_COUNTS],
                             *[StructField(c, DecimalType(38, 6)) for c in TOTAL_SUMS], StructField("changed_on", DateType())])
 
+#: The parts of the totals once more, with all but each part's last months added up by account.
+RECENT_TOTALS = "integration/account_recent_totals"
+RECENT_MONTHS = 3
+
 
 def arrived(ledger: DataFrame, after: str | None, through: dt.date) -> DataFrame:
     """Ledger rows recorded after the day ``after`` and by the end of ``through``.
@@ -56,16 +60,47 @@ def store_arrivals(sources: BankSources, wh: Warehouse, day: dt.date, most_parts
             every = wh.read_parts(TOTALS, TOTALS_SCHEMA).unionByName(new)
             merged = add_totals(every.repartition("account_id"), F.max("changed_on").alias("changed_on"))
             wh.publish(merged.select(*TOTALS_SCHEMA.fieldNames()), TOTALS, str(day))
-            wh.drop_parts(TOTALS, days)
+            drop_totals(wh, days)
+
+
+def drop_totals(wh: Warehouse, days: list[str]) -> None:
+    """Leave the totals of ``days`` out of the next release."""
+    wh.drop_parts(TOTALS, days)
+    wh.drop_parts(RECENT_TOTALS, [d for d in wh.parts(RECENT_TOTALS) if d in days])
+
+
+def first_recent_month(day: dt.date) -> dt.date:
+    """The first month that the recent totals of ``day`` tell apart."""
+    year, month = divmod(12 * day.year + day.month - 1 - RECENT_MONTHS, 12)
+    return dt.date(year, month + 1, 1)
+
+
+def add_up_history(totals: DataFrame, since: dt.date) -> DataFrame:
+    """``totals`` with all months before that of ``since`` moved to the month before it, to be added up there."""
+    before = F.lit((since.replace(day=1) - dt.timedelta(days=1)).replace(day=1))
+    return totals.withColumn("month", F.when(F.col("month") < before, before).otherwise(F.col("month")))
+
+
+def store_recent_totals(wh: Warehouse) -> None:
+    """Store the recent totals of each part that has none yet, so that refreshes don't add up its whole history again."""
+    with wh.release():
+        for day in sorted(set(wh.parts(TOTALS)) - set(wh.parts(RECENT_TOTALS))):
+            rows = add_up_history(wh.read_parts(TOTALS, TOTALS_SCHEMA, [day]), first_recent_month(as_date(day)))
+            recent = add_totals(rows, F.max("changed_on").alias("changed_on"))
+            wh.publish(recent.select(*TOTALS_SCHEMA.fieldNames()), RECENT_TOTALS, day)
 
 
-def totals_known_at(sources: BankSources, wh: Warehouse, day: dt.date) -> DataFrame:
+def totals_known_at(sources: BankSources, wh: Warehouse, day: dt.date, since: dt.date | None = None) -> DataFrame:
     """Parts of the totals of all rows recorded by ``day``, to be added up with ``add_totals``.
 
-    What the stored days don't cover is summed up from the ledger.
+    What the stored days don't cover is summed up from the ledger. With ``since``, months before its own needn't be
+    told apart, so recent totals are read where they reach back far enough.
     """
     days = [d for d in wh.parts(TOTALS) if d <= str(day)]
-    stored = wh.read_parts(TOTALS, TOTALS_SCHEMA, days)
+    recent = [d for d in wh.parts(RECENT_TOTALS) if d in days and since is not None and first_recent_month(as_date(d)) <= since]
+    stored = wh.read_parts(TOTALS, TOTALS_SCHEMA, [d for d in days if d not in recent])
+    if recent:
+        stored = stored.unionByName(wh.read_parts(RECENT_TOTALS, TOTALS_SCHEMA, recent))
     if days and days[-1] == str(day):
         return stored
     return stored.unionByName(_totals(sources, arrived(sources.ledger_entries, days[-1] if days else None, day), day))
@@ -81,15 +116,14 @@ def totals_dated_by(sources: BankSources, wh: Warehouse, day: dt.date, accounts:
     Of the rows dated ahead, only those of the current month are in its totals, so these are taken off.
     """
     month_end = (day.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
-    date = F.col("transaction_date")
-    ahead = _totals(sources, arrived(sources.ledger_entries, None, day).filter((date > F.lit(day)) & (date <= F.lit(month_end))), day)
-    taken_off = ahead.withColumns({c: -F.col(c) for c in TOTAL_COUNTS + TOTAL_SUMS}).select(
-        *[F.col(f.name).cast(f.dataType) for f in TOTALS_SCHEMA])
-    known = totals_known_at(sources, wh, day).filter(F.col("month") <= F.lit(day))
-    rows = known.unionByName(taken_off)
+    rows = totals_known_at(sources, wh, day, since).filter(F.col("month") <= F.lit(day))
+    if day < month_end:
+        date = F.col("transaction_date")
+        ahead = _totals(sources, arrived(sources.ledger_entries, None, day).filter((date > F.lit(day)) & (date <= F.lit(month_end))), day)
+        rows = rows.unionByName(ahead.withColumns({c: -F.col(c) for c in TOTAL_COUNTS + TOTAL_SUMS}).select(
+            *[F.col(f.name).cast(f.dataType) for f in TOTALS_SCHEMA]))
     if since is not None:
-        before = (since.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
-        rows = rows.withColumn("month", F.greatest("month", F.lit(before)))
+        rows = add_up_history(rows, since)
     return add_totals(rows).join(accounts, "account_id", "left_semi")
 
 

@@ -15,10 +15,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from starfold.functions.dates import CALENDAR_START, CALENDAR_YEARS, as_date
 from starfold.operators.calendar import build_calendar, whole_month_bounds
 from starfold.operators.checks import assert_all_references, assert_unique_columns
-from starfold.operators.ledger import add_totals, measures_of_totals
+from starfold.operators.ledger import measures_of_totals
 from starfold.plans.dimensions import DIMENSIONS
 from starfold.plans.facts import FACT_TABLE, account_keys, build_fact, fact_rows_only, key_measures
-from starfold.plans.totals import TOTALS, store_arrivals, totals_known_at
+from starfold.plans.totals import TOTALS, drop_totals, store_arrivals, totals_known_at
 from starfold.sources.bank import BankSources, open_sources
 from starfold.sources.schemas import (
     DIM_ACCOUNT,
@@ -102,10 +102,11 @@ def full_load(sources: BankSources, wh: Warehouse, cutoff: dt.date | None = None
             fact, rejects = build_fact(sources.ledger_entries, sources.locations, sources.location_types, keys,
                                        calendar_start, calendar_years)
         else:
-            wh.drop_parts(TOTALS, wh.parts(TOTALS))
+            drop_totals(wh, wh.parts(TOTALS))
             store_arrivals(sources, wh, cutoff)
+            # They were stored in one part, which has each month of an account once: nothing is left to add up.
             fact, rejects = key_measures(measures_of_totals(
-                add_totals(totals_known_at(sources, wh, cutoff).repartition("account_id")), *whole_month_bounds(calendar_start, calendar_years)), keys)
+                totals_known_at(sources, wh, cutoff), *whole_month_bounds(calendar_start, calendar_years)), keys)
         fact, rejected = store_fact(wh, fact, rejects)
         check_star(dims, fact, calendar)
         rows.append(("account_details", fact.count(), rejected))
